@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.conform import month_bucket, stamp
+from tablesync.functions.keys import cost_sum, is_close
 from tablesync.functions.refresh import last_refresh, refresh_decision
 from tablesync.operators import diff as D
 from tablesync.operators.audit import volume_check
@@ -60,75 +61,163 @@ def manifest_set(manifest: DataFrame, name: str, key: tuple[str, ...] = KEY) ->
 
 # -- applying a staged snapshot ----------------------------------------------
 
-def upsert_ledger_metrics(src: DataFrame, tgt: DataFrame, changed: DataFrame, key: tuple[str, ...] = KEY) -> DataFrame:
-    """Upsert metrics from per-key row counts and the saved changed keys."""
-    from tablesync.plans.diffs import metrics_from_ledger
+# Rows per written task when a month set is rewritten; the number of write
+# tasks follows from the row counts the run already knows.
+ROWS_PER_WRITE_TASK = 2_000_000
 
+
+def write_tasks(rows: int) -> int:
+    return max(1, -(-int(rows) // ROWS_PER_WRITE_TASK))
+
+
+def upsert_ledger(src: DataFrame, tgt: DataFrame, spec: SyncSpec = SyncSpec()) -> DataFrame:
+    """One row per source key: source rows, stored rows (NULL when new) and the changed flag.
+
+    Built from per-key aggregates only: the source is reduced to (key, count,
+    min/max of compared measures) before the stored side is joined to it.
+    """
+    k = list(spec.key)
+    measures = []
+    if spec.compare:
+        measures.append(("_cost", cost_sum("", spec.compare)))
+    for c in spec.tolerant:
+        measures.append((f"_m_{c}", F.col(c).cast("double")))
+    s_aggs = [F.count(F.lit(1)).alias("s_rows")]
+    for name, expr in measures:
+        s_aggs += [F.min(expr).alias(f"{name}_min"), F.max(expr).alias(f"{name}_max")]
+    s_agg = src.groupBy(*k).agg(*s_aggs)
+    t_cols = [F.col(c) for c in k] + [expr.alias(name) for name, expr in measures]
+    paired = tgt.select(*t_cols).join(s_agg.drop("s_rows"), k, "inner")
+    bad = F.lit(False)
+    for name, _ in measures:
+        t = F.col(name)
+        ok = is_close(F.col(f"{name}_min"), t, spec.atol, spec.rtol) & is_close(F.col(f"{name}_max"), t, spec.atol, spec.rtol)
+        bad = bad | ~ok
+    t_side = paired.groupBy(*k).agg(F.count(F.lit(1)).alias("t_rows"), F.max(bad.cast("int")).alias("_bad"))
+    ledger = s_agg.select(*k, "s_rows").join(t_side, k, "left")
+    changed = F.coalesce(F.col("_bad") == 1, F.lit(False))
+    if spec.exact:
+        flags = D.exact_diff_flags(src, tgt, spec.exact, spec.key)
+        any_diff = F.lit(False)
+        for c in spec.exact:
+            any_diff = any_diff | F.col(f"{c}_diff")
+        ledger = ledger.join(flags.select(*k, any_diff.alias("_exact")), k, "left")
+        changed = changed | F.coalesce(F.col("_exact"), F.lit(False))
+    return ledger.select(*k, F.col("s_rows").cast("bigint").alias("s_rows"),
+                         F.col("t_rows").cast("bigint").alias("t_rows"), changed.alias("changed"))
+
+
+def save_ledger(ledger: DataFrame, path: str) -> DataFrame:
+    """Save the run's key manifest (every source key with its new/changed status) and read it back."""
+    ledger.write.mode("overwrite").parquet(path)
+    return ledger.sparkSession.read.schema(ledger.schema).parquet(path)
+
+
+def ledger_sets(ledger: DataFrame, key: tuple[str, ...] = KEY) -> dict[str, DataFrame]:
+    """The all, new and changed key sets held in a saved ledger."""
+    return {
+        "all": ledger.select(*key),
+        "new": ledger.filter(F.col("t_rows").isNull()).select(*key),
+        "changed": ledger.filter(F.col("changed")).select(*key),
+    }
+
+
+def month_plan(tgt: DataFrame, deleted_keys: DataFrame, inserted: DataFrame, part: str, key: tuple[str, ...] = KEY) -> list[dict]:
+    """Per month of the stored table or the insert: rows before, deleted and inserted (collected; one row per month)."""
     k = list(key)
-    s = D.key_counts(src, key, "s_rows")
-    t = D.key_counts(tgt, key, "t_rows")
-    led = s.join(t, k, "full").join(changed.withColumn("changed", F.lit(True)), k, "left")
-    return metrics_from_ledger(led)
+    before = tgt.groupBy(part).agg(F.count(F.lit(1)).alias("rows_before"))
+    dele = tgt.select(*k, part).join(deleted_keys, k, "left_semi").groupBy(part).agg(F.count(F.lit(1)).alias("deleted_rows"))
+    ins = inserted.groupBy(part).agg(F.count(F.lit(1)).alias("inserted_rows"))
+    plan = before.join(dele, part, "full").join(ins, part, "full")
+    return [r.asDict() for r in plan.na.fill(0).collect()]
 
 
 def apply_upsert(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime, run_id: str,
                  spec: SyncSpec = SyncSpec(), marker: tuple[str, str] | None = None,
-                 record_columns: bool = False) -> None:
-    """Apply a conformed snapshot to the store as an upsert, rewriting touched months only."""
-    spark = store.spark
+                 record_columns: bool = False) -> dict:
+    """Apply a conformed snapshot to the store as an upsert, rewriting touched months only.
+
+    Returns the run metrics, which are also stored in the ``upsert_metrics`` state table.
+    """
     run = store.run_dir(run_id)
     k = list(spec.key)
     part = store.partition
     tgt = store.read()
-    manifest = write_manifest(f"{run}/keys", {
-        "new": D.new_keys(src, tgt, spec.key),
-        "changed": D.changed_keys(src, tgt, spec),
-    }, spec.key)
-    changed = manifest_set(manifest, "changed", spec.key)
+    ledger = save_ledger(upsert_ledger(src, tgt, spec), f"{run}/keys")
+    sets = ledger_sets(ledger, spec.key)
+    changed = sets["changed"]
     if record_columns:
-        store.write_state("changed_columns", D.changed_keys_by_column(src, tgt, spec), run_id)
-    store.write_state("upsert_metrics", upsert_ledger_metrics(src, tgt, changed, spec.key), run_id)
-
-    kept_keys = D.distinct_keys(tgt, spec.key).join(changed, k, "left_anti")
-    inserted = stamp(src.join(kept_keys, k, "left_anti"), loaded_at)
-    deleted_months = tgt.select(*k, part).join(changed, k, "left_semi").select(part)
-    touched = sorted(r[0] for r in deleted_months.unionByName(inserted.select(part)).distinct().collect())
+        store.write_state("changed_columns", D.changed_keys_by_column(src.join(changed, k, "left_semi"), tgt.join(changed, k, "left_semi"), spec), run_id)
+    insert_keys = ledger.filter(F.col("t_rows").isNull() | F.col("changed")).select(*k)
+    inserted = stamp(src.join(insert_keys, k, "left_semi"), loaded_at)
+    plan = month_plan(tgt, changed, inserted, part, spec.key)
+    metrics = ledger_metrics(ledger, sum(m["rows_before"] for m in plan))
+    store.write_state_row("upsert_metrics", metrics, run_id)
+    touched = sorted(m[part] for m in plan if m["deleted_rows"] or m["inserted_rows"])
     if not touched:
         if marker:
             store.fs.write_text(*marker)
-        return
+        return metrics
+    after = sum(m["rows_before"] - m["deleted_rows"] + m["inserted_rows"] for m in plan if m[part] in touched)
     rest = tgt.filter(F.col(part).isin(touched)).join(changed, k, "left_anti")
     new_content = rest.select(*inserted.columns).unionByName(inserted)
-    written = store.write_months(new_content, f"{run}/staged")
+    written = store.write_months(new_content, f"{run}/staged", tasks=write_tasks(after))
     entry = store.begin_publish(run_id, "months", replace=written,
                                 drop=sorted(set(touched) - set(written)), marker=marker)
     store.finish_publish(entry)
     store.cleanup_run(run_id)
+    return metrics
+
+
+def ledger_metrics(ledger: DataFrame, target_rows_before: int) -> dict:
+    """Upsert metrics from a saved ledger and the stored row count."""
+    t_in = F.col("t_rows").isNotNull()
+    ch = F.col("changed")
+    row = ledger.agg(
+        F.coalesce(F.sum("s_rows"), F.lit(0)).alias("extracted_rows"),
+        F.count(F.lit(1)).alias("source_keys"),
+        F.count_if(~t_in).alias("new_keys"),
+        F.coalesce(F.sum(F.when(~t_in, F.col("s_rows"))), F.lit(0)).alias("new_rows"),
+        F.count_if(ch).alias("changed_keys"),
+        F.coalesce(F.sum(F.when(ch, F.col("t_rows"))), F.lit(0)).alias("deleted_rows"),
+        F.coalesce(F.sum(F.when(~t_in | ch, F.col("s_rows"))), F.lit(0)).alias("inserted_rows"),
+    ).collect()[0].asDict()
+    m = {c: int(v) for c, v in row.items()}
+    m["target_rows_before"] = int(target_rows_before)
+    m["target_rows_after"] = m["target_rows_before"] - m["deleted_rows"] + m["inserted_rows"]
+    m["has_new"] = m["new_keys"] > 0
+    m["has_changes"] = m["changed_keys"] > 0
+    return m
 
 
 def apply_insert_only(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime, run_id: str,
-                      key: tuple[str, ...] = KEY, marker: tuple[str, str] | None = None) -> None:
-    """Append the rows of unseen keys into their month partitions."""
-    from tablesync.plans.diffs import insert_only_metrics_frame
-
+                      key: tuple[str, ...] = KEY, marker: tuple[str, str] | None = None) -> dict:
+    """Append the rows of unseen keys into their month partitions; returns the run metrics."""
     run = store.run_dir(run_id)
     k = list(key)
+    part = store.partition
     tgt = store.read()
-    manifest = write_manifest(f"{run}/keys", {
-        "all": D.distinct_keys(src, key),
-        "new": D.new_keys(src, tgt, key),
-    }, key)
-    new = manifest_set(manifest, "new", key)
-    store.write_state("insert_only_metrics", insert_only_metrics_frame(src, tgt, key), run_id)
+    s_counts = D.key_counts(src, key, "s_rows")
+    stored = tgt.select(*k).join(s_counts.select(*k), k, "left_semi").distinct().withColumn("t_rows", F.lit(1).cast("bigint"))
+    ledger = s_counts.join(stored, k, "left").withColumn("changed", F.lit(False))
+    ledger = save_ledger(ledger.select(*k, F.col("s_rows").cast("bigint").alias("s_rows"), "t_rows", "changed"), f"{run}/keys")
+    new = ledger_sets(ledger, key)["new"]
     inserted = stamp(src.join(new, k, "left_semi"), loaded_at)
-    written = store.write_months(inserted, f"{run}/staged")
-    if not written:
+    before = sum(r["n"] for r in tgt.groupBy(part).agg(F.count(F.lit(1)).alias("n")).collect())
+    full = ledger_metrics(ledger, before)
+    metrics = {c: full[c] for c in ("extracted_rows", "source_keys", "new_keys")}
+    metrics.update(inserted_rows=full["new_rows"], target_rows_before=before,
+                   target_rows_after=before + full["new_rows"], has_new=full["new_keys"] > 0)
+    store.write_state_row("insert_only_metrics", metrics, run_id)
+    if not metrics["inserted_rows"]:
         if marker:
             store.fs.write_text(*marker)
-        return
+        return metrics
+    written = store.write_months(inserted, f"{run}/staged", tasks=write_tasks(metrics["inserted_rows"]))
     entry = store.begin_publish(run_id, "append", append=written, marker=marker)
     store.finish_publish(entry)
     store.cleanup_run(run_id)
+    return metrics
 
 
 def stage_snapshot(store: MonthStore, run_id: str, snapshot: DataFrame) -> DataFrame:
@@ -138,8 +227,12 @@ def stage_snapshot(store: MonthStore, run_id: str, snapshot: DataFrame) -> DataF
     return stage_parquet(snapshot, path)
 
 
-def record_volume(store: MonthStore, lines: DataFrame, at: _dt.datetime, run_id: str, **thresholds) -> None:
-    store.write_state("volume", volume_check(lines, at, **thresholds), run_id)
+def record_volume(store: MonthStore, lines: DataFrame, at: _dt.datetime, run_id: str, **thresholds) -> dict:
+    """Classify the source volume (rows before the join) and record it."""
+    row = volume_check(lines, at, **thresholds).collect()[0].asDict()
+    row["checked_at"] = row["checked_at"].isoformat()
+    store.write_state_row("volume", row, run_id)
+    return row
 
 
 # -- runs ----------------------------------------------------------------------
@@ -245,8 +338,7 @@ def run_scheduled(spark: SparkSession, runs: DataFrame, lines: DataFrame, accoun
     decision = decide_latest_run(runs, dataset)
     run_at = utc(decision["run_at"])
     run_id = run_id_for(decision["mode"], run_at)
-    rec = spark.createDataFrame([decision], "run_id long, dataset string, run_at timestamp_ntz, mode string, reason string, days_since long")
-    store.write_state("decisions", rec, run_id)
+    store.write_state_row("decisions", {**decision, "run_at": decision["run_at"].isoformat()}, run_id)
     if decision["mode"] == "full":
         run_full_refresh(spark, lines, accounts, store, run_at, run_id, dataset)
     else:

@@ -108,21 +108,24 @@ class MonthStore:
         prefix = f"{self.partition}="
         return [int(n[len(prefix):]) for n in self.fs.children(self.data) if n.startswith(prefix)]
 
-    def clustered(self, df: DataFrame) -> DataFrame:
+    def clustered(self, df: DataFrame, tasks: int | None = None) -> DataFrame:
         """Range-partition by month and sort order, then sort each task's rows.
 
         Range partitioning splits a large month over many tasks (no single task
-        holds a whole month) and every written file is sorted.
+        holds a whole month) and every written file is sorted.  ``tasks`` sizes
+        the write from known row counts; by default the session's shuffle
+        partitions are used and adaptive execution coalesces small ones.
         """
         order = [self.partition, *self.sort_columns]
-        return df.repartitionByRange(*order).sortWithinPartitions(*order)
+        ranged = df.repartitionByRange(tasks, *order) if tasks else df.repartitionByRange(*order)
+        return ranged.sortWithinPartitions(*order)
 
-    def write_months(self, df: DataFrame, path: str, cluster: bool = True) -> list[int]:
+    def write_months(self, df: DataFrame, path: str, cluster: bool = True, tasks: int | None = None) -> list[int]:
         """Write rows partitioned by month under ``path`` (a folder owned by the
         calling run, replaced if a previous attempt left it); returns the months written."""
         rows = df.select(*[f.name for f in self.schema.fields])
         if cluster:
-            rows = self.clustered(rows)
+            rows = self.clustered(rows, tasks)
         rows.write.mode("overwrite").partitionBy(self.partition).parquet(path)
         prefix = f"{self.partition}="
         return [int(n[len(prefix):]) for n in self.fs.children(path) if n.startswith(prefix)]
@@ -233,6 +236,13 @@ class MonthStore:
         """Store a run's rows (metrics, decisions) in a state table; a rerun replaces them."""
         df.write.mode("overwrite").parquet(f"{self.state_dir(name)}/run_id={run_id}")
 
-    def read_state(self, name: str) -> DataFrame:
+    def write_state_row(self, name: str, row: dict, run_id: str) -> None:
+        """Store one small record (metrics, decisions) as JSON; a rerun replaces it."""
+        self.fs.write_text(f"{self.state_dir(name)}/run_id={run_id}/part-0.json", json.dumps(row, default=str))
+
+    def read_state(self, name: str, schema: T.StructType | str | None = None, fmt: str = "parquet") -> DataFrame:
         path = self.state_dir(name)
-        return self.spark.read.option("basePath", path).parquet(path)
+        reader = self.spark.read.option("basePath", path)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.format(fmt).load(path)
