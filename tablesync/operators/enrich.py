@@ -32,17 +32,23 @@ def enrich(
     accounts: DataFrame,
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    broadcast_accounts: bool | None = None,
 ) -> DataFrame:
     """Join lines to accounts on exact ``account_id`` (NULL matches nothing).
 
     ``how='inner'`` drops lines of unknown accounts, ``how='left'`` keeps them
     with NULL account columns.  A line matching k account rows yields k rows.
     Output: the line columns followed by the account attributes.
+    ``broadcast_accounts`` passes a size check already made by the caller
+    (None checks here).
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
     dim = accounts.select("account_id", *ACCOUNT_ATTRIBUTES)
-    dim = checked_broadcast(dim, max_broadcast_rows)
+    if broadcast_accounts is None:
+        broadcast_accounts = fits_broadcast(dim, max_broadcast_rows)
+    if broadcast_accounts:
+        dim = F.broadcast(dim)
     line_cols = [c for c in lines.columns]
     joined = lines.alias("l").join(dim.alias("a"), F.col("l.account_id") == F.col("a.account_id"), how)
     return joined.select(*[F.col(f"l.{c}") for c in line_cols], *[F.col(f"a.{c}") for c in ACCOUNT_ATTRIBUTES])

@@ -490,13 +490,14 @@ SELECT extract_no, count(*) AS n_rows,
 FROM line_feed GROUP BY extract_no
 """
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def late_line_report(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Per extract: rows, rows sold more than a day before extraction, oldest sale, months touched."""
     feed = tables.read_feed(spark, dataset_dir)
-    sold_micros = F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, F.col("sold_at"))
+    sold_micros = F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.col("sold_at"))
     late = sold_micros < F.unix_micros("extracted_at") - F.lit(86_400_000_000)
     return feed.groupBy("extract_no").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late"), F.min("sold_at").alias("oldest_sold_at"),

@@ -1,0 +1,145 @@
+"""Queries without result SQL, against brute-force Python versions or exact bounds."""
+
+import datetime as dt
+
+import pandas as pd
+import pytest
+
+from tablesync.plans import jobs, refresh, reports, text_extract
+from tablesync.streaming import feed
+from tests import reference as ref
+from tests.oracle import dataset_dir, duck, frames_equal
+
+RUN_TIME = pd.Timestamp("2025-12-01 05:15:00", tz="UTC")
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_refresh_queries_match_the_rule(spark, sf):
+    folder = dataset_dir(sf)
+    runs = ref.read(folder, "refresh_runs")
+    runs["force"] = runs["force"].astype(object).where(runs["force"].notna(), None)
+    rows = [ref.decide(r.force, r.run_at, r.state_json) for r in runs.itertuples()]
+    want = pd.DataFrame(rows, columns=["mode", "reason", "days_since", "last_refresh"])
+    want["run_id"] = runs.run_id.to_numpy()
+    got = refresh.refresh_decisions(spark, folder).toPandas().merge(
+        refresh.refresh_state_parse(spark, folder).toPandas(), on="run_id")
+    m = got.merge(want, on="run_id", suffixes=("", "_want"))
+    assert len(m) == len(runs)
+    assert (m["mode"] == m["mode_want"]).all()
+    assert (m["reason"] == m["reason_want"]).all()
+    assert (m["days_since"].fillna(-1e9) == m["days_since_want"].astype(float).fillna(-1e9)).all()
+    same_last = (m["last_refresh"].astype("datetime64[us]") == m["last_refresh_want"].astype("datetime64[us]")) | (
+        m["last_refresh"].isna() & m["last_refresh_want"].isna())
+    assert same_last.all()
+    assert (m["state_ok"] == m["last_refresh"].notna()).all()
+    default = m["run_at"] - pd.Timedelta(days=30)
+    eff = m["last_refresh"].where(m["last_refresh"].notna(), default)
+    assert (m["effective_refresh"] == eff).all()
+    audit = refresh.refresh_schedule_audit(spark, folder).toPandas()
+    assert int(audit.n_runs.sum()) == len(runs)
+    parts = audit[["n_forced", "n_first_day", "n_no_state", "n_interval", "n_incremental"]].sum(axis=1)
+    assert (parts == audit.n_runs).all()
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_text_extract_split_matches_the_rules(spark, sf):
+    folder = dataset_dir(sf)
+    raw = ref.read(folder, "line_text")
+    raw = raw.astype(object).where(raw.notna(), None)
+    accepted, rejected = ref.split_text(raw)
+    got_acc = text_extract.text_extract_conform(spark, folder).toPandas()
+    got_rej = text_extract.text_extract_rejects(spark, folder).toPandas()
+    assert len(got_acc) + len(got_rej) == len(raw)
+    ok, msg = frames_equal(got_acc, accepted[list(got_acc.columns)])
+    assert ok, msg
+    ok, msg = frames_equal(got_rej, rejected[list(got_rej.columns)])
+    assert ok, msg
+
+
+def test_text_extract_profile_counts(spark):
+    folder = dataset_dir("sf0.01")
+    raw = ref.read(folder, "line_text")
+    prof = text_extract.text_extract_profile(spark, folder).toPandas().set_index("column_name")
+    assert list(prof.index) == list(raw.columns)
+    for c in raw.columns:
+        values = raw[c]
+        assert prof.loc[c, "n_null"] == values.isna().sum()
+        assert prof.loc[c, "n_empty"] == (values == "").sum()
+        padded = values.dropna().map(lambda v: v != "" and (v[0].isspace() or v[-1].isspace()))
+        assert prof.loc[c, "n_padded"] == padded.sum()
+    ids_bad = raw["line_id"].dropna().map(lambda v: v != "" and ref.text_id(v)[0] == "junk").sum()
+    assert prof.loc["line_id", "n_unparsable"] == ids_bad
+    sold_bad = raw["sold_at"].dropna().map(lambda v: v != "" and ref.text_time(v) is None).sum()
+    assert prof.loc["sold_at", "n_unparsable"] == sold_bad
+    assert prof.loc["item_title", "n_unparsable"] == 0
+
+
+def test_text_extract_upsert_matches_reference(spark):
+    folder = dataset_dir("sf0.01")
+    raw = ref.read(folder, "line_text")
+    raw = raw.astype(object).where(raw.notna(), None)
+    accepted, _ = ref.split_text(raw)
+    S = ref.conform(ref.enrich(accepted, ref.read(folder, "shop_accounts"), "left"))
+    want = ref.upsert(S, ref.read(folder, "shop_target"), RUN_TIME)
+    got = text_extract.text_extract_upsert_run(spark, folder).toPandas()
+    ok, msg = frames_equal(got, want[list(got.columns)])
+    assert ok, msg
+
+
+@pytest.mark.parametrize("mode", ["upsert", "insert"])
+def test_feed_stream_matches_sequential_reference(spark, mode):
+    folder = dataset_dir("sf0.001")
+    got = (feed.feed_upsert_stream if mode == "upsert" else feed.feed_insert_stream)(spark, folder).toPandas()
+    want = ref.feed_sync(folder, mode)
+    ok, msg = frames_equal(got, want[list(got.columns)])
+    assert ok, msg
+
+
+def test_monthly_backfill_matches_sequential_reference(spark):
+    folder = dataset_dir("sf0.001")
+    got = jobs.monthly_backfill_upsert(spark, folder).toPandas()
+    want = ref.monthly_backfill(folder, RUN_TIME)
+    ok, msg = frames_equal(got, want[list(got.columns)])
+    assert ok, msg
+
+
+def test_approximate_key_counts_within_five_percent(spark):
+    folder = dataset_dir("sf0.01")
+    con = duck(folder)
+    est = reports.approx_key_count(spark, folder).toPandas().iloc[0]
+    exact = con.execute(reports.EXACT_KEY_COUNT_SQL).df().iloc[0]
+    for c in ("source_keys_est", "target_keys_est"):
+        assert abs(est[c] - exact[c]) <= 0.05 * exact[c]
+    got = reports.approx_month_key_counts(spark, folder).toPandas().set_index("sale_month").sort_index()
+    want = con.execute(reports.EXACT_MONTH_KEY_COUNTS_SQL).df().set_index("sale_month").sort_index()
+    assert list(got.index) == list(want.index)
+    for c in ("source_keys_est", "target_keys_est"):
+        assert ((got[c] - want[c]).abs() <= 0.05 * want[c]).all()
+        assert ((want[c] == 0) == (got[c] == 0)).all()
+
+
+def test_scheduled_run_follows_the_decision(spark):
+    folder = dataset_dir("sf0.01")
+    runs = ref.read(folder, "refresh_runs")
+    main = runs[runs.dataset == "sales_main"].sort_values(["run_at", "run_id"]).iloc[-1]
+    force = None if pd.isna(main.force) else bool(main.force)
+    mode = ref.decide(force, main.run_at, main.state_json)[0]
+    loaded = pd.Timestamp(main.run_at).tz_localize("UTC")
+    lines, acc, T = ref.read(folder, "shop_lines"), ref.read(folder, "shop_accounts"), ref.read(folder, "shop_target")
+    S = ref.conform(ref.enrich(lines, acc, "inner"))
+    want = ref.stamp(S, loaded) if mode == "full" else ref.insert_only(S, T, loaded)
+    got = jobs.scheduled_sync_run(spark, folder).toPandas()
+    ok, msg = frames_equal(got, want[list(got.columns)])
+    assert ok, msg
+
+
+def test_refresh_state_write_round_trips(spark):
+    from pyspark.sql import functions as F
+
+    from tablesync.functions.refresh import last_refresh
+
+    out = jobs.refresh_state_write(spark, dataset_dir("sf0.001"))
+    row = out.select("*", last_refresh(F.col("state_json")).alias("parsed")).collect()[0]
+    assert row.dataset == "sales_main"
+    assert row.last_resync_date == "2025-12-01T05:15:00"
+    assert row.parsed == dt.datetime(2025, 12, 1, 5, 15)
