@@ -66,8 +66,10 @@ def manifest_set(manifest: DataFrame, name: str, key: tuple[str, ...] = KEY) ->
 ROWS_PER_WRITE_TASK = 2_000_000
 
 
-def write_tasks(rows: int) -> int:
-    return max(1, -(-int(rows) // ROWS_PER_WRITE_TASK))
+def write_tasks(rows: int, months: int = 1, parallelism: int = 1) -> int:
+    """Write tasks for ``rows`` rows over ``months`` months: enough for the row
+    count, and spread over the cluster's parallelism when many months are touched."""
+    return max(1, -(-int(rows) // ROWS_PER_WRITE_TASK), min(int(months), int(parallelism)))
 
 
 def upsert_ledger(src: DataFrame, tgt: DataFrame, spec: SyncSpec = SyncSpec()) -> DataFrame:
@@ -122,48 +124,42 @@ def ledger_sets(ledger: DataFrame, key: tuple[str, ...] = KEY) -> dict[str, Data
     }
 
 
-def month_plan(tgt: DataFrame, deleted_keys: DataFrame, inserted: DataFrame, part: str, key: tuple[str, ...] = KEY) -> list[dict]:
-    """Per month of the stored table or the insert: rows before, deleted and inserted (collected; one row per month)."""
-    k = list(key)
-    before = tgt.groupBy(part).agg(F.count(F.lit(1)).alias("rows_before"))
-    dele = tgt.select(*k, part).join(deleted_keys, k, "left_semi").groupBy(part).agg(F.count(F.lit(1)).alias("deleted_rows"))
-    ins = inserted.groupBy(part).agg(F.count(F.lit(1)).alias("inserted_rows"))
-    plan = before.join(dele, part, "full").join(ins, part, "full")
-    return [r.asDict() for r in plan.na.fill(0).collect()]
-
-
 def apply_upsert(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime, run_id: str,
                  spec: SyncSpec = SyncSpec(), marker: tuple[str, str] | None = None,
                  record_columns: bool = False) -> dict:
-    """Apply a conformed snapshot to the store as an upsert, rewriting touched months only.
+    """Apply a conformed snapshot to the store as an upsert.
 
-    Returns the run metrics, which are also stored in the ``upsert_metrics`` state table.
+    Only the files holding rows of changed keys are rewritten (without those
+    rows); inserted rows are appended as new files in their months.  Returns
+    the run metrics, which are also stored in the ``upsert_metrics`` state table.
     """
     run = store.run_dir(run_id)
     k = list(spec.key)
-    part = store.partition
     tgt = store.read()
     ledger = save_ledger(upsert_ledger(src, tgt, spec), f"{run}/keys")
-    sets = ledger_sets(ledger, spec.key)
-    changed = sets["changed"]
+    changed = ledger_sets(ledger, spec.key)["changed"]
     if record_columns:
-        store.write_state("changed_columns", D.changed_keys_by_column(src.join(changed, k, "left_semi"), tgt.join(changed, k, "left_semi"), spec), run_id)
+        store.write_state("changed_columns", D.changed_keys_by_column(
+            src.join(changed, k, "left_semi"), tgt.join(changed, k, "left_semi"), spec), run_id)
     insert_keys = ledger.filter(F.col("t_rows").isNull() | F.col("changed")).select(*k)
     inserted = stamp(src.join(insert_keys, k, "left_semi"), loaded_at)
-    plan = month_plan(tgt, changed, inserted, part, spec.key)
-    metrics = ledger_metrics(ledger, sum(m["rows_before"] for m in plan))
+    files, month_rows = store.file_plan(tgt, changed, spec.key)
+    metrics = ledger_metrics(ledger, sum(month_rows.values()))
     store.write_state_row("upsert_metrics", metrics, run_id)
-    touched = sorted(m[part] for m in plan if m["deleted_rows"] or m["inserted_rows"])
-    if not touched:
+    if not files and not metrics["inserted_rows"]:
         if marker:
             store.fs.write_text(*marker)
         return metrics
-    after = sum(m["rows_before"] - m["deleted_rows"] + m["inserted_rows"] for m in plan if m[part] in touched)
-    rest = tgt.filter(F.col(part).isin(touched)).join(changed, k, "left_anti")
-    new_content = rest.select(*inserted.columns).unionByName(inserted)
-    written = store.write_months(new_content, f"{run}/staged", tasks=write_tasks(after))
-    entry = store.begin_publish(run_id, "months", replace=written,
-                                drop=sorted(set(touched) - set(written)), marker=marker)
+    content = inserted
+    if files:
+        survivors = store.read_files([f["file"] for f in files]).join(changed, k, "left_anti")
+        content = survivors.select(*inserted.columns).unionByName(inserted)
+    rows_out = metrics["inserted_rows"] + sum(f["rows"] - f["hits"] for f in files)
+    n_months = len(month_rows)
+    staged = f"{run}/staged"
+    store.write_months(content, staged, tasks=write_tasks(rows_out, n_months, store.spark.sparkContext.defaultParallelism))
+    moves, months = store.file_moves(run_id, [f["file"] for f in files], staged)
+    entry = store.begin_publish(run_id, "files", moves=moves, months=months, marker=marker)
     store.finish_publish(entry)
     store.cleanup_run(run_id)
     return metrics
@@ -213,8 +209,10 @@ def apply_insert_only(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime
         if marker:
             store.fs.write_text(*marker)
         return metrics
-    written = store.write_months(inserted, f"{run}/staged", tasks=write_tasks(metrics["inserted_rows"]))
-    entry = store.begin_publish(run_id, "append", append=written, marker=marker)
+    staged = f"{run}/staged"
+    store.write_months(inserted, staged, tasks=write_tasks(metrics["inserted_rows"]))
+    moves, months = store.file_moves(run_id, [], staged)
+    entry = store.begin_publish(run_id, "files", moves=moves, months=months, marker=marker)
     store.finish_publish(entry)
     store.cleanup_run(run_id)
     return metrics
@@ -347,16 +345,17 @@ def run_scheduled(spark: SparkSession, runs: DataFrame, lines: DataFrame, accoun
 
 
 def delete_keys(store: MonthStore, keys: DataFrame, run_id: str, key: tuple[str, ...] = KEY) -> None:
-    """Remove every stored row whose key is listed, rewriting only the months that hold them."""
+    """Remove every stored row whose key is listed, rewriting only the files that hold them."""
     k = list(key)
-    part = store.partition
     tgt = store.read()
-    touched = sorted(r[0] for r in tgt.select(*k, part).join(keys, k, "left_semi").select(part).distinct().collect())
-    if not touched:
+    files, _ = store.file_plan(tgt, keys, key)
+    if not files:
         return
-    rest = tgt.filter(F.col(part).isin(touched)).join(keys, k, "left_anti").select(*tgt.columns)
-    written = store.write_months(rest, f"{store.run_dir(run_id)}/staged")
-    entry = store.begin_publish(run_id, "months", replace=written, drop=sorted(set(touched) - set(written)))
+    survivors = store.read_files([f["file"] for f in files]).join(keys.select(*k), k, "left_anti")
+    staged = f"{store.run_dir(run_id)}/staged"
+    store.write_months(survivors.select(*tgt.columns), staged, tasks=write_tasks(sum(f["rows"] - f["hits"] for f in files)))
+    moves, months = store.file_moves(run_id, [f["file"] for f in files], staged)
+    entry = store.begin_publish(run_id, "files", moves=moves, months=months)
     store.finish_publish(entry)
     store.cleanup_run(run_id)
 

@@ -5,8 +5,8 @@ Layout under the table root::
     data/sale_month=YYYYMM/part-*.parquet   live rows, Hive-style partitions
     _table.json                             declared schema; marks the table as created
     _journal.json                           publish in progress (absent when idle)
-    _runs/<run_id>/...                      a run's staged snapshot, key manifests,
-                                            staged months and replaced months
+    _runs/<run_id>/...                      a run's staged snapshot, key manifest,
+                                            staged files and replaced files
     _state/...                              run metrics, decisions, refresh state
 
 A run computes everything from one view of the live table and writes the
@@ -18,7 +18,9 @@ data, which was built from the original table, so the result equals one
 clean run.  Staged data is kept until the publish completes.
 
 Plain Parquet has no row-level delete, so changed rows are removed by
-rewriting only the months that hold them; untouched months keep their files.
+rewriting only the files that hold them, inserted rows are appended as new
+files, and a month left without files is dropped.  Untouched files, and so
+untouched months, are never rewritten.
 """
 
 from __future__ import annotations
@@ -153,46 +155,75 @@ class MonthStore:
             self.fs.delete(path)
 
     # -- publish ------------------------------------------------------------
-    def begin_publish(self, run_id: str, kind: str, replace=(), drop=(), append=(),
-                      marker: tuple[str, str] | None = None) -> dict:
+    def read_files(self, files: list[str]) -> DataFrame:
+        """The rows of some live data files, with their month column."""
+        df = self.spark.read.schema(self.schema).option("basePath", self.data).parquet(*files)
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
+    def file_plan(self, tgt: DataFrame, keys: DataFrame, key: tuple[str, ...]) -> tuple[list[dict], dict[int, int]]:
+        """Live files holding rows of ``keys`` (with their row and matching-row counts)
+        and the row count of every month, in one pass over the key columns."""
+        k = list(key)
+        part = self.partition
+        marked = tgt.select(*k, part, F.col("_metadata.file_path").alias("file")).join(
+            keys.select(*k).withColumn("_hit", F.lit(1)), k, "left")
+        per_file = marked.groupBy(part, "file").agg(F.count(F.lit(1)).alias("rows"), F.count("_hit").alias("hits"))
+        hit_files = per_file.filter(F.col("hits") > 0)
+        months = per_file.groupBy(part).agg(F.sum("rows").alias("rows")).select(
+            part, F.lit(None).cast("string").alias("file"), "rows", F.lit(0).cast("bigint").alias("hits"))
+        rows = hit_files.unionByName(months).collect()
+        files = [r.asDict() for r in rows if r["file"] is not None]
+        month_rows = {r[part]: int(r["rows"]) for r in rows if r["file"] is None}
+        return files, month_rows
+
+    def data_files(self, folder: str) -> list[str]:
+        return [n for n in self.fs.children(folder) if not (n.startswith("_") or n.startswith("."))]
+
+    def file_moves(self, run_id: str, removed: list[str], staged: str) -> tuple[list[list[str]], list[int]]:
+        """Moves that publish staged files into month folders and retire removed live files."""
+        trash = f"{self.run_dir(run_id)}/trash"
+        prefix = f"{self.partition}="
+        moves, months = [], set()
+        for path in removed:
+            folder, name = path.rsplit("/", 1)
+            month = folder.rsplit("/", 1)[1]
+            moves.append([path, f"{trash}/{month}/{name}"])
+            months.add(int(month[len(prefix):]))
+        for month in self.fs.children(staged):
+            if not month.startswith(prefix):
+                continue
+            months.add(int(month[len(prefix):]))
+            for name in self.data_files(f"{staged}/{month}"):
+                moves.append([f"{staged}/{month}/{name}", f"{self.data}/{month}/{name}"])
+        return moves, sorted(months)
+
+    def begin_publish(self, run_id: str, kind: str, moves=(), months=(), marker: tuple[str, str] | None = None) -> dict:
         """Write the journal of a publish whose staged data is complete."""
         if self.fs.exists(self.journal):
             raise RuntimeError("another publish is pending; call recover() first")
         entry = {
-            "run_id": run_id, "kind": kind,
-            "replace": sorted(int(m) for m in replace), "drop": sorted(int(m) for m in drop),
-            "append": sorted(int(m) for m in append),
+            "run_id": run_id, "kind": kind, "moves": [list(m) for m in moves], "months": sorted(int(m) for m in months),
             "staged": f"{self.run_dir(run_id)}/staged", "trash": f"{self.run_dir(run_id)}/trash",
             "marker": list(marker) if marker else None,
         }
         self.fs.write_text(self.journal, json.dumps(entry))
         return entry
 
-    def publish_month(self, entry: dict, month: int) -> None:
-        """Apply one month of a journaled publish; safe to repeat."""
-        live = self.month_dir(self.data, month)
-        staged = self.month_dir(entry["staged"], month)
-        trash = self.month_dir(entry["trash"], month)
-        if month in entry["append"]:
-            for name in self.fs.children(staged):
-                if name.startswith("_") or name.startswith("."):
-                    continue
-                self.fs.rename(f"{staged}/{name}", f"{live}/{name}")
-            return
-        replacing = month in entry["replace"]
-        if replacing and not self.fs.exists(staged):
-            return  # already in place
-        if self.fs.exists(live) and not self.fs.exists(trash):
-            self.fs.rename(live, trash)
-        if replacing:
-            self.fs.rename(staged, live)
+    def apply_moves(self, entry: dict, limit: int | None = None) -> None:
+        """Carry out the journal's file moves; a move already done is skipped."""
+        for src, dst in entry["moves"][:limit]:
+            if self.fs.exists(src):
+                self.fs.rename(src, dst)
 
     def finish_publish(self, entry: dict) -> None:
         if entry["kind"] == "swap":
             self._swap(entry)
         else:
-            for m in sorted(set(entry["replace"]) | set(entry["drop"]) | set(entry["append"])):
-                self.publish_month(entry, m)
+            self.apply_moves(entry)
+            for m in entry["months"]:
+                folder = self.month_dir(self.data, m)
+                if self.fs.exists(folder) and not self.data_files(folder):
+                    self.fs.delete(folder)  # the month was emptied by this publish
         if entry.get("marker"):
             path, text = entry["marker"]
             self.fs.write_text(path, text)

@@ -25,7 +25,7 @@ def multiset(df):
     return sorted(tuple(r) for r in df.drop("created_at").collect())
 
 
-def test_upsert_rewrites_only_touched_months(spark):
+def test_upsert_rewrites_only_files_with_changed_rows(spark):
     store = new_store(spark, [stored(doc=1, sold_at=JAN), stored(doc=2, sold_at=FEB)])
     feb_files = store.fs.children(store.month_dir(store.data, 202402))
     src = lines_df(spark, [line(doc=1, cost_total=50, sold_at=JAN), line(doc=2, sold_at=FEB)])
@@ -46,7 +46,7 @@ def test_stopped_publish_is_rolled_forward(spark):
     finish = store.finish_publish
 
     def stop_after_one_month(entry):
-        store.publish_month(entry, sorted(entry["replace"])[0])
+        store.apply_moves(entry, 2)
         raise KeyboardInterrupt
 
     store.finish_publish = stop_after_one_month
