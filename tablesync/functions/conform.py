@@ -108,3 +108,12 @@ def stamp(df: DataFrame, loaded_at: _dt.datetime | None = None) -> DataFrame:
         load_stamp(loaded_at).alias("created_at"),
         month_bucket(F.col("sold_at")).alias("sale_month"),
     )
+
+
+def stamp_with(df: DataFrame, created_at: Column) -> DataFrame:
+    """Like ``stamp``, with the load time taken from a column (e.g. per extract)."""
+    return df.select(
+        *STORED_COLUMNS,
+        created_at.cast("timestamp").alias("created_at"),
+        month_bucket(F.col("sold_at")).alias("sale_month"),
+    )

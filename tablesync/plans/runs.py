@@ -165,6 +165,54 @@ def apply_upsert(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime, run
     return metrics
 
 
+def apply_sequential(store: MonthStore, batch: DataFrame, step: str, loaded_at: str, run_id: str,
+                     mode: str = "upsert", spec: SyncSpec = SyncSpec(),
+                     markers: dict[int, tuple[str, str]] | None = None) -> list[dict]:
+    """Apply every step of ``batch`` in ascending order with one publish.
+
+    The result equals applying the steps one after another (see
+    ``tablesync.operators.sequential``); each step's metrics are stored under
+    its own run id and each step's marker is written in the same commit.
+    """
+    from tablesync.operators.sequential import sequential_insert, sequential_upsert
+
+    k = list(spec.key)
+    tgt = store.read()
+    if mode == "upsert":
+        plan = sequential_upsert(tgt, batch, step, loaded_at, spec)
+    else:
+        plan = sequential_insert(tgt, batch, step, loaded_at, spec.key)
+    run = store.run_dir(run_id)
+    removed = save_ledger(plan.removed_keys, f"{run}/removed_keys")
+    files, month_rows = store.file_plan(tgt, removed, spec.key)
+    before = sum(month_rows.values())
+    steps = [r.asDict() for r in plan.step_metrics.orderBy(step).collect()]
+    name = "upsert_metrics" if mode == "upsert" else "insert_only_metrics"
+    for m in steps:
+        n = m.pop(step)
+        m["target_rows_before"] = before + m["net_rows"] - m["inserted_rows"] + m.get("deleted_rows", 0)
+        m["target_rows_after"] = before + m.pop("net_rows")
+        m["has_new"] = m["new_keys"] > 0
+        if mode == "upsert":
+            m["has_changes"] = m["changed_keys"] > 0
+        m[step] = n
+        store.write_state_row(name, m, f"{run_id}-{n:06d}")
+    inserted = plan.inserted
+    rows_in = sum(m["inserted_rows"] for m in steps) - sum(m.get("deleted_rows", 0) for m in steps)
+    content = inserted
+    if files:
+        survivors = store.read_files([f["file"] for f in files]).join(removed, k, "left_anti")
+        content = survivors.select(*inserted.columns).unionByName(inserted)
+    rows_out = max(0, rows_in) + sum(f["rows"] for f in files)
+    staged = f"{run}/staged"
+    store.write_months(content, staged, tasks=write_tasks(rows_out, len(month_rows), store.spark.sparkContext.defaultParallelism))
+    moves, months = store.file_moves(run_id, [f["file"] for f in files], staged)
+    entry = store.begin_publish(run_id, "files", moves=moves, months=months, markers=list((markers or {}).values()))
+    store.finish_publish(entry)
+    store.cleanup_run(run_id)
+    return steps
+
+
 def ledger_metrics(ledger: DataFrame, target_rows_before: int) -> dict:
     """Upsert metrics from a saved ledger and the stored row count."""
     t_in = F.col("t_rows").isNotNull()

@@ -197,14 +197,15 @@ class MonthStore:
                 moves.append([f"{staged}/{month}/{name}", f"{self.data}/{month}/{name}"])
         return moves, sorted(months)
 
-    def begin_publish(self, run_id: str, kind: str, moves=(), months=(), marker: tuple[str, str] | None = None) -> dict:
+    def begin_publish(self, run_id: str, kind: str, moves=(), months=(), marker: tuple[str, str] | None = None,
+                      markers: list | None = None) -> dict:
         """Write the journal of a publish whose staged data is complete."""
         if self.fs.exists(self.journal):
             raise RuntimeError("another publish is pending; call recover() first")
         entry = {
             "run_id": run_id, "kind": kind, "moves": [list(m) for m in moves], "months": sorted(int(m) for m in months),
             "staged": f"{self.run_dir(run_id)}/staged", "trash": f"{self.run_dir(run_id)}/trash",
-            "marker": list(marker) if marker else None,
+            "markers": [list(m) for m in (markers or [])] + ([list(marker)] if marker else []),
         }
         self.fs.write_text(self.journal, json.dumps(entry))
         return entry
@@ -224,8 +225,7 @@ class MonthStore:
                 folder = self.month_dir(self.data, m)
                 if self.fs.exists(folder) and not self.data_files(folder):
                     self.fs.delete(folder)  # the month was emptied by this publish
-        if entry.get("marker"):
-            path, text = entry["marker"]
+        for path, text in entry.get("markers", []):
             self.fs.write_text(path, text)
         self.fs.delete(self.journal)
 

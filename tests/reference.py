@@ -182,14 +182,19 @@ def changed_keys(S: pd.DataFrame, T: pd.DataFrame) -> pd.DataFrame:
     return p[~close(p.cs_s.to_numpy(), p.cs_t.to_numpy())][K].drop_duplicates()
 
 
-def upsert(S: pd.DataFrame, T: pd.DataFrame, loaded_at) -> pd.DataFrame:
+def upsert(S: pd.DataFrame, T: pd.DataFrame, loaded_at, metrics: list | None = None) -> pd.DataFrame:
     ch = changed_keys(S, T).assign(_c=1)
     t = T.merge(ch, on=K, how="left")
     kept = t[t._c.isna()].drop(columns="_c")
     kk = kept[K].drop_duplicates().assign(_k=1)
     s = S.merge(kk, on=K, how="left")
     ins = stamp(s[s._k.isna()], loaded_at)
-    return pd.concat([kept[STORED + ["created_at", "sale_month"]], ins], ignore_index=True)
+    out = pd.concat([kept[STORED + ["created_at", "sale_month"]], ins], ignore_index=True)
+    if metrics is not None:
+        new = S[K].drop_duplicates().merge(T[K].drop_duplicates(), on=K, how="left", indicator=True)
+        metrics.append({"new_keys": int((new._merge == "left_only").sum()), "changed_keys": len(ch),
+                        "deleted_rows": int(len(T) - len(kept)), "inserted_rows": len(ins), "target_rows": len(out)})
+    return out
 
 
 def insert_only(S: pd.DataFrame, T: pd.DataFrame, loaded_at) -> pd.DataFrame:
@@ -202,14 +207,16 @@ def read(folder: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{name}.parquet")
 
 
-def feed_sync(folder: str, mode: str) -> pd.DataFrame:
+def feed_sync(folder: str, mode: str, metrics: list | None = None) -> pd.DataFrame:
     """Apply each extract of the feed in order, as an upsert or insert-only sync."""
     feed, acc, T = read(folder, "line_feed"), read(folder, "shop_accounts"), read(folder, "shop_target")
     for n in sorted(feed.extract_no.unique()):
         rows = feed[feed.extract_no == n]
         loaded_at = rows.extracted_at.min()
         S = conform(enrich(rows, acc, "left" if mode == "upsert" else "inner"))
-        T = upsert(S, T, loaded_at) if mode == "upsert" else insert_only(S, T, loaded_at)
+        T = upsert(S, T, loaded_at, metrics) if mode == "upsert" else insert_only(S, T, loaded_at)
+        if metrics is not None and mode == "upsert":
+            metrics[-1]["extract_no"] = int(n)
     return T
 
 

@@ -95,6 +95,16 @@ def test_feed_stream_matches_sequential_reference(spark, mode):
     assert ok, msg
 
 
+def test_feed_extract_metrics_match_sequential_reference(spark):
+    folder = dataset_dir("sf0.001")
+    want = []
+    ref.feed_sync(folder, "upsert", want)
+    want = pd.DataFrame(want)
+    got = feed.feed_extract_metrics(spark, folder).toPandas()
+    ok, msg = frames_equal(got, want[list(got.columns)])
+    assert ok, msg
+
+
 def test_monthly_backfill_matches_sequential_reference(spark):
     folder = dataset_dir("sf0.001")
     got = jobs.monthly_backfill_upsert(spark, folder).toPandas()
