@@ -84,3 +84,11 @@ def test_query_matches_sql_on_odd_rows(spark, query, sql):
 def test_null_sale_time_fails_the_snapshot(spark):
     with pytest.raises(Exception, match="sold_at is null"):
         snapshot.conformed_snapshot(spark, dataset_dir("odd")).collect()
+
+
+def test_atomic_swap_shows_the_refreshed_table(spark, con01):
+    from tablesync.plans import swap
+
+    ok, msg = compare(swap.atomic_table_swap(spark, dataset_dir("sf0.01"), "sales_current_test"), con01,
+                      swap.ATOMIC_TABLE_SWAP_SQL)
+    assert ok, msg

@@ -110,3 +110,19 @@ def test_recluster_keeps_rows_and_sorts_files(spark):
     for f in files:
         got = spark.read.parquet(f"{store.month_dir(store.data, 202401)}/{f}").select("sold_at").collect()
         assert [r.sold_at for r in got] == sorted(r.sold_at for r in got)
+
+
+def test_view_swap_publishes_complete_versions_only(spark):
+    from tablesync.plans.swap import build_version, current_version, publish_version
+
+    root = workspace(spark, "versions-test")
+    old = build_version(root, spark, target_df(spark, [stored(doc=1), stored(doc=2)]), "v1")
+    publish_version(spark, "sales_swap_test", old.data)
+    before = spark.table("sales_swap_test")
+    assert before.count() == 2
+    new = build_version(root, spark, target_df(spark, [stored(doc=3)]), "v2")
+    assert spark.table("sales_swap_test").count() == 2  # building the new version changes nothing for readers
+    publish_version(spark, "sales_swap_test", new.data)
+    assert current_version(spark, "sales_swap_test") == new.data
+    assert [r.document_id for r in spark.table("sales_swap_test").collect()] == [3]
+    assert old.read().count() == 2  # the superseded version stays for readers still scanning it
