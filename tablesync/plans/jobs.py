@@ -169,7 +169,7 @@ def delete_changed_keys(spark: SparkSession, dataset_dir: str) -> DataFrame:
     src = load_snapshot(spark, dataset_dir)
     tgt = store.read()
     run = "delete-" + RUN_TIME.strftime("%Y%m%dT%H%M%S")
-    keys = R.write_manifest(f"{store.run_dir(run)}/keys", {"changed": D.changed_keys(src, tgt)})
+    keys = R.write_manifest(f"{store.new_attempt(run)}/keys", {"changed": D.changed_keys(src, tgt)})
     R.delete_keys(store, R.manifest_set(keys, "changed"), run)
     return store.read()
 
@@ -230,23 +230,32 @@ def monthly_backfill_upsert(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def run_backfill(spark: SparkSession, lines: DataFrame, accounts: DataFrame, store: MonthStore,
-                 loaded_at: _dt.datetime, spec: SyncSpec = SyncSpec()) -> list[int]:
-    """Apply the upsert one source month at a time, recording each finished month
-    so that a stopped backfill resumes at the first month not done."""
+                 loaded_at: _dt.datetime, spec: SyncSpec = SyncSpec(), months_per_publish: int = 12) -> list[int]:
+    """Apply the upsert one source month at a time, oldest first.
+
+    Months are applied in order, each against the table the earlier months
+    left (``tablesync.operators.sequential``).  Every ``months_per_publish``
+    months are published together, and the publish records each of its
+    months as done, so a stopped backfill resumes at the first month not done.
+    """
     loaded_at = R.utc(loaded_at)
     base = R.run_id_for("backfill", loaded_at)
     store.recover()
-    src = R.stage_snapshot(store, base, enrich_conform(lines, accounts, spec.how))
+    if not store.exists():
+        store.create()
+    src = R.stage_snapshot(store, store.new_attempt(base), enrich_conform(lines, accounts, spec.how))
     month = (F.year("sold_at") * 100 + F.month("sold_at")).cast("int")
     months = sorted(r[0] for r in src.select(month.alias("m")).distinct().collect())
     progress = store.state_dir(f"backfill/{base}")
-    for m in months:
-        done = f"{progress}/{m}.done"
-        if store.fs.exists(done):
-            continue
-        run_id = f"{base}-{m}"
+    pending = [m for m in months if not store.fs.exists(f"{progress}/{m}.done")]
+    for i in range(0, len(pending), max(1, months_per_publish)):
+        chunk = pending[i:i + months_per_publish]
+        run_id = f"{base}-{chunk[0]}-{chunk[-1]}"
+        steps = src.withColumn("_month", month).filter(F.col("_month").isin(chunk)) \
+            .withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp"))
+        markers = {m: (f"{progress}/{m}.done", "done") for m in chunk}
         with store.lock(run_id):
-            R.apply_upsert(store, src.filter(month == m), loaded_at, run_id, spec, marker=(done, "done"))
+            R.apply_sequential(store, steps, "_month", "_loaded_at", run_id, "upsert", spec, markers)
     return months
 
 

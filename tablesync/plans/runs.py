@@ -46,7 +46,7 @@ def write_manifest(path: str, sets: dict[str, DataFrame], key: tuple[str, ...] =
     for f in frames[1:]:
         out = out.unionByName(f)
     spark = out.sparkSession
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode("errorifexists").parquet(path)
     return read_manifest(spark, path)
 
 
@@ -111,7 +111,7 @@ def upsert_ledger(src: DataFrame, tgt: DataFrame, spec: SyncSpec = SyncSpec()) -
 
 def save_ledger(ledger: DataFrame, path: str) -> DataFrame:
     """Save the run's key manifest (every source key with its new/changed status) and read it back."""
-    ledger.write.mode("overwrite").parquet(path)
+    ledger.write.mode("errorifexists").parquet(path)
     return ledger.sparkSession.read.schema(ledger.schema).parquet(path)
 
 
@@ -126,17 +126,17 @@ def ledger_sets(ledger: DataFrame, key: tuple[str, ...] = KEY) -> dict[str, Data
 
 def apply_upsert(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime, run_id: str,
                  spec: SyncSpec = SyncSpec(), marker: tuple[str, str] | None = None,
-                 record_columns: bool = False) -> dict:
+                 record_columns: bool = False, work: str | None = None) -> dict:
     """Apply a conformed snapshot to the store as an upsert.
 
     Only the files holding rows of changed keys are rewritten (without those
     rows); inserted rows are appended as new files in their months.  Returns
     the run metrics, which are also stored in the ``upsert_metrics`` state table.
     """
-    run = store.run_dir(run_id)
+    work = work or store.new_attempt(run_id)
     k = list(spec.key)
     tgt = store.read()
-    ledger = save_ledger(upsert_ledger(src, tgt, spec), f"{run}/keys")
+    ledger = save_ledger(upsert_ledger(src, tgt, spec), f"{work}/keys")
     changed = ledger_sets(ledger, spec.key)["changed"]
     if record_columns:
         store.write_state("changed_columns", D.changed_keys_by_column(
@@ -156,12 +156,12 @@ def apply_upsert(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime, run
         content = survivors.select(*inserted.columns).unionByName(inserted)
     rows_out = metrics["inserted_rows"] + sum(f["rows"] - f["hits"] for f in files)
     n_months = len(month_rows)
-    staged = f"{run}/staged"
+    staged = f"{work}/staged"
     store.write_months(content, staged, tasks=write_tasks(rows_out, n_months, store.spark.sparkContext.defaultParallelism))
-    moves, months = store.file_moves(run_id, [f["file"] for f in files], staged)
-    entry = store.begin_publish(run_id, "files", moves=moves, months=months, marker=marker)
+    moves, months = store.file_moves(work, [f["file"] for f in files], staged)
+    entry = store.begin_publish(run_id, "files", work, moves=moves, months=months, marker=marker)
     store.finish_publish(entry)
-    store.cleanup_run(run_id)
+    store.cleanup(work)
     return metrics
 
 
@@ -182,8 +182,8 @@ def apply_sequential(store: MonthStore, batch: DataFrame, step: str, loaded_at:
         plan = sequential_upsert(tgt, batch, step, loaded_at, spec)
     else:
         plan = sequential_insert(tgt, batch, step, loaded_at, spec.key)
-    run = store.run_dir(run_id)
-    removed = save_ledger(plan.removed_keys, f"{run}/removed_keys")
+    work = store.new_attempt(run_id)
+    removed = save_ledger(plan.removed_keys, f"{work}/removed_keys")
     files, month_rows = store.file_plan(tgt, removed, spec.key)
     before = sum(month_rows.values())
     steps = [r.asDict() for r in plan.step_metrics.orderBy(step).collect()]
@@ -204,12 +204,12 @@ def apply_sequential(store: MonthStore, batch: DataFrame, step: str, loaded_at:
         survivors = store.read_files([f["file"] for f in files]).join(removed, k, "left_anti")
         content = survivors.select(*inserted.columns).unionByName(inserted)
     rows_out = max(0, rows_in) + sum(f["rows"] for f in files)
-    staged = f"{run}/staged"
+    staged = f"{work}/staged"
     store.write_months(content, staged, tasks=write_tasks(rows_out, len(month_rows), store.spark.sparkContext.defaultParallelism))
-    moves, months = store.file_moves(run_id, [f["file"] for f in files], staged)
-    entry = store.begin_publish(run_id, "files", moves=moves, months=months, markers=list((markers or {}).values()))
+    moves, months = store.file_moves(work, [f["file"] for f in files], staged)
+    entry = store.begin_publish(run_id, "files", work, moves=moves, months=months, markers=list((markers or {}).values()))
     store.finish_publish(entry)
-    store.cleanup_run(run_id)
+    store.cleanup(work)
     return steps
 
 
@@ -235,16 +235,16 @@ def ledger_metrics(ledger: DataFrame, target_rows_before: int) -> dict:
 
 
 def apply_insert_only(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime, run_id: str,
-                      key: tuple[str, ...] = KEY, marker: tuple[str, str] | None = None) -> dict:
+                      key: tuple[str, ...] = KEY, marker: tuple[str, str] | None = None, work: str | None = None) -> dict:
     """Append the rows of unseen keys into their month partitions; returns the run metrics."""
-    run = store.run_dir(run_id)
+    work = work or store.new_attempt(run_id)
     k = list(key)
     part = store.partition
     tgt = store.read()
     s_counts = D.key_counts(src, key, "s_rows")
     stored = tgt.select(*k).join(s_counts.select(*k), k, "left_semi").distinct().withColumn("t_rows", F.lit(1).cast("bigint"))
     ledger = s_counts.join(stored, k, "left").withColumn("changed", F.lit(False))
-    ledger = save_ledger(ledger.select(*k, F.col("s_rows").cast("bigint").alias("s_rows"), "t_rows", "changed"), f"{run}/keys")
+    ledger = save_ledger(ledger.select(*k, F.col("s_rows").cast("bigint").alias("s_rows"), "t_rows", "changed"), f"{work}/keys")
     new = ledger_sets(ledger, key)["new"]
     inserted = stamp(src.join(new, k, "left_semi"), loaded_at)
     before = sum(r["n"] for r in tgt.groupBy(part).agg(F.count(F.lit(1)).alias("n")).collect())
@@ -257,20 +257,18 @@ def apply_insert_only(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime
         if marker:
             store.fs.write_text(*marker)
         return metrics
-    staged = f"{run}/staged"
+    staged = f"{work}/staged"
     store.write_months(inserted, staged, tasks=write_tasks(metrics["inserted_rows"]))
-    moves, months = store.file_moves(run_id, [], staged)
-    entry = store.begin_publish(run_id, "files", moves=moves, months=months, marker=marker)
+    moves, months = store.file_moves(work, [], staged)
+    entry = store.begin_publish(run_id, "files", work, moves=moves, months=months, marker=marker)
     store.finish_publish(entry)
-    store.cleanup_run(run_id)
+    store.cleanup(work)
     return metrics
 
 
-def stage_snapshot(store: MonthStore, run_id: str, snapshot: DataFrame) -> DataFrame:
-    """Write the conformed snapshot once for this run; later steps read the staged files."""
-    path = f"{store.run_dir(run_id)}/snapshot"
-    store.fs.delete(path)  # a previous attempt of this same run
-    return stage_parquet(snapshot, path)
+def stage_snapshot(store: MonthStore, work: str, snapshot: DataFrame) -> DataFrame:
+    """Write the conformed snapshot once for this attempt; later steps read the staged files."""
+    return stage_parquet(snapshot, f"{work}/snapshot")
 
 
 def record_volume(store: MonthStore, lines: DataFrame, at: _dt.datetime, run_id: str, **thresholds) -> dict:
@@ -295,9 +293,10 @@ def run_upsert(spark: SparkSession, lines: DataFrame, accounts: DataFrame, store
         store.create()
     with store.lock(run_id):
         record_volume(store, lines, loaded_at, run_id)
+        work = store.new_attempt(run_id)
         snap = conformed_snapshot(lines, accounts, spec.how, max_broadcast_rows=spec.max_broadcast_rows)
-        src = stage_snapshot(store, run_id, snap)
-        apply_upsert(store, src, loaded_at, run_id, spec, record_columns=record_columns)
+        src = stage_snapshot(store, work, snap)
+        apply_upsert(store, src, loaded_at, run_id, spec, record_columns=record_columns, work=work)
 
 
 def run_insert_only(spark: SparkSession, lines: DataFrame, accounts: DataFrame, store: MonthStore,
@@ -311,8 +310,9 @@ def run_insert_only(spark: SparkSession, lines: DataFrame, accounts: DataFrame,
         store.create()
     with store.lock(run_id):
         record_volume(store, lines, loaded_at, run_id)
-        src = stage_snapshot(store, run_id, conformed_snapshot(lines, accounts, how))
-        apply_insert_only(store, src, loaded_at, run_id)
+        work = store.new_attempt(run_id)
+        src = stage_snapshot(store, work, conformed_snapshot(lines, accounts, how))
+        apply_insert_only(store, src, loaded_at, run_id, work=work)
 
 
 def refresh_state_path(store: MonthStore, dataset: str) -> str:
@@ -343,7 +343,8 @@ def run_full_refresh(spark: SparkSession, lines: DataFrame, accounts: DataFrame,
     with store.lock(run_id):
         record_volume(store, lines, run_at, run_id)
         snap = stamp(conformed_snapshot(lines, accounts, how), run_at)
-        staged = f"{store.run_dir(run_id)}/staged"
+        work = store.new_attempt(run_id)
+        staged = f"{work}/staged"
         written = store.write_months(snap, staged)
         if not written and not allow_empty:
             raise RuntimeError("the snapshot is empty; pass allow_empty=True to publish an empty table")
@@ -351,9 +352,8 @@ def run_full_refresh(spark: SparkSession, lines: DataFrame, accounts: DataFrame,
         if not store.exists():
             store.create()
         marker = (refresh_state_path(store, dataset), refresh_state_text(run_at)) if save_state else None
-        entry = store.begin_publish(run_id, "swap", marker=marker)
+        entry = store.begin_publish(run_id, "swap", work, marker=marker)
         store.finish_publish(entry)
-        store.cleanup_run(run_id)
 
 
 def run_first_load(spark: SparkSession, lines: DataFrame, accounts: DataFrame, store: MonthStore,
@@ -400,23 +400,24 @@ def delete_keys(store: MonthStore, keys: DataFrame, run_id: str, key: tuple[str,
     if not files:
         return
     survivors = store.read_files([f["file"] for f in files]).join(keys.select(*k), k, "left_anti")
-    staged = f"{store.run_dir(run_id)}/staged"
+    work = store.new_attempt(run_id)
+    staged = f"{work}/staged"
     store.write_months(survivors.select(*tgt.columns), staged, tasks=write_tasks(sum(f["rows"] - f["hits"] for f in files)))
-    moves, months = store.file_moves(run_id, [f["file"] for f in files], staged)
-    entry = store.begin_publish(run_id, "files", moves=moves, months=months)
+    moves, months = store.file_moves(work, [f["file"] for f in files], staged)
+    entry = store.begin_publish(run_id, "files", work, moves=moves, months=months)
     store.finish_publish(entry)
-    store.cleanup_run(run_id)
+    store.cleanup(work)
 
 
 def recluster(store: MonthStore, run_id: str) -> None:
     """Rewrite the whole table partitioned by month and sorted; swap when complete."""
     with store.lock(run_id):
-        staged = f"{store.run_dir(run_id)}/staged"
+        work = store.new_attempt(run_id)
+        staged = f"{work}/staged"
         store.write_months(store.read(), staged)
         store.fs.mkdirs(staged)
-        entry = store.begin_publish(run_id, "swap")
+        entry = store.begin_publish(run_id, "swap", work)
         store.finish_publish(entry)
-        store.cleanup_run(run_id)
 
 
 __all__ = [

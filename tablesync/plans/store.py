@@ -81,6 +81,12 @@ class MonthStore:
     def run_dir(self, run_id: str) -> str:
         return f"{self.root}/_runs/{run_id}"
 
+    def new_attempt(self, run_id: str) -> str:
+        """A fresh folder for one attempt of a run: its staged snapshot, key
+        manifest, staged files, and the live files it replaces (kept as trash
+        for a retention job)."""
+        return f"{self.run_dir(run_id)}/{uuid.uuid4().hex[:12]}"
+
     def state_dir(self, name: str) -> str:
         return f"{self.root}/_state/{name}"
 
@@ -123,12 +129,12 @@ class MonthStore:
         return ranged.sortWithinPartitions(*order)
 
     def write_months(self, df: DataFrame, path: str, cluster: bool = True, tasks: int | None = None) -> list[int]:
-        """Write rows partitioned by month under ``path`` (a folder owned by the
-        calling run, replaced if a previous attempt left it); returns the months written."""
+        """Write rows partitioned by month under ``path``, a new folder of the
+        calling run; returns the months written."""
         rows = df.select(*[f.name for f in self.schema.fields])
         if cluster:
             rows = self.clustered(rows, tasks)
-        rows.write.mode("overwrite").partitionBy(self.partition).parquet(path)
+        rows.write.mode("errorifexists").partitionBy(self.partition).parquet(path)
         prefix = f"{self.partition}="
         return [int(n[len(prefix):]) for n in self.fs.children(path) if n.startswith(prefix)]
 
@@ -179,9 +185,9 @@ class MonthStore:
     def data_files(self, folder: str) -> list[str]:
         return [n for n in self.fs.children(folder) if not (n.startswith("_") or n.startswith("."))]
 
-    def file_moves(self, run_id: str, removed: list[str], staged: str) -> tuple[list[list[str]], list[int]]:
+    def file_moves(self, work: str, removed: list[str], staged: str) -> tuple[list[list[str]], list[int]]:
         """Moves that publish staged files into month folders and retire removed live files."""
-        trash = f"{self.run_dir(run_id)}/trash"
+        trash = f"{work}/trash"
         prefix = f"{self.partition}="
         moves, months = [], set()
         for path in removed:
@@ -197,14 +203,14 @@ class MonthStore:
                 moves.append([f"{staged}/{month}/{name}", f"{self.data}/{month}/{name}"])
         return moves, sorted(months)
 
-    def begin_publish(self, run_id: str, kind: str, moves=(), months=(), marker: tuple[str, str] | None = None,
+    def begin_publish(self, run_id: str, kind: str, work: str, moves=(), months=(), marker: tuple[str, str] | None = None,
                       markers: list | None = None) -> dict:
         """Write the journal of a publish whose staged data is complete."""
         if self.fs.exists(self.journal):
             raise RuntimeError("another publish is pending; call recover() first")
         entry = {
-            "run_id": run_id, "kind": kind, "moves": [list(m) for m in moves], "months": sorted(int(m) for m in months),
-            "staged": f"{self.run_dir(run_id)}/staged", "trash": f"{self.run_dir(run_id)}/trash",
+            "run_id": run_id, "kind": kind, "work": work, "moves": [list(m) for m in moves],
+            "months": sorted(int(m) for m in months), "staged": f"{work}/staged", "trash": f"{work}/trash",
             "markers": [list(m) for m in (markers or [])] + ([list(marker)] if marker else []),
         }
         self.fs.write_text(self.journal, json.dumps(entry))
@@ -212,9 +218,9 @@ class MonthStore:
 
     def apply_moves(self, entry: dict, limit: int | None = None) -> None:
         """Carry out the journal's file moves; a move already done is skipped."""
+        made: set = set()
         for src, dst in entry["moves"][:limit]:
-            if self.fs.exists(src):
-                self.fs.rename(src, dst)
+            self.fs.move(src, dst, made)
 
     def finish_publish(self, entry: dict) -> None:
         if entry["kind"] == "swap":
@@ -224,10 +230,11 @@ class MonthStore:
             for m in entry["months"]:
                 folder = self.month_dir(self.data, m)
                 if self.fs.exists(folder) and not self.data_files(folder):
-                    self.fs.delete(folder)  # the month was emptied by this publish
+                    # The publish emptied this month: retire the folder with the trash.
+                    self.fs.move(folder, self.month_dir(f"{entry['trash']}/emptied", m))
         for path, text in entry.get("markers", []):
             self.fs.write_text(path, text)
-        self.fs.delete(self.journal)
+        self.fs.rename(self.journal, f"{entry['work']}/journal.json")  # the commit: no publish is pending
 
     def _swap(self, entry: dict) -> None:
         staged, trash = entry["staged"], entry["trash"]
@@ -256,16 +263,15 @@ class MonthStore:
         self.finish_publish(entry)
         return entry["run_id"]
 
-    def cleanup_run(self, run_id: str, keep=("keys", "snapshot")) -> None:
-        """Remove a finished run's staged months and replaced months (made by this run)."""
-        for part in ("staged", "trash", "new"):
-            if part not in keep:
-                self.fs.delete(f"{self.run_dir(run_id)}/{part}")
+    def cleanup(self, work: str) -> None:
+        """Remove the staging folder this attempt created; after the publish it
+        holds no data files.  Replaced live files stay in the attempt's trash."""
+        self.fs.delete(f"{work}/staged")
 
     # -- small state tables ----------------------------------------------
     def write_state(self, name: str, df: DataFrame, run_id: str) -> None:
-        """Store a run's rows (metrics, decisions) in a state table; a rerun replaces them."""
-        df.write.mode("overwrite").parquet(f"{self.state_dir(name)}/run_id={run_id}")
+        """Store a run's rows in a state table; a rerun of the same run keeps the first record."""
+        df.write.mode("ignore").parquet(f"{self.state_dir(name)}/run_id={run_id}")
 
     def write_state_row(self, name: str, row: dict, run_id: str) -> None:
         """Store one small record (metrics, decisions) as JSON; a rerun replaces it."""

@@ -7,6 +7,8 @@ that a run creates under its table root.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +39,24 @@ class Files:
         if not self._fs.rename(self.path(src), self.path(dst)):
             raise OSError(f"could not rename {src} to {dst}")
 
+    def move(self, src: str, dst: str, made: set | None = None) -> bool:
+        """Rename ``src`` to ``dst``, creating the parent once per ``made`` set.
+
+        Returns False when ``src`` is already gone and ``dst`` exists (the
+        move was done before); raises when neither holds.
+        """
+        parent = self.path(dst).getParent()
+        key = str(parent)
+        if parent is not None and (made is None or key not in made):
+            self._fs.mkdirs(parent)
+            if made is not None:
+                made.add(key)
+        if self._fs.rename(self.path(src), self.path(dst)):
+            return True
+        if self.exists(dst) and not self.exists(src):
+            return False
+        raise OSError(f"could not move {src} to {dst}")
+
     def children(self, p: str) -> list[str]:
         if not self.exists(p):
             return []
@@ -46,15 +66,19 @@ class Files:
         return self.exists(p) and bool(self._fs.getFileStatus(self.path(p)).isDirectory())
 
     def write_text(self, p: str, text: str) -> None:
-        """Write a small file so that readers see all of it or none of it."""
-        tmp = f"{p}.tmp"
-        self.delete(tmp)
-        out = self._fs.create(self.path(tmp), True)
+        """Write a small state file so that readers see all of it or none of it.
+
+        An earlier version of the same state file (this library's own record,
+        e.g. a dataset's refresh state) is replaced.
+        """
+        tmp = f"{p}.{uuid.uuid4().hex}.tmp"
+        out = self._fs.create(self.path(tmp), False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        self.delete(p)
+        if self.exists(p):
+            self._fs.delete(self.path(p), False)
         self.rename(tmp, p)
 
     def read_text(self, p: str) -> str | None:

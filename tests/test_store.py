@@ -42,7 +42,7 @@ def test_stopped_publish_is_rolled_forward(spark):
 
     store = new_store(spark, rows, "stopped")
     run_id = R.run_id_for("upsert", NOW)
-    snap = R.stage_snapshot(store, run_id, conformed_snapshot(src, accounts_df(spark)))
+    snap = R.stage_snapshot(store, store.new_attempt(run_id), conformed_snapshot(src, accounts_df(spark)))
     finish = store.finish_publish
 
     def stop_after_one_month(entry):
