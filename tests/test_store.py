@@ -126,3 +126,26 @@ def test_view_swap_publishes_complete_versions_only(spark):
     assert current_version(spark, "sales_swap_test") == new.data
     assert [r.document_id for r in spark.table("sales_swap_test").collect()] == [3]
     assert old.read().count() == 2  # the superseded version stays for readers still scanning it
+
+
+def test_text_staging_keeps_every_value(spark):
+    from tablesync.sources.snapshot import stage_text
+    from tablesync.spec import STORED_SCHEMA
+
+    # Made-up values chosen to break naive CSV handling.
+    odd = stored(doc=1, title=' "quoted", with comma\nand a line break ', name="", item_code="0000948",
+                 doc_number=" a ", account_id="ACC-0007'B")
+    rows = [tuple(odd[f.name] for f in STORED_SCHEMA.fields)]
+    df = spark.createDataFrame(rows, STORED_SCHEMA)
+    back = stage_text(df, workspace(spark, "csv") + "/snap")
+    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in df.collect()]
+
+
+def test_text_extract_reader_requires_every_column(spark):
+    from tablesync.plans.text_extract import read_text_extract
+
+    path = workspace(spark, "text") + "/extract"
+    spark.createDataFrame([("1", "2024-01-01 00:00:00")], "line_id string, sold_at string") \
+        .write.option("header", "true").csv(path)
+    with pytest.raises(ValueError, match="lacks required columns"):
+        read_text_extract(spark, path)
