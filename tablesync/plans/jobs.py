@@ -121,6 +121,26 @@ def upsert_sync_run(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return store.read()
 
 
+
+RUN_LOG_COLUMNS = (
+    "run_id", "total_count", "warning_level", "extracted_rows", "source_keys", "new_keys", "new_rows",
+    "changed_keys", "deleted_rows", "inserted_rows", "target_rows_before", "target_rows_after", "has_new",
+    "has_changes",
+)
+
+
+def upsert_run_log(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The record a daily upsert leaves behind: its volume class and metrics, read back from the run's state."""
+    store = store_from_target(spark, dataset_dir, "runlog")
+    R.run_upsert(spark, tables.read_lines(spark, dataset_dir), tables.read_accounts(spark, dataset_dir), store, RUN_TIME)
+    volume = store.read_state("volume", "total_count long, warning_level string, checked_at string, run_id string", "json")
+    metrics = store.read_state("upsert_metrics", (
+        "extracted_rows long, source_keys long, new_keys long, new_rows long, changed_keys long, deleted_rows long, "
+        "inserted_rows long, target_rows_before long, target_rows_after long, has_new boolean, has_changes boolean, "
+        "run_id string"), "json")
+    return volume.join(metrics, "run_id").select(*RUN_LOG_COLUMNS)
+
+
 def insert_only_sync_run(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Incremental insert-only sync (inner enrichment); returns the table after."""
     store = store_from_target(spark, dataset_dir, "insert")
@@ -265,3 +285,16 @@ __all__ = [
     "snapshot_parquet_roundtrip", "snapshot_text_roundtrip", "target_recluster", "upsert_all_columns",
     "upsert_sync_run", "KEY",
 ]
+
+
+def _run_log_sql() -> str:
+    from tablesync.plans.diffs import UPSERT_METRICS_SQL
+    from tablesync.plans.snapshot import VOLUME_CHECK_SQL
+
+    return f"""
+WITH v AS ({VOLUME_CHECK_SQL}), m AS ({UPSERT_METRICS_SQL})
+SELECT 'upsert-20251201T051500' AS run_id, v.total_count, v.warning_level, m.* FROM v, m
+"""
+
+
+UPSERT_RUN_LOG_SQL = _run_log_sql()

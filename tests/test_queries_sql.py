@@ -50,6 +50,7 @@ CASES = [
     (jobs.key_manifest, jobs.KEY_MANIFEST_SQL),
     (jobs.date_limited_upsert, jobs.DATE_LIMITED_UPSERT_SQL),
     (jobs.upsert_all_columns, jobs.UPSERT_ALL_COLUMNS_SQL),
+    (jobs.upsert_run_log, jobs.UPSERT_RUN_LOG_SQL),
 ]
 
 # Queries that read sold_at of the source fail on lines without a sale time,
