@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.conform import month_bucket
-from tablesync.functions.keys import cost_sum
 from tablesync.operators import diff as D
 from tablesync.operators.enrich import conformed_snapshot as enrich_conform
 from tablesync.operators.enrich import enrich

@@ -15,7 +15,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.functions.conform import month_bucket, stamp
+from tablesync.functions.conform import stamp
 from tablesync.functions.keys import cost_sum, is_close
 from tablesync.functions.refresh import last_refresh, refresh_decision
 from tablesync.operators import diff as D
@@ -23,7 +23,7 @@ from tablesync.operators.audit import volume_check
 from tablesync.operators.enrich import conformed_snapshot
 from tablesync.plans.store import MonthStore
 from tablesync.sources.snapshot import stage_parquet
-from tablesync.spec import KEY, KEY_SCHEMA, STORED_SCHEMA, SyncSpec
+from tablesync.spec import KEY, KEY_SCHEMA, SyncSpec
 
 MANIFEST_SETS = ("all", "new", "changed")
 
@@ -418,10 +418,3 @@ def recluster(store: MonthStore, run_id: str) -> None:
         store.fs.mkdirs(staged)
         entry = store.begin_publish(run_id, "swap", work)
         store.finish_publish(entry)
-
-
-__all__ = [
-    "apply_insert_only", "apply_upsert", "delete_keys", "month_bucket", "recluster", "run_first_load",
-    "run_full_refresh", "run_insert_only", "run_scheduled", "run_upsert", "write_manifest",
-    "STORED_SCHEMA",
-]
