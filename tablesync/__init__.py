@@ -11,7 +11,7 @@ The package is split by role:
   the three sync flavours (insert-only, upsert, full refresh) and metrics.
 * ``plans``     - whole jobs that read tables, write the month-partitioned
   store with a restartable publish, and the reconciliation reports.
-* ``streaming`` - Structured Streaming drivers that apply arriving extracts
+* ``streaming`` - Structured Streaming jobs that apply arriving extracts
   in order, one extract per apply.
 """
 

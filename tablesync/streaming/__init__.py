@@ -1 +1 @@
-"""Structured Streaming drivers that apply arriving extracts to the store."""
+"""Structured Streaming jobs that apply arriving extracts to the store."""

@@ -1,4 +1,4 @@
-"""Brute-force reference implementations in plain Python and pandas.
+"""Brute-force versions of the rules in plain Python and pandas.
 
 They restate the rules row by row, independently of the Spark code, for the
 queries whose result SQL cannot state easily (JSON state, lenient text

@@ -7,8 +7,8 @@ import pytest
 
 from tablesync.plans import jobs, refresh, reports, text_extract
 from tablesync.streaming import feed
-from tests import reference as ref
-from tests.oracle import dataset_dir, duck, frames_equal
+from tests import brute_force as ref
+from tests.duckdb_check import dataset_dir, duck, frames_equal
 
 RUN_TIME = pd.Timestamp("2025-12-01 05:15:00", tz="UTC")
 
@@ -74,7 +74,7 @@ def test_text_extract_profile_counts(spark):
     assert prof.loc["item_title", "n_unparsable"] == 0
 
 
-def test_text_extract_upsert_matches_reference(spark):
+def test_text_extract_upsert_matches_brute_force(spark):
     folder = dataset_dir("sf0.01")
     raw = ref.read(folder, "line_text")
     raw = raw.astype(object).where(raw.notna(), None)
@@ -87,7 +87,7 @@ def test_text_extract_upsert_matches_reference(spark):
 
 
 @pytest.mark.parametrize("mode", ["upsert", "insert"])
-def test_feed_stream_matches_sequential_reference(spark, mode):
+def test_feed_stream_matches_sequential_brute_force(spark, mode):
     folder = dataset_dir("sf0.001")
     got = (feed.feed_upsert_stream if mode == "upsert" else feed.feed_insert_stream)(spark, folder).toPandas()
     want = ref.feed_sync(folder, mode)
@@ -95,7 +95,7 @@ def test_feed_stream_matches_sequential_reference(spark, mode):
     assert ok, msg
 
 
-def test_feed_extract_metrics_match_sequential_reference(spark):
+def test_feed_extract_metrics_match_sequential_brute_force(spark):
     folder = dataset_dir("sf0.001")
     want = []
     ref.feed_sync(folder, "upsert", want)
@@ -105,7 +105,7 @@ def test_feed_extract_metrics_match_sequential_reference(spark):
     assert ok, msg
 
 
-def test_monthly_backfill_matches_sequential_reference(spark):
+def test_monthly_backfill_matches_sequential_brute_force(spark):
     folder = dataset_dir("sf0.001")
     got = jobs.monthly_backfill_upsert(spark, folder).toPandas()
     want = ref.monthly_backfill(folder, RUN_TIME)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablesync.plans import diffs, reports, snapshot
 from tablesync.sources import tables
-from tests.oracle import dataset_dir
+from tests.duckdb_check import dataset_dir
 
 PLAN_QUERIES = [
     snapshot.conformed_snapshot, diffs.changed_keys, diffs.new_rows, diffs.upsert_metrics, reports.stale_rows,

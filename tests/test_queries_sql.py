@@ -3,7 +3,7 @@
 import pytest
 
 from tablesync.plans import diffs, jobs, reports, snapshot
-from tests.oracle import compare, dataset_dir, duck
+from tests.duckdb_check import compare, dataset_dir, duck
 
 CASES = [
     (snapshot.conformed_snapshot, snapshot.CONFORMED_SNAPSHOT_SQL),
