@@ -80,7 +80,8 @@ UNION ALL
 SELECT DISTINCT 'changed', {K} FROM p WHERE NOT {CLOSE_SQL}
 """
 
-DATE_WINDOW = (_dt.datetime(2025, 10, 1), _dt.datetime(2025, 12, 1))
+# Sale times of the partial extract: October and November 2025 (wall clock).
+DATE_WINDOW = ("2025-10-01 00:00:00", "2025-12-01 00:00:00")
 
 DATE_LIMITED_UPSERT_SQL = UPSERT_RESULT_SQL.replace(
     "FROM shop_lines l LEFT JOIN",

@@ -33,11 +33,9 @@ def test_target_cost_scan_reads_only_key_and_cost_columns(spark):
 
 
 def test_date_window_is_pushed_into_the_source_scan(spark):
-    import datetime as dt
-
     lines = tables.read_lines(spark, dataset_dir("sf0.01"))
-    window = lines.filter((F.col("sold_at") >= F.lit(dt.datetime(2025, 10, 1)).cast("timestamp_ntz"))
-                          & (F.col("sold_at") < F.lit(dt.datetime(2025, 12, 1)).cast("timestamp_ntz")))
+    window = lines.filter((F.col("sold_at") >= F.lit("2025-10-01 00:00:00").cast("timestamp_ntz"))
+                          & (F.col("sold_at") < F.lit("2025-12-01 00:00:00").cast("timestamp_ntz")))
     text = plan_text(window)
     pushed = text[text.index("PushedFilters"):].split("\n")[0]
     assert "sold_at" in pushed

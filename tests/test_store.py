@@ -149,3 +149,18 @@ def test_text_extract_reader_requires_every_column(spark):
         .write.option("header", "true").csv(path)
     with pytest.raises(ValueError, match="lacks required columns"):
         read_text_extract(spark, path)
+
+
+def test_extracts_applied_in_groups_equal_one_pass(spark):
+    def feed_batch(rows):
+        cols = ["extract_no", "extracted_at"] + lines_df(spark, []).columns
+        schema = "extract_no int, extracted_at timestamp, " + lines_df(spark, []).schema.simpleString()[7:-1].replace(":", " ")
+        return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
+
+    rows = [dict(line(doc=d % 3, cost_total=10 + n), extract_no=n, extracted_at=NOW) for n in range(1, 8) for d in range(3)]
+    batch = feed_batch(rows)
+    one = new_store(spark, [stored(doc=0), stored(doc=1)], "one-pass")
+    ExtractApplier(one, accounts_df(spark))(batch, 0)
+    grouped = new_store(spark, [stored(doc=0), stored(doc=1)], "grouped")
+    ExtractApplier(grouped, accounts_df(spark), max_extracts_per_apply=3)(batch, 0)
+    assert multiset(one.read()) == multiset(grouped.read())
