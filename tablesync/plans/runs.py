@@ -143,22 +143,19 @@ def apply_upsert(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime, run
             src.join(changed, k, "left_semi"), tgt.join(changed, k, "left_semi"), spec), run_id)
     insert_keys = ledger.filter(F.col("t_rows").isNull() | F.col("changed")).select(*k)
     inserted = stamp(src.join(insert_keys, k, "left_semi"), loaded_at)
-    files, month_rows = store.file_plan(tgt, changed, spec.key)
+    files, month_rows, whole = store.file_plan(tgt, changed, spec.key)
     metrics = ledger_metrics(ledger, sum(month_rows.values()))
     store.write_state_row("upsert_metrics", metrics, run_id)
-    if not files and not metrics["inserted_rows"]:
+    if not files and not whole and not metrics["inserted_rows"]:
         if marker:
             store.fs.write_text(*marker)
         return metrics
-    content = inserted
-    if files:
-        survivors = store.read_files([f["file"] for f in files]).join(changed, k, "left_anti")
-        content = survivors.select(*inserted.columns).unionByName(inserted)
-    rows_out = metrics["inserted_rows"] + sum(f["rows"] - f["hits"] for f in files)
-    n_months = len(month_rows)
+    kept = store.survivors(tgt, files, whole, changed, spec.key)
+    content = inserted if kept is None else kept.unionByName(inserted)
+    rows_out = metrics["inserted_rows"] + sum(f["rows"] for f in files) + sum(month_rows[m] for m in whole)
     staged = f"{work}/staged"
-    store.write_months(content, staged, tasks=write_tasks(rows_out, n_months, store.spark.sparkContext.defaultParallelism))
-    moves, months = store.file_moves(work, [f["file"] for f in files], staged)
+    store.write_months(content, staged, tasks=write_tasks(rows_out, len(month_rows), store.spark.sparkContext.defaultParallelism))
+    moves, months = store.file_moves(work, [f["file"] for f in files], staged, whole)
     entry = store.begin_publish(run_id, "files", work, moves=moves, months=months, marker=marker)
     store.finish_publish(entry)
     store.cleanup(work)
@@ -176,7 +173,6 @@ def apply_sequential(store: MonthStore, batch: DataFrame, step: str, loaded_at:
     """
     from tablesync.operators.sequential import sequential_insert, sequential_upsert
 
-    k = list(spec.key)
     tgt = store.read()
     if mode == "upsert":
         plan = sequential_upsert(tgt, batch, step, loaded_at, spec)
@@ -184,7 +180,7 @@ def apply_sequential(store: MonthStore, batch: DataFrame, step: str, loaded_at:
         plan = sequential_insert(tgt, batch, step, loaded_at, spec.key)
     work = store.new_attempt(run_id)
     removed = save_ledger(plan.removed_keys, f"{work}/removed_keys")
-    files, month_rows = store.file_plan(tgt, removed, spec.key)
+    files, month_rows, whole = store.file_plan(tgt, removed, spec.key)
     before = sum(month_rows.values())
     steps = [r.asDict() for r in plan.step_metrics.orderBy(step).collect()]
     name = "upsert_metrics" if mode == "upsert" else "insert_only_metrics"
@@ -199,14 +195,12 @@ def apply_sequential(store: MonthStore, batch: DataFrame, step: str, loaded_at:
         store.write_state_row(name, m, f"{run_id}-{n:06d}")
     inserted = plan.inserted
     rows_in = sum(m["inserted_rows"] for m in steps) - sum(m.get("deleted_rows", 0) for m in steps)
-    content = inserted
-    if files:
-        survivors = store.read_files([f["file"] for f in files]).join(removed, k, "left_anti")
-        content = survivors.select(*inserted.columns).unionByName(inserted)
-    rows_out = max(0, rows_in) + sum(f["rows"] for f in files)
+    kept = store.survivors(tgt, files, whole, removed, spec.key)
+    content = inserted if kept is None else kept.unionByName(inserted)
+    rows_out = max(0, rows_in) + sum(f["rows"] for f in files) + sum(month_rows[m] for m in whole)
     staged = f"{work}/staged"
     store.write_months(content, staged, tasks=write_tasks(rows_out, len(month_rows), store.spark.sparkContext.defaultParallelism))
-    moves, months = store.file_moves(work, [f["file"] for f in files], staged)
+    moves, months = store.file_moves(work, [f["file"] for f in files], staged, whole)
     entry = store.begin_publish(run_id, "files", work, moves=moves, months=months, markers=list((markers or {}).values()))
     store.finish_publish(entry)
     store.cleanup(work)
@@ -394,16 +388,16 @@ def run_scheduled(spark: SparkSession, runs: DataFrame, lines: DataFrame, accoun
 
 def delete_keys(store: MonthStore, keys: DataFrame, run_id: str, key: tuple[str, ...] = KEY) -> None:
     """Remove every stored row whose key is listed, rewriting only the files that hold them."""
-    k = list(key)
     tgt = store.read()
-    files, _ = store.file_plan(tgt, keys, key)
-    if not files:
+    files, month_rows, whole = store.file_plan(tgt, keys, key)
+    if not files and not whole:
         return
-    survivors = store.read_files([f["file"] for f in files]).join(keys.select(*k), k, "left_anti")
+    kept = store.survivors(tgt, files, whole, keys, key)
     work = store.new_attempt(run_id)
     staged = f"{work}/staged"
-    store.write_months(survivors.select(*tgt.columns), staged, tasks=write_tasks(sum(f["rows"] - f["hits"] for f in files)))
-    moves, months = store.file_moves(work, [f["file"] for f in files], staged)
+    rows_out = sum(f["rows"] - f["hits"] for f in files) + sum(month_rows[m] for m in whole)
+    store.write_months(kept, staged, tasks=write_tasks(rows_out, len(month_rows), store.spark.sparkContext.defaultParallelism))
+    moves, months = store.file_moves(work, [f["file"] for f in files], staged, whole)
     entry = store.begin_publish(run_id, "files", work, moves=moves, months=months)
     store.finish_publish(entry)
     store.cleanup(work)

@@ -166,27 +166,56 @@ class MonthStore:
         df = self.spark.read.schema(self.schema).option("basePath", self.data).parquet(*files)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
-    def file_plan(self, tgt: DataFrame, keys: DataFrame, key: tuple[str, ...]) -> tuple[list[dict], dict[int, int]]:
-        """Live files holding rows of ``keys`` (with their row and matching-row counts)
-        and the row count of every month, in one pass over the key columns."""
+    def file_plan(self, tgt: DataFrame, keys: DataFrame, key: tuple[str, ...],
+                  whole_month_share: float = 0.5) -> tuple[list[dict], dict[int, int], set[int]]:
+        """Plan the rewrite of the rows of ``keys``, in one pass over the key columns.
+
+        Returns the live files to rewrite (with their row and matching-row
+        counts), the row count of every month, and the months to rewrite whole:
+        those where files holding matching rows carry more than
+        ``whole_month_share`` of the month's rows.  A whole month is swapped as
+        one folder, which keeps the number of file moves small when changes are
+        spread thinly over most files.
+        """
         k = list(key)
         part = self.partition
         marked = tgt.select(*k, part, F.col("_metadata.file_path").alias("file")).join(
             keys.select(*k).withColumn("_hit", F.lit(1)), k, "left")
         per_file = marked.groupBy(part, "file").agg(F.count(F.lit(1)).alias("rows"), F.count("_hit").alias("hits"))
-        hit_files = per_file.filter(F.col("hits") > 0)
-        months = per_file.groupBy(part).agg(F.sum("rows").alias("rows")).select(
-            part, F.lit(None).cast("string").alias("file"), "rows", F.lit(0).cast("bigint").alias("hits"))
-        rows = hit_files.unionByName(months).collect()
+        per_month = per_file.groupBy(part).agg(
+            F.sum("rows").alias("month_rows"), F.sum(F.when(F.col("hits") > 0, F.col("rows"))).alias("hit_rows"))
+        whole = (F.coalesce(F.col("hit_rows"), F.lit(0)) > F.col("month_rows") * F.lit(whole_month_share))
+        partial_files = per_file.filter(F.col("hits") > 0).join(per_month.filter(~whole).select(part), part, "left_semi")
+        months = per_month.select(part, F.lit(None).cast("string").alias("file"), F.col("month_rows").alias("rows"),
+                                  F.when(whole, 1).otherwise(0).cast("bigint").alias("hits"))
+        rows = partial_files.select(part, "file", "rows", "hits").unionByName(months).collect()
         files = [r.asDict() for r in rows if r["file"] is not None]
         month_rows = {r[part]: int(r["rows"]) for r in rows if r["file"] is None}
-        return files, month_rows
+        whole_months = {r[part] for r in rows if r["file"] is None and r["hits"] == 1}
+        return files, month_rows, whole_months
+
+    def survivors(self, tgt: DataFrame, files: list[dict], whole_months: set[int], keys: DataFrame,
+                  key: tuple[str, ...]) -> DataFrame | None:
+        """Rows of the planned files and whole months that do not match ``keys``."""
+        k = list(key)
+        parts = []
+        if files:
+            parts.append(self.read_files([f["file"] for f in files]))
+        if whole_months:
+            parts.append(tgt.filter(F.col(self.partition).isin(sorted(whole_months))))
+        if not parts:
+            return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return rows.join(keys.select(*k), k, "left_anti").select(*[f.name for f in self.schema.fields])
 
     def data_files(self, folder: str) -> list[str]:
         return [n for n in self.fs.children(folder) if not (n.startswith("_") or n.startswith("."))]
 
-    def file_moves(self, work: str, removed: list[str], staged: str) -> tuple[list[list[str]], list[int]]:
-        """Moves that publish staged files into month folders and retire removed live files."""
+    def file_moves(self, work: str, removed: list[str], staged: str,
+                   whole_months: set[int] = frozenset()) -> tuple[list[list[str]], list[int]]:
+        """Moves that publish a rewrite: replaced live files and whole months go to
+        the attempt's trash, staged whole months replace their folders, and other
+        staged files join their month folders.  A move is done once its target exists."""
         trash = f"{work}/trash"
         prefix = f"{self.partition}="
         moves, months = [], set()
@@ -195,10 +224,17 @@ class MonthStore:
             month = folder.rsplit("/", 1)[1]
             moves.append([path, f"{trash}/{month}/{name}"])
             months.add(int(month[len(prefix):]))
+        for m in sorted(whole_months):
+            moves.append([self.month_dir(self.data, m), self.month_dir(f"{trash}/months", m)])
+            months.add(m)
         for month in self.fs.children(staged):
             if not month.startswith(prefix):
                 continue
-            months.add(int(month[len(prefix):]))
+            m = int(month[len(prefix):])
+            months.add(m)
+            if m in whole_months:
+                moves.append([f"{staged}/{month}", self.month_dir(self.data, m)])
+                continue
             for name in self.data_files(f"{staged}/{month}"):
                 moves.append([f"{staged}/{month}/{name}", f"{self.data}/{month}/{name}"])
         return moves, sorted(months)

@@ -40,22 +40,19 @@ class Files:
             raise OSError(f"could not rename {src} to {dst}")
 
     def move(self, src: str, dst: str, made: set | None = None) -> bool:
-        """Rename ``src`` to ``dst``, creating the parent once per ``made`` set.
-
-        Returns False when ``src`` is already gone and ``dst`` exists (the
-        move was done before); raises when neither holds.
-        """
+        """Rename ``src`` to ``dst`` unless ``dst`` already exists (the move was
+        done before); creates the parent once per ``made`` set."""
+        if self.exists(dst):
+            return False
         parent = self.path(dst).getParent()
         key = str(parent)
         if parent is not None and (made is None or key not in made):
             self._fs.mkdirs(parent)
             if made is not None:
                 made.add(key)
-        if self._fs.rename(self.path(src), self.path(dst)):
-            return True
-        if self.exists(dst) and not self.exists(src):
-            return False
-        raise OSError(f"could not move {src} to {dst}")
+        if not self._fs.rename(self.path(src), self.path(dst)):
+            raise OSError(f"could not move {src} to {dst}")
+        return True
 
     def children(self, p: str) -> list[str]:
         if not self.exists(p):

@@ -164,3 +164,33 @@ def test_extracts_applied_in_groups_equal_one_pass(spark):
     grouped = new_store(spark, [stored(doc=0), stored(doc=1)], "grouped")
     ExtractApplier(grouped, accounts_df(spark), max_extracts_per_apply=3)(batch, 0)
     assert multiset(one.read()) == multiset(grouped.read())
+
+
+def test_heavily_changed_month_is_swapped_whole_and_restart_is_safe(spark):
+    rows = [stored(doc=d, sold_at=JAN) for d in range(1, 5)] + [stored(doc=9, sold_at=FEB)]
+    src = lines_df(spark, [line(doc=d, cost_total=70, sold_at=JAN) for d in range(1, 4)])
+    clean = new_store(spark, rows, "whole-clean")
+    R.run_upsert(spark, src, accounts_df(spark), clean, NOW)
+    tgt = clean.read()
+    assert sorted(r.cost_total for r in tgt.filter(F.col("sale_month") == 202401).collect()) == [20.0, 70.0, 70.0, 70.0]
+
+    store = new_store(spark, rows, "whole-stopped")
+    plan_files, _, whole = store.file_plan(store.read(), spark.createDataFrame(
+        [("ACC-1", d, 1) for d in range(1, 4)], "account_id string, document_id long, line_id long"), ("account_id", "document_id", "line_id"))
+    assert whole == {202401} and plan_files == []
+    run_id = R.run_id_for("upsert", NOW)
+    snap = R.stage_snapshot(store, store.new_attempt(run_id), conformed_snapshot(src, accounts_df(spark)))
+    finish = store.finish_publish
+
+    def stop_after_first_move(entry):
+        store.apply_moves(entry, 1)  # the live month has gone to trash, the new one is not in place
+        raise KeyboardInterrupt
+
+    store.finish_publish = stop_after_first_move
+    with pytest.raises(KeyboardInterrupt):
+        R.apply_upsert(store, snap, NOW, run_id)
+    store.finish_publish = finish
+    R.run_upsert(spark, src, accounts_df(spark), store, NOW, run_id)
+    assert multiset(store.read()) == multiset(clean.read())
+    store.recover()  # nothing pending: repeating recovery changes nothing
+    assert multiset(store.read()) == multiset(clean.read())
