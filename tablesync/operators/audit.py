@@ -35,8 +35,3 @@ def volume_check(
         volume_level(F.col("total_count"), warning, critical).alias("warning_level"),
         stamp.alias("checked_at"),
     )
-
-
-def one_row(spark, **values: Column) -> DataFrame:
-    """A one-row frame of scalar columns, each typically a scalar subquery-like agg."""
-    return spark.range(1).select(*[v.alias(k) for k, v in values.items()])

@@ -26,10 +26,6 @@ from tablesync.spec import COMPARED_COLUMNS, KEY, SyncSpec
 _SIDE = "_side"
 
 
-def key_frame(df: DataFrame, key: tuple[str, ...] = KEY) -> DataFrame:
-    return df.select(*key)
-
-
 def distinct_keys(df: DataFrame, key: tuple[str, ...] = KEY) -> DataFrame:
     """Each key once (keys are de-duplicated, rows never are)."""
     return df.select(*key).distinct()

@@ -22,11 +22,6 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) ->
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint only when the row count is proven small enough."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def enrich(
     lines: DataFrame,
     accounts: DataFrame,

@@ -25,9 +25,6 @@ from tablesync.plans.store import MonthStore
 from tablesync.sources.snapshot import stage_parquet
 from tablesync.spec import KEY, KEY_SCHEMA, SyncSpec
 
-MANIFEST_SETS = ("all", "new", "changed")
-
-
 def run_id_for(kind: str, at: _dt.datetime) -> str:
     return f"{kind}-{at.strftime('%Y%m%dT%H%M%S')}"
 
