@@ -535,3 +535,35 @@ tm AS (SELECT sale_month AS m, count(DISTINCT ({K})) AS n FROM shop_target GROUP
 SELECT coalesce(sm.m, tm.m) AS sale_month, coalesce(sm.n, 0)::DOUBLE AS source_keys_est, coalesce(tm.n, 0)::DOUBLE AS target_keys_est
 FROM sm FULL JOIN tm ON sm.m = tm.m
 """
+
+
+# -- changed_columns_report ---------------------------------------------------------
+
+_MEASURES = ("quantity", "price", "cost_price", "price_total", "cost_total")
+
+
+def _column_changed_sql(c: str) -> str:
+    if c in _MEASURES:
+        return f"NOT (s.{c} = t.{c} OR (isfinite(t.{c}) AND abs(s.{c} - t.{c}) <= 0.01 + 1e-9 * abs(t.{c})))"
+    return f"s.{c} <> t.{c}"
+
+
+CHANGED_COLUMNS_REPORT_SQL = f"""
+WITH s AS ({CONFORMED_SNAPSHOT_SQL}),
+d AS (SELECT s.account_id, s.document_id, s.line_id,
+             {", ".join(f"bool_or({_column_changed_sql(c)}) AS d_{c}" for c in COMPARED_COLUMNS)}
+      FROM s JOIN shop_target t ON {KEY_MATCH} GROUP BY ALL)
+{" UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE d_{c}) AS keys_changed FROM d" for c in COMPARED_COLUMNS)}
+"""
+
+
+def changed_columns_report(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Per compared column: matched keys the all-column upsert replaces because of
+    that column (measures beyond the tolerance, other columns by any difference)."""
+    s, t = _inputs(spark, dataset_dir)
+    flagged = D.changed_keys_by_column(s, t, SyncSpec().all_columns())
+    per_column = flagged.select(F.explode("changed_columns").alias("column_name")).groupBy("column_name") \
+        .agg(F.count(F.lit(1)).alias("keys_changed"))
+    names = spark.createDataFrame([(c, i) for i, c in enumerate(COMPARED_COLUMNS)], "column_name string, pos int")
+    out = names.join(per_column, "column_name", "left")
+    return out.orderBy("pos").select("column_name", F.coalesce("keys_changed", F.lit(0)).cast("bigint").alias("keys_changed"))

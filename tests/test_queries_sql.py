@@ -51,6 +51,7 @@ CASES = [
     (jobs.date_limited_upsert, jobs.DATE_LIMITED_UPSERT_SQL),
     (jobs.upsert_all_columns, jobs.UPSERT_ALL_COLUMNS_SQL),
     (jobs.upsert_run_log, jobs.UPSERT_RUN_LOG_SQL),
+    (reports.changed_columns_report, reports.CHANGED_COLUMNS_REPORT_SQL),
 ]
 
 # Queries that read sold_at of the source fail on lines without a sale time,
