@@ -73,3 +73,49 @@ def test_result_does_not_depend_on_partitioning(spark):
     b = upsert(src.repartition(5, "line_id"), T.repartition(3), NOW)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert SOLD.year == 2025
+
+
+def upsert_steps_py(stored_rows, steps):
+    """Per-key step-by-step upsert in plain Python: returns {key: (origin, [costs])}."""
+    state = {}
+    for k, c in stored_rows:
+        state.setdefault(k, ("stored", []))[1].append(c)
+    for n in sorted({s for _, s, _ in steps}):
+        rows = {}
+        for k, s, c in steps:
+            if s == n:
+                rows.setdefault(k, []).append(c)
+        for k, costs in rows.items():
+            held = state.get(k)
+            if held is None or any(not close_py(s, t) for s in costs for t in held[1]):
+                state[k] = (n, costs)
+    return state
+
+
+steps_rows = st.lists(st.tuples(st.integers(1, 3), st.integers(1, 4), costs), max_size=14)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(stored_pairs=rows, steps=steps_rows)
+def test_sequential_fold_equals_step_by_step(spark, stored_pairs, steps):
+    from tablesync.operators.sequential import sequential_upsert
+
+    T = target_df(spark, [stored(doc=d, cost_price=0.0, cost_total=c) for d, c in stored_pairs])
+    data = []
+    for doc, step, cost in steps:
+        r = stored(doc=doc, cost_price=0.0, cost_total=cost)
+        data.append(tuple(r[f.name] for f in STORED_SCHEMA.fields) + (step, NOW))
+    from pyspark.sql import types as Tp
+
+    schema = Tp.StructType(list(STORED_SCHEMA.fields) + [Tp.StructField("step", Tp.IntegerType()),
+                                                         Tp.StructField("at", Tp.TimestampType())])
+    batch = spark.createDataFrame(data, schema)
+    plan = sequential_upsert(T, batch, "step", "at")
+    removed = {r.document_id for r in plan.removed_keys.collect()}
+    inserted = {}
+    for r in plan.inserted.collect():
+        inserted.setdefault(r.document_id, []).append(r.cost_total)
+    want = upsert_steps_py(stored_pairs, steps)
+    want_replaced = {k: sorted(map(repr, v[1])) for k, v in want.items() if v[0] != "stored"}
+    assert {k: sorted(map(repr, v)) for k, v in inserted.items()} == want_replaced
+    assert removed == {k for k in want_replaced if any(d == k for d, _ in stored_pairs)}
