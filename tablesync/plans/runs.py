@@ -1,9 +1,9 @@
 """Sync runs against a month-partitioned store.
 
 Each run reads the source, classifies its volume, stages the conformed
-snapshot once, saves its key manifests, computes the new contents of the
-months it touches from one view of the stored table, records its metrics,
-and only then publishes through the store's journal.  A stopped run is rolled
+snapshot once, saves its key manifest, computes the new files for the rows it
+changes from one view of the stored table, records its metrics, and only then
+publishes through the store's journal.  A stopped run is rolled
 forward by the next run on the same table.
 """
 

@@ -5,22 +5,26 @@ Layout under the table root::
     data/sale_month=YYYYMM/part-*.parquet   live rows, Hive-style partitions
     _table.json                             declared schema; marks the table as created
     _journal.json                           publish in progress (absent when idle)
-    _runs/<run_id>/...                      a run's staged snapshot, key manifest,
-                                            staged files and replaced files
+    _runs/<run_id>/<attempt>/...            an attempt's staged snapshot, key manifest,
+                                            staged files, trash and archived journal
     _state/...                              run metrics, decisions, refresh state
 
-A run computes everything from one view of the live table and writes the
-new contents of every touched month into its own staging folder.  Only then
-does it write the journal, which names the months to replace, drop or append
-to.  Publishing moves folders month by month.  If a run stops part way, the
-next run finds the journal and rolls the publish forward from the staged
+A run computes everything from one view of the live table and writes its
+new files into a fresh attempt folder.  Only then does it write the journal,
+which lists the moves that publish them: replaced live files (or whole
+months, when most of a month changes) go to the attempt's trash, and staged
+files (or staged month folders) go into place.  A move counts as done once
+its target exists, so the moves can be replayed.  If a run stops part way,
+the next run finds the journal and rolls the publish forward from the staged
 data, which was built from the original table, so the result equals one
-clean run.  Staged data is kept until the publish completes.
+clean run.  The journal is archived in the attempt folder once the publish
+completes.
 
 Plain Parquet has no row-level delete, so changed rows are removed by
 rewriting only the files that hold them, inserted rows are appended as new
-files, and a month left without files is dropped.  Untouched files, and so
-untouched months, are never rewritten.
+files, and a month left without files is retired.  Untouched files, and so
+untouched months, are never rewritten.  Replaced data stays in the trash for
+a retention job; the library never deletes table data.
 """
 
 from __future__ import annotations
