@@ -375,7 +375,9 @@ def run_scheduled(spark: SparkSession, runs: DataFrame, lines: DataFrame, accoun
     decision = decide_latest_run(runs, dataset)
     run_at = utc(decision["run_at"])
     run_id = run_id_for(decision["mode"], run_at)
-    store.write_state_row("decisions", {**decision, "run_at": decision["run_at"].isoformat()}, run_id)
+    record = {k: v for k, v in decision.items() if k != "run_id"}
+    record.update(scheduled_run_id=decision["run_id"], run_at=decision["run_at"].isoformat())
+    store.write_state_row("decisions", record, run_id)
     if decision["mode"] == "full":
         run_full_refresh(spark, lines, accounts, store, run_at, run_id, dataset)
     else:

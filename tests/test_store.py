@@ -194,3 +194,29 @@ def test_heavily_changed_month_is_swapped_whole_and_restart_is_safe(spark):
     assert multiset(store.read()) == multiset(clean.read())
     store.recover()  # nothing pending: repeating recovery changes nothing
     assert multiset(store.read()) == multiset(clean.read())
+
+
+def test_failed_full_refresh_writes_no_refresh_state(spark):
+    store = new_store(spark, [stored(doc=1)], "state-fail")
+    with pytest.raises(RuntimeError):
+        R.run_full_refresh(spark, lines_df(spark, []), accounts_df(spark), store, NOW, dataset="sales_main")
+    assert not store.fs.exists(R.refresh_state_path(store, "sales_main"))
+    R.run_full_refresh(spark, lines_df(spark, [line()]), accounts_df(spark), store, NOW, run_id="second",
+                       dataset="sales_main")
+    assert '"last_resync_date": "2025-12-01T05:15:00"' in store.fs.read_text(R.refresh_state_path(store, "sales_main"))
+
+
+def test_scheduled_run_records_its_decision(spark):
+    store = new_store(spark, [stored(doc=1)], "scheduled")
+    # Made-up schedule: the latest run of the dataset is forced.
+    runs = spark.createDataFrame(
+        [(1, "sales_main", dt.datetime(2025, 12, 3, 5, 15), False, '{"last_resync_date": "2025-12-01T05:15:00"}'),
+         (2, "sales_main", dt.datetime(2025, 12, 3, 7, 15), True, None),
+         (3, "other", dt.datetime(2025, 12, 9, 7, 15), False, None)],
+        "run_id long, dataset string, run_at timestamp_ntz, force boolean, state_json string")
+    decision = R.run_scheduled(spark, runs, lines_df(spark, [line(doc=5)]), accounts_df(spark), store)
+    assert (decision["run_id"], decision["mode"], decision["reason"]) == (2, "full", "forced")
+    recorded = store.read_state("decisions", "scheduled_run_id long, dataset string, mode string, reason string, run_id string",
+                                "json").collect()
+    assert [(r.scheduled_run_id, r.mode, r.reason) for r in recorded] == [(2, "full", "forced")]
+    assert [r.document_id for r in store.read().collect()] == [5]
