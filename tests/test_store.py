@@ -220,3 +220,14 @@ def test_scheduled_run_records_its_decision(spark):
                                 "json").collect()
     assert [(r.scheduled_run_id, r.mode, r.reason) for r in recorded] == [(2, "full", "forced")]
     assert [r.document_id for r in store.read().collect()] == [5]
+
+
+def test_all_column_upsert_records_changed_keys_per_column(spark):
+    from tablesync.spec import SyncSpec
+
+    store = new_store(spark, [stored(doc=1, title="old"), stored(doc=2), stored(doc=3, cost_total=20.0)], "allcols")
+    src = lines_df(spark, [line(doc=1, title="new"), line(doc=2), line(doc=3, cost_total=25)])
+    R.run_upsert(spark, src, accounts_df(spark), store, NOW, spec=SyncSpec().all_columns(), record_columns=True)
+    recorded = {r.document_id: sorted(r.changed_columns) for r in store.read_state("changed_columns").collect()}
+    assert recorded == {1: ["item_title"], 3: ["cost_total"]}
+    assert {r.document_id: r.item_title for r in store.read().collect()}[1] == "new"
