@@ -143,6 +143,6 @@ def _joined(spans: str) -> Column:
 def document_personal_data(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Per document, how much personal data of each format it holds, and where all of it is."""
     found = find(read(spark, dataset_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS)]
+    counts = [F.size(F.array_remove("base.kind", k)) for k in range(len(KINDS))]
+    counts = [(F.size("base") - n).cast("long").alias(f"n_{kind}") for kind, n in zip(KINDS, counts)]
     return found.select("doc_id", *counts, F.sha2(_joined("base"), 256).alias("base_sha256"), _joined("spans").alias("spans"))
