@@ -5,11 +5,11 @@ shingles, one starting at every word.  Classes that agree in a band of MinHash
 values are candidates; their exact Jaccard similarity decides, and linked
 classes form one component, of which the first line stays.
 
-Within a band every class is compared with the band's leader.  Only a class
-unlike its leader is then compared with the band's other classes, so a large
-group of alike lines costs one comparison each.  (If a class is like its leader,
-links among the two classes' neighbours are found through the leader.)
-Everything runs as built-in Spark expressions.
+Within a band every class is first compared with one leader, so a large group
+of alike lines costs one comparison each.  Classes of a band that are still
+unconnected are then compared with each other, so no link is lost.  A sketch
+of the MinHash values, one long per class, rules out most pairs before their
+texts are fetched.  Everything runs as built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -44,37 +44,74 @@ def _shingles(shingle_chars: int) -> Column:
     return F.regexp_extract_all("line", F.lit(at_words), F.lit(1))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` with ``alike``: whether their shingle sets are similar enough."""
+def _verified(pairs: DataFrame, docs: DataFrame, similarity: float, shingle_chars: int) -> DataFrame:
+    """The pairs ``(a, b)`` of keys whose lines' shingle sets are similar enough."""
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    sets = saved(_only_keys(_lines(docs).select("key", "line"), keys).select(
+        "key", F.array_distinct(F.transform(_shingles(shingle_chars), lambda s: F.xxhash64(s))).alias("shingles")), "shingles")
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
-    return pairs.join(left, "a").join(right, "b").select(
-        "a", "b", (shared >= similarity * (F.size("x") + F.size("y") - shared)).alias("alike"))
+    alike = shared >= similarity * (F.size("x") + F.size("y") - shared)
+    return saved(pairs.join(left, "a").join(right, "b").where(alike).select("a", "b"), "alike")
+
+
+def _alike_sketches(a: str, b: str) -> Column:
+    """Whether two sketches agree in so many of their two-bit fields that the lines may be similar.
+
+    Similar lines agree in about 20 of 24 fields and in fewer than 12 less than once in 10,000 pairs.
+    """
+    differing = F.col(a).bitwiseXOR(F.col(b))
+    fields = differing.bitwiseOR(F.shiftrightunsigned(differing, 1)).bitwiseAND(F.lit(0x5555555555555555))
+    return F.bit_count(fields) <= len(_SALTS) // 2
+
+
+def _only_keys(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The lines whose key is among ``keys``, each key once.
+
+    Most other lines are dropped before the shuffle, by a bitmap of the keys'
+    hashes.  It has 65,536 rows of 64 bits at most, however many keys there are.
+    """
+    h = F.xxhash64("key")
+    word, place = h.bitwiseAND(F.lit(0xFFFF)), F.shiftright(h, 16).bitwiseAND(F.lit(63)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = keys.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    near = lines.withColumn("word", word).join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    return near.select("key", "line").join(keys, "key", "left_semi").dropDuplicates(["key"])
 
 
 def similar_lines(docs: DataFrame, similarity: float = SIMILARITY, shingle_chars: int = SHINGLE_CHARS) -> DataFrame:
-    """Links ``(a, b)`` between the keys of different lines that are similar enough."""
+    """Links ``(a, b)`` between the keys of different lines; they connect all lines that are similar enough."""
     hashes = _lines(docs).select("key", F.explode(_shingles(shingle_chars)).alias("s")).select(
         "key", F.xxhash64("s").alias("h"))
     lowest = hashes.groupBy("key").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(s))).alias(f"m{k}") for k, s in enumerate(_SALTS)])
+    sketch = F.lit(0).cast("long")
+    for k in range(len(_SALTS)):
+        sketch = sketch.bitwiseOR(F.shiftleft(F.col(f"m{k}").bitwiseAND(F.lit(3)), 2 * k))
     bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
-    spread = lowest.select("key", F.explode(F.array(*bands)).alias("band")).repartition("band")
-    leaders = spread.groupBy("band").agg(F.min("key").alias("lead"), F.count("*").alias("n")).where("n > 1")
+    spread = lowest.select("key", sketch.alias("sketch"), F.explode(F.array(*bands)).alias("band")).repartition("band")
+    spread = spread.withColumn("rank", F.xxhash64("band", "key"))
+    leaders = spread.groupBy("band").agg(F.min("rank").alias("lead"), F.max("rank").alias("last")).where("lead < last")
     buckets = saved(spread.join(leaders.select("band", "lead"), "band"), "buckets")
 
-    members = buckets.select("key").distinct()
-    sets = saved(_lines(docs).select("key", "line").join(members, "key", "left_semi").dropDuplicates(["key"]).select(
-        "key", F.array_distinct(F.transform(_shingles(shingle_chars), lambda s: F.xxhash64(s))).alias("shingles")), "shingles")
-
-    led = buckets.where("key != lead").select(F.col("lead").alias("a"), F.col("key").alias("b")).distinct()
-    checked = saved(_verified(led, sets, similarity), "checked")
-    unlike = checked.where("not alike").select(F.col("a").alias("lead"), F.col("b").alias("key"))
-    apart = buckets.join(unlike, ["lead", "key"]).select("band", F.col("key").alias("apart"))
-    others = apart.join(buckets, "band").where("key != apart and key != lead").select(
-        F.least("key", "apart").alias("a"), F.greatest("key", "apart").alias("b")).distinct()
-    more = _verified(others, sets, similarity)
-    return checked.unionByName(more).where("alike").select("a", "b")
+    # First every line of a band with the band's leader.
+    leads = buckets.where("rank = lead").select("band", F.col("key").alias("a"), F.col("sketch").alias("s"))
+    led = buckets.where("rank > lead").join(leads, "band").where(_alike_sketches("sketch", "s")).select(
+        F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")).distinct()
+    led = saved(led, "led")
+    first = _verified(led, docs, similarity, shingle_chars)
+
+    # Then the lines that still lie in different components of a band.
+    linked = components(first)
+    placed = buckets.join(linked, buckets["key"] == linked["node"], "left").select(
+        "band", "key", "sketch", F.coalesce("component", "key").alias("root"))
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    open_ = saved(placed.join(mixed, "band", "left_semi"), "open")
+    other = open_.select("band", F.col("key").alias("b"), F.col("sketch").alias("s"), F.col("root").alias("r"))
+    apart = open_.join(other, (open_["band"] == other["band"]) & (F.col("key") < F.col("b")) & (F.col("root") != F.col("r"))
+                       & _alike_sketches("sketch", "s")).select(F.col("key").alias("a"), "b").distinct()
+    unseen = saved(apart.join(led, ["a", "b"], "left_anti"), "apart")
+    return first.unionByName(_verified(unseen, docs, similarity, shingle_chars))
 
 
 def line_components(docs: DataFrame, similarity: float = SIMILARITY, shingle_chars: int = SHINGLE_CHARS) -> DataFrame:
