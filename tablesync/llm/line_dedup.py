@@ -5,16 +5,17 @@ shingles, one starting at every word.  Classes that agree in a band of MinHash
 values are candidates; their exact Jaccard similarity decides, and linked
 classes form one component, of which the first line stays.
 
-Within a band every class is first compared with one leader, so a large group
-of alike lines costs one comparison each.  Classes of a band that are still
-unconnected are then compared with each other, so no link is lost.  A sketch
-of the MinHash values, one long per class, rules out most pairs before their
-texts are fetched.  Everything runs as built-in Spark expressions.
+Within a band every class is compared with one leader, so a large group of alike
+lines costs one comparison each.  Bands that still hold several components get
+another leader, until a turn finds no new link.  A sketch of the MinHash
+values, one long per class, rules out most pairs before their texts are
+compared.  Everything runs as built-in Spark expressions.
 """
 
 from __future__ import annotations
 
 import random
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,16 +45,13 @@ def _shingles(shingle_chars: int) -> Column:
     return F.regexp_extract_all("line", F.lit(at_words), F.lit(1))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, similarity: float, shingle_chars: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``(a, b)`` of keys whose lines' shingle sets are similar enough."""
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = saved(_only_keys(_lines(docs).select("key", "line"), keys).select(
-        "key", F.array_distinct(F.transform(_shingles(shingle_chars), lambda s: F.xxhash64(s))).alias("shingles")), "shingles")
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
     alike = shared >= similarity * (F.size("x") + F.size("y") - shared)
-    return saved(pairs.join(left, "a").join(right, "b").where(alike).select("a", "b"), "alike")
+    return pairs.join(left, "a").join(right, "b").where(alike).select("a", "b")
 
 
 def _alike_sketches(a: str, b: str) -> Column:
@@ -77,11 +75,15 @@ def _only_keys(lines: DataFrame, keys: DataFrame) -> DataFrame:
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
     bitmap = keys.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
     near = lines.withColumn("word", word).join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
-    return near.select("key", "line").join(keys, "key", "left_semi").dropDuplicates(["key"])
+    # An inner join, because Spark would move a semi join in front of the bitmap.
+    return near.select("key", "line").join(keys, "key").dropDuplicates(["key"])
 
 
 def similar_lines(docs: DataFrame, similarity: float = SIMILARITY, shingle_chars: int = SHINGLE_CHARS) -> DataFrame:
-    """Links ``(a, b)`` between the keys of different lines; they connect all lines that are similar enough."""
+    """Links ``(a, b)`` between the keys of different lines that are similar enough.
+
+    They connect the lines of a component, but do not list all its pairs.
+    """
     hashes = _lines(docs).select("key", F.explode(_shingles(shingle_chars)).alias("s")).select(
         "key", F.xxhash64("s").alias("h"))
     lowest = hashes.groupBy("key").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(s))).alias(f"m{k}") for k, s in enumerate(_SALTS)])
@@ -90,28 +92,27 @@ def similar_lines(docs: DataFrame, similarity: float = SIMILARITY, shingle_chars
         sketch = sketch.bitwiseOR(F.shiftleft(F.col(f"m{k}").bitwiseAND(F.lit(3)), 2 * k))
     bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
     spread = lowest.select("key", sketch.alias("sketch"), F.explode(F.array(*bands)).alias("band")).repartition("band")
-    spread = spread.withColumn("rank", F.xxhash64("band", "key"))
-    leaders = spread.groupBy("band").agg(F.min("rank").alias("lead"), F.max("rank").alias("last")).where("lead < last")
-    buckets = saved(spread.join(leaders.select("band", "lead"), "band"), "buckets")
-
-    # First every line of a band with the band's leader.
-    leads = buckets.where("rank = lead").select("band", F.col("key").alias("a"), F.col("sketch").alias("s"))
-    led = buckets.where("rank > lead").join(leads, "band").where(_alike_sketches("sketch", "s")).select(
-        F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")).distinct()
-    led = saved(led, "led")
-    first = _verified(led, docs, similarity, shingle_chars)
-
-    # Then the lines that still lie in different components of a band.
-    linked = components(first)
-    placed = buckets.join(linked, buckets["key"] == linked["node"], "left").select(
-        "band", "key", "sketch", F.coalesce("component", "key").alias("root"))
-    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    open_ = saved(placed.join(mixed, "band", "left_semi"), "open")
-    other = open_.select("band", F.col("key").alias("b"), F.col("sketch").alias("s"), F.col("root").alias("r"))
-    apart = open_.join(other, (open_["band"] == other["band"]) & (F.col("key") < F.col("b")) & (F.col("root") != F.col("r"))
-                       & _alike_sketches("sketch", "s")).select(F.col("key").alias("a"), "b").distinct()
-    unseen = saved(apart.join(led, ["a", "b"], "left_anti"), "apart")
-    return first.unionByName(_verified(unseen, docs, similarity, shingle_chars))
+    several = spread.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    buckets = saved(spread.join(several, "band"), "buckets")
+    members = buckets.select("key").distinct()
+    sets = saved(_only_keys(_lines(docs).select("key", "line"), members).select(
+        "key", F.array_distinct(F.transform(_shingles(shingle_chars), lambda s: F.xxhash64(s))).alias("shingles")), "shingles")
+
+    placed, links = buckets.withColumn("root", F.col("key")), None
+    for turn in count():
+        ranked = placed.withColumn("rank", F.xxhash64("band", "key", F.lit(turn)))
+        lead = ranked.groupBy("band").agg(F.min("rank").alias("rank"), F.min("root").alias("low"), F.max("root").alias("high"))
+        leads = ranked.join(lead.where("low < high").select("band", "rank"), ["band", "rank"]).select(
+            "band", F.col("key").alias("lead"), F.col("sketch").alias("s"), F.col("root").alias("r"))
+        pairs = ranked.join(leads, "band").where((F.col("root") != F.col("r")) & _alike_sketches("sketch", "s")).select(
+            F.least("lead", "key").alias("a"), F.greatest("lead", "key").alias("b")).distinct()
+        found = saved(_verified(pairs, sets, similarity), "alike")
+        if found.isEmpty():
+            return links or found
+        links = found if links is None else links.unionByName(found)
+        linked = components(links)
+        placed = saved(buckets.join(linked, buckets["key"] == linked["node"], "left").select(
+            "band", "key", "sketch", F.coalesce("component", "key").alias("root")), "placed")
 
 
 def line_components(docs: DataFrame, similarity: float = SIMILARITY, shingle_chars: int = SHINGLE_CHARS) -> DataFrame:
