@@ -22,8 +22,8 @@ def _columns(docs: DataFrame, source: str) -> list:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, dataset_dir: str) -> DataFrame:
-    """Documents that the quality model, grown on the labelled ones, does not reject."""
-    forest = quality.fit(docs, read(spark, dataset_dir, "labels"))
+    """Documents that the quality model does not reject; it never learns from the held-out labels."""
+    forest = quality.fit(docs, read(spark, dataset_dir, "labels").where(~quality.held_out()))
     scored = quality.score(docs, forest, [F.struct(*docs.columns).alias("doc")])
     return scored.where("score >= 0.5").select(*_columns(docs, "doc"))
 
