@@ -6,8 +6,8 @@ is close to every stored sum.  Because ``s - t`` rounds monotonically in
 ``s``, that holds exactly when the smallest and the largest source sums are
 both close to each stored sum.  So the source side is reduced to one
 ``(key, min, max)`` row per key (partial aggregation before the shuffle) and
-joined with the stored rows: the join output is never larger than ``T``, and
-a hot key on the stored side is split by adaptive skew-join handling.
+joined with the distinct stored values of each key, which are reduced before
+their shuffle too, so many copies of one key do not meet in one task.
 
 Exact-equality comparisons reduce further: some pair of a key differs in a
 column exactly when the union of both sides' values of that key holds two
@@ -73,7 +73,7 @@ def _target_measures(tgt: DataFrame, spec: SyncSpec) -> DataFrame:
 def tolerance_changed_keys(src: DataFrame, tgt: DataFrame, spec: SyncSpec = SyncSpec()) -> DataFrame:
     """Keys on both sides where some measure pair is not close, with one flag per measure."""
     ranges, measures = _measure_ranges(src, spec)
-    paired = _target_measures(tgt, spec).join(ranges, list(spec.key), "inner")
+    paired = _target_measures(tgt, spec).distinct().join(ranges, list(spec.key), "inner")
     flags = []
     for name, _ in measures:
         t = F.col(name)
@@ -165,7 +165,10 @@ def matched_cost_pairs(src: DataFrame, tgt: DataFrame, spec: SyncSpec = SyncSpec
 
 def changed_sample(src: DataFrame, tgt: DataFrame, spec: SyncSpec = SyncSpec(), n: int = 3) -> DataFrame:
     """The first ``n`` not-close pairs in key and cost order, for the run log."""
-    pairs = matched_cost_pairs(src, tgt, spec).filter(~F.col("is_close"))
+    # The first n pairs lie within the first n changed keys; only those are paired.
+    first = F.broadcast(changed_keys(src, tgt, spec).orderBy(*spec.key).limit(n))
+    pairs = matched_cost_pairs(src.join(first, list(spec.key), "left_semi"), tgt.join(first, list(spec.key), "left_semi"),
+                               spec).filter(~F.col("is_close"))
     top = pairs.orderBy(*spec.key, "source_cost", "target_cost").limit(n)
     return top.select(key_string(*spec.key).alias("key"), "source_cost", "target_cost")
 

@@ -150,7 +150,8 @@ def insert_only_sync_run(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 def full_refresh_run(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Periodic full refresh swapped in over the existing table; returns the new table."""
-    store = store_from_target(spark, dataset_dir, "full")
+    store = MonthStore(spark, workspace(spark, "full") + "/sales")
+    store.create()  # no old row survives a full refresh, so none is copied
     R.run_full_refresh(spark, tables.read_lines(spark, dataset_dir), tables.read_accounts(spark, dataset_dir), store, RUN_TIME)
     return store.read()
 
@@ -164,7 +165,8 @@ def first_load_run(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 def refresh_state_write(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Refresh state saved after a published full refresh, read back as written."""
-    store = store_from_target(spark, dataset_dir, "state")
+    store = MonthStore(spark, workspace(spark, "state") + "/sales")
+    store.create()  # no old row survives a full refresh, so none is copied
     R.run_full_refresh(spark, tables.read_lines(spark, dataset_dir), tables.read_accounts(spark, dataset_dir), store, RUN_TIME,
                        dataset="sales_main")
     state = spark.read.text(R.refresh_state_path(store, "sales_main"), wholetext=True)
@@ -260,22 +262,33 @@ def run_backfill(spark: SparkSession, lines: DataFrame, accounts: DataFrame, sto
     """
     loaded_at = R.utc(loaded_at)
     base = R.run_id_for("backfill", loaded_at)
-    store.recover()
-    if not store.exists():
-        store.create()
-    src = R.stage_snapshot(store, store.new_attempt(base), enrich_conform(lines, accounts, spec.how))
+    with store.lock(base):
+        store.recover()
+        if not store.exists():
+            store.create()
+        return _backfill_months(store, lines, accounts, loaded_at, base, spec, months_per_publish)
+
+
+def _backfill_months(store: MonthStore, lines: DataFrame, accounts: DataFrame, loaded_at: _dt.datetime, base: str,
+                     spec: SyncSpec, months_per_publish: int) -> list[int]:
+    attempt = store.new_attempt(base)
+    src = R.stage_snapshot(store, attempt, enrich_conform(lines, accounts, spec.how))
     month = (F.year("sold_at") * 100 + F.month("sold_at")).cast("int")
     months = sorted(r[0] for r in src.select(month.alias("m")).distinct().collect())
     progress = store.state_dir(f"backfill/{base}")
     pending = [m for m in months if not store.fs.exists(f"{progress}/{m}.done")]
+    if spec.exact or spec.tolerant:  # column-wise change tests need each month's own comparison
+        for m in pending:
+            R.apply_upsert(store, src.filter(month == m), loaded_at, f"{base}-{m}", spec, (f"{progress}/{m}.done", "done"))
+        pending = []
     for i in range(0, len(pending), max(1, months_per_publish)):
         chunk = pending[i:i + months_per_publish]
         run_id = f"{base}-{chunk[0]}-{chunk[-1]}"
         steps = src.withColumn("_month", month).filter(F.col("_month").isin(chunk)) \
             .withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp"))
         markers = {m: (f"{progress}/{m}.done", "done") for m in chunk}
-        with store.lock(run_id):
-            R.apply_sequential(store, steps, "_month", "_loaded_at", run_id, "upsert", spec, markers)
+        R.apply_sequential(store, steps, "_month", "_loaded_at", run_id, "upsert", spec, markers)
+    store.cleanup(attempt)
     return months
 
 

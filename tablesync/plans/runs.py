@@ -86,13 +86,15 @@ def upsert_ledger(src: DataFrame, tgt: DataFrame, spec: SyncSpec = SyncSpec()) -
         s_aggs += [F.min(expr).alias(f"{name}_min"), F.max(expr).alias(f"{name}_max")]
     s_agg = src.groupBy(*k).agg(*s_aggs)
     t_cols = [F.col(c) for c in k] + [expr.alias(name) for name, expr in measures]
-    paired = tgt.select(*t_cols).join(s_agg.drop("s_rows"), k, "inner")
+    # Equal stored rows are counted before the join, so a key with many copies stays small.
+    stored = tgt.select(*t_cols).groupBy(*k, *[name for name, _ in measures]).agg(F.count("*").alias("_n"))
+    paired = stored.join(s_agg.drop("s_rows"), k, "inner")
     bad = F.lit(False)
     for name, _ in measures:
         t = F.col(name)
         ok = is_close(F.col(f"{name}_min"), t, spec.atol, spec.rtol) & is_close(F.col(f"{name}_max"), t, spec.atol, spec.rtol)
         bad = bad | ~ok
-    t_side = paired.groupBy(*k).agg(F.count(F.lit(1)).alias("t_rows"), F.max(bad.cast("int")).alias("_bad"))
+    t_side = paired.groupBy(*k).agg(F.sum("_n").alias("t_rows"), F.max(bad.cast("int")).alias("_bad"))
     ledger = s_agg.select(*k, "s_rows").join(t_side, k, "left")
     changed = F.coalesce(F.col("_bad") == 1, F.lit(False))
     if spec.exact:
@@ -126,8 +128,8 @@ def apply_upsert(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime, run
                  record_columns: bool = False, work: str | None = None) -> dict:
     """Apply a conformed snapshot to the store as an upsert.
 
-    Only the files holding rows of changed keys are rewritten (without those
-    rows); inserted rows are appended as new files in their months.  Returns
+    Only the months holding rows of changed keys are rewritten (without those
+    rows); rows inserted into other months are appended as new files.  Returns
     the run metrics, which are also stored in the ``upsert_metrics`` state table.
     """
     work = work or store.new_attempt(run_id)
@@ -140,19 +142,18 @@ def apply_upsert(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime, run
             src.join(changed, k, "left_semi"), tgt.join(changed, k, "left_semi"), spec), run_id)
     insert_keys = ledger.filter(F.col("t_rows").isNull() | F.col("changed")).select(*k)
     inserted = stamp(src.join(insert_keys, k, "left_semi"), loaded_at)
-    files, month_rows, whole = store.file_plan(tgt, changed, spec.key)
+    month_rows, hits = store.month_plan(tgt, changed, spec.key)
     metrics = ledger_metrics(ledger, sum(month_rows.values()))
     store.write_state_row("upsert_metrics", metrics, run_id)
-    if not files and not whole and not metrics["inserted_rows"]:
+    if not hits and not metrics["inserted_rows"]:
         if marker:
             store.fs.write_text(*marker)
         return metrics
-    kept = store.survivors(tgt, files, whole, changed, spec.key)
-    content = inserted if kept is None else kept.unionByName(inserted)
-    rows_out = metrics["inserted_rows"] + sum(f["rows"] for f in files) + sum(month_rows[m] for m in whole)
+    content = store.survivors(tgt, hits, changed, spec.key).unionByName(inserted) if hits else inserted
+    rows_out = metrics["inserted_rows"] + sum(month_rows[m] for m in hits)
     staged = f"{work}/staged"
     store.write_months(content, staged, tasks=write_tasks(rows_out, len(month_rows), store.spark.sparkContext.defaultParallelism))
-    moves, months = store.file_moves(work, [f["file"] for f in files], staged, whole)
+    moves, months = store.month_moves(work, staged, hits)
     entry = store.begin_publish(run_id, "files", work, moves=moves, months=months, marker=marker)
     store.finish_publish(entry)
     store.cleanup(work)
@@ -177,7 +178,7 @@ def apply_sequential(store: MonthStore, batch: DataFrame, step: str, loaded_at:
         plan = sequential_insert(tgt, batch, step, loaded_at, spec.key)
     work = store.new_attempt(run_id)
     removed = save_ledger(plan.removed_keys, f"{work}/removed_keys")
-    files, month_rows, whole = store.file_plan(tgt, removed, spec.key)
+    month_rows, hits = store.month_plan(tgt, removed, spec.key)
     before = sum(month_rows.values())
     steps = [r.asDict() for r in plan.step_metrics.orderBy(step).collect()]
     name = "upsert_metrics" if mode == "upsert" else "insert_only_metrics"
@@ -192,12 +193,11 @@ def apply_sequential(store: MonthStore, batch: DataFrame, step: str, loaded_at:
         store.write_state_row(name, m, f"{run_id}-{n:06d}")
     inserted = plan.inserted
     rows_in = sum(m["inserted_rows"] for m in steps) - sum(m.get("deleted_rows", 0) for m in steps)
-    kept = store.survivors(tgt, files, whole, removed, spec.key)
-    content = inserted if kept is None else kept.unionByName(inserted)
-    rows_out = max(0, rows_in) + sum(f["rows"] for f in files) + sum(month_rows[m] for m in whole)
+    content = store.survivors(tgt, hits, removed, spec.key).unionByName(inserted) if hits else inserted
+    rows_out = max(0, rows_in) + sum(month_rows[m] for m in hits)
     staged = f"{work}/staged"
     store.write_months(content, staged, tasks=write_tasks(rows_out, len(month_rows), store.spark.sparkContext.defaultParallelism))
-    moves, months = store.file_moves(work, [f["file"] for f in files], staged, whole)
+    moves, months = store.month_moves(work, staged, hits)
     entry = store.begin_publish(run_id, "files", work, moves=moves, months=months, markers=list((markers or {}).values()))
     store.finish_publish(entry)
     store.cleanup(work)
@@ -250,7 +250,7 @@ def apply_insert_only(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime
         return metrics
     staged = f"{work}/staged"
     store.write_months(inserted, staged, tasks=write_tasks(metrics["inserted_rows"]))
-    moves, months = store.file_moves(work, [], staged)
+    moves, months = store.month_moves(work, staged)
     entry = store.begin_publish(run_id, "files", work, moves=moves, months=months, marker=marker)
     store.finish_publish(entry)
     store.cleanup(work)
@@ -278,11 +278,11 @@ def run_upsert(spark: SparkSession, lines: DataFrame, accounts: DataFrame, store
     """Daily upsert: replace stored rows of changed keys, add unseen keys, keep all else."""
     loaded_at = utc(loaded_at)
     run_id = run_id or run_id_for("upsert", loaded_at)
-    if store.recover() == run_id:
-        return  # the same run had stopped while publishing; it is now complete
-    if not store.exists():
-        store.create()
     with store.lock(run_id):
+        if store.recover() == run_id:
+            return  # the same run had stopped while publishing; it is now complete
+        if not store.exists():
+            store.create()
         record_volume(store, lines, loaded_at, run_id)
         work = store.new_attempt(run_id)
         snap = conformed_snapshot(lines, accounts, spec.how, max_broadcast_rows=spec.max_broadcast_rows)
@@ -295,11 +295,11 @@ def run_insert_only(spark: SparkSession, lines: DataFrame, accounts: DataFrame,
     """Incremental insert-only sync: append rows of unseen keys; never update or delete."""
     loaded_at = utc(loaded_at)
     run_id = run_id or run_id_for("insert", loaded_at)
-    if store.recover() == run_id:
-        return
-    if not store.exists():
-        store.create()
     with store.lock(run_id):
+        if store.recover() == run_id:
+            return
+        if not store.exists():
+            store.create()
         record_volume(store, lines, loaded_at, run_id)
         work = store.new_attempt(run_id)
         src = stage_snapshot(store, work, conformed_snapshot(lines, accounts, how))
@@ -329,9 +329,9 @@ def run_full_refresh(spark: SparkSession, lines: DataFrame, accounts: DataFrame,
     """
     run_at = utc(run_at)
     run_id = run_id or run_id_for("full", run_at)
-    if store.recover() == run_id:
-        return
     with store.lock(run_id):
+        if store.recover() == run_id:
+            return
         record_volume(store, lines, run_at, run_id)
         snap = stamp(conformed_snapshot(lines, accounts, how), run_at)
         work = store.new_attempt(run_id)
@@ -356,11 +356,15 @@ def run_first_load(spark: SparkSession, lines: DataFrame, accounts: DataFrame, s
                      how=how, allow_empty=True, save_state=False)
 
 
-def decide_latest_run(runs: DataFrame, dataset: str) -> dict:
-    """The latest scheduled run of ``dataset`` and its refresh decision (one row)."""
+def decide_latest_run(runs: DataFrame, dataset: str, saved_state: str | None = None) -> dict:
+    """The latest scheduled run of ``dataset`` and its refresh decision (one row).
+
+    The last refresh comes from ``saved_state``, the document that a full refresh
+    left behind, or without one from the run's own record.
+    """
     mine = runs.filter(F.col("dataset") == dataset)
     latest = mine.orderBy(F.col("run_at").desc(), F.col("run_id").desc()).limit(1)
-    last = last_refresh(F.col("state_json"))
+    last = last_refresh(F.col("state_json") if saved_state is None else F.lit(saved_state))
     mode, reason, days = refresh_decision(F.col("force"), F.col("run_at"), last)
     rows = latest.select("run_id", "dataset", "run_at", mode.alias("mode"), reason.alias("reason"),
                          days.alias("days_since")).collect()
@@ -372,7 +376,7 @@ def decide_latest_run(runs: DataFrame, dataset: str) -> dict:
 def run_scheduled(spark: SparkSession, runs: DataFrame, lines: DataFrame, accounts: DataFrame,
                   store: MonthStore, dataset: str = "sales_main") -> dict:
     """Decide full refresh or incremental insert for the latest run, record it, run it."""
-    decision = decide_latest_run(runs, dataset)
+    decision = decide_latest_run(runs, dataset, store.fs.read_text(refresh_state_path(store, dataset)))
     run_at = utc(decision["run_at"])
     run_id = run_id_for(decision["mode"], run_at)
     record = {k: v for k, v in decision.items() if k != "run_id"}
@@ -386,25 +390,29 @@ def run_scheduled(spark: SparkSession, runs: DataFrame, lines: DataFrame, accoun
 
 
 def delete_keys(store: MonthStore, keys: DataFrame, run_id: str, key: tuple[str, ...] = KEY) -> None:
-    """Remove every stored row whose key is listed, rewriting only the files that hold them."""
-    tgt = store.read()
-    files, month_rows, whole = store.file_plan(tgt, keys, key)
-    if not files and not whole:
-        return
-    kept = store.survivors(tgt, files, whole, keys, key)
-    work = store.new_attempt(run_id)
-    staged = f"{work}/staged"
-    rows_out = sum(f["rows"] - f["hits"] for f in files) + sum(month_rows[m] for m in whole)
-    store.write_months(kept, staged, tasks=write_tasks(rows_out, len(month_rows), store.spark.sparkContext.defaultParallelism))
-    moves, months = store.file_moves(work, [f["file"] for f in files], staged, whole)
-    entry = store.begin_publish(run_id, "files", work, moves=moves, months=months)
-    store.finish_publish(entry)
-    store.cleanup(work)
+    """Remove every stored row whose key is listed, rewriting only the months that hold them."""
+    with store.lock(run_id):
+        if store.recover() == run_id:
+            return
+        tgt = store.read()
+        month_rows, hits = store.month_plan(tgt, keys, key)
+        if not hits:
+            return
+        work = store.new_attempt(run_id)
+        staged = f"{work}/staged"
+        rows_out = sum(month_rows[m] - n for m, n in hits.items())
+        store.write_months(store.survivors(tgt, hits, keys, key), staged,
+                           tasks=write_tasks(rows_out, len(hits), store.spark.sparkContext.defaultParallelism))
+        moves, months = store.month_moves(work, staged, hits)
+        store.finish_publish(store.begin_publish(run_id, "files", work, moves=moves, months=months))
+        store.cleanup(work)
 
 
 def recluster(store: MonthStore, run_id: str) -> None:
     """Rewrite the whole table partitioned by month and sorted; swap when complete."""
     with store.lock(run_id):
+        if store.recover() == run_id:
+            return
         work = store.new_attempt(run_id)
         staged = f"{work}/staged"
         store.write_months(store.read(), staged)

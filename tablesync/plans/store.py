@@ -11,9 +11,8 @@ Layout under the table root::
 
 A run computes everything from one view of the live table and writes its
 new files into a fresh attempt folder.  Only then does it write the journal,
-which lists the moves that publish them: replaced live files (or whole
-months, when most of a month changes) go to the attempt's trash, and staged
-files (or staged month folders) go into place.  A move counts as done once
+which lists the moves that publish them: the folders of replaced months go to
+the attempt's trash, and staged month folders and new files go into place.  A move counts as done once
 its target exists, so the moves can be replayed.  If a run stops part way,
 the next run finds the journal and rolls the publish forward from the staged
 data, which was built from the original table, so the result equals one
@@ -21,9 +20,9 @@ clean run.  The journal is archived in the attempt folder once the publish
 completes.
 
 Plain Parquet has no row-level delete, so changed rows are removed by
-rewriting only the files that hold them, inserted rows are appended as new
-files, and a month left without files is retired.  Untouched files, and so
-untouched months, are never rewritten.  Replaced data stays in the trash for
+rewriting the months that hold them, rows inserted into other months are
+appended as new files, and a month left without files is retired.  Untouched
+months are never rewritten.  Replaced data stays in the trash for
 a retention job; the library never deletes table data.
 """
 
@@ -31,6 +30,8 @@ from __future__ import annotations
 
 import json
 import tempfile
+import threading
+import time
 import uuid
 from contextlib import contextmanager
 
@@ -65,12 +66,16 @@ class TableBusy(RuntimeError):
 
 class MonthStore:
     def __init__(self, spark: SparkSession, root: str, partition: str = "sale_month",
-                 schema: T.StructType = TARGET_SCHEMA, sort_columns: tuple[str, ...] = ("sold_at", "doc_number", "line_id")):
+                 schema: T.StructType = TARGET_SCHEMA, sort_columns: tuple[str, ...] = ("sold_at", "doc_number", "line_id"),
+                 lock_seconds: float = 120):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition = partition
         self.schema = schema
         self.sort_columns = sort_columns
+        self.lock_seconds = lock_seconds
+        self.lock_path = f"{self.root}/_lock"
+        self._owner: str | None = None
         self.fs = Files(spark, self.root)
 
     # -- paths -----------------------------------------------------------
@@ -151,101 +156,102 @@ class MonthStore:
         self.create()
 
     # -- locking ----------------------------------------------------------
+    def _lock_text(self, run_id: str, owner: str) -> str:
+        return json.dumps({"run_id": run_id, "owner": owner, "renewed": time.time()})
+
+    def _lock_state(self) -> dict:
+        """The lock as last written; one that is just being renewed counts as fresh."""
+        try:
+            return json.loads(self.fs.read_text(self.lock_path) or "")
+        except ValueError:
+            return {"renewed": time.time()}
+
     @contextmanager
     def lock(self, run_id: str):
-        """One run at a time per table; a restart of the same run may take over."""
-        path = f"{self.root}/_lock"
-        if not self.fs.create_new(path, run_id):
-            holder = self.fs.read_text(path)
-            if holder != run_id:
-                raise TableBusy(f"table {self.root} is locked by run {holder}")
+        """One run at a time per table.
+
+        The holder renews the lock while it lives.  Another run, or a restart of
+        the same one, takes it over once it has not been renewed for
+        ``lock_seconds``; until then it gets ``TableBusy`` and changes nothing.
+        Call :meth:`recover` only while holding the lock.
+        """
+        owner = uuid.uuid4().hex
+        if not self.fs.create_new(self.lock_path, self._lock_text(run_id, owner)):
+            held = self._lock_state()
+            if time.time() - held["renewed"] < self.lock_seconds:
+                raise TableBusy(f"table {self.root} is locked by run {held.get('run_id')}")
+            aside = f"{self.root}/_runs/_locks/{owner}"
+            try:
+                self.fs.rename(self.lock_path, aside)  # only one run can move the dead run's lock
+            except Exception as e:
+                raise TableBusy(f"table {self.root} was taken over by another run") from e
+            if json.loads(self.fs.read_text(aside) or "{}").get("owner") != held.get("owner"):
+                self.fs.move(aside, self.lock_path)  # it was a new owner's lock
+                raise TableBusy(f"table {self.root} was taken over by another run")
+            if not self.fs.create_new(self.lock_path, self._lock_text(run_id, owner)):
+                raise TableBusy(f"table {self.root} was taken over by another run")
+        self._owner, done = owner, threading.Event()
+
+        def renew() -> None:
+            while not done.wait(self.lock_seconds / 5):
+                if self._lock_state().get("owner", owner) != owner:
+                    return
+                self.fs.overwrite(self.lock_path, self._lock_text(run_id, owner))
+
+        thread = threading.Thread(target=renew, daemon=True)
+        thread.start()
         try:
             yield
         finally:
-            self.fs.delete(path)
+            done.set()
+            thread.join()
+            self._owner = None
+            if self._lock_state().get("owner") == owner:
+                self.fs.delete(self.lock_path)
 
     # -- publish ------------------------------------------------------------
-    def read_files(self, files: list[str]) -> DataFrame:
-        """The rows of some live data files, with their month column."""
-        df = self.spark.read.schema(self.schema).option("basePath", self.data).parquet(*files)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+    def month_plan(self, tgt: DataFrame, keys: DataFrame, key: tuple[str, ...]) -> tuple[dict[int, int], dict[int, int]]:
+        """Rows per month, and rows matching ``keys`` in each month that has any.
 
-    def file_plan(self, tgt: DataFrame, keys: DataFrame, key: tuple[str, ...],
-                  whole_month_share: float = 0.5) -> tuple[list[dict], dict[int, int], set[int]]:
-        """Plan the rewrite of the rows of ``keys``, in one pass over the key columns.
-
-        Returns the live files to rewrite (with their row and matching-row
-        counts), the row count of every month, and the months to rewrite whole:
-        those where files holding matching rows carry more than
-        ``whole_month_share`` of the month's rows.  A whole month is swapped as
-        one folder, which keeps the number of file moves small when changes are
-        spread thinly over most files.
+        One pass over the key columns; a month that loses rows is rewritten and
+        swapped as one folder.
         """
-        k = list(key)
-        part = self.partition
-        marked = tgt.select(*k, part, F.col("_metadata.file_path").alias("file")).join(
-            keys.select(*k).withColumn("_hit", F.lit(1)), k, "left")
-        per_file = marked.groupBy(part, "file").agg(F.count(F.lit(1)).alias("rows"), F.count("_hit").alias("hits"))
-        per_month = per_file.groupBy(part).agg(
-            F.sum("rows").alias("month_rows"), F.sum(F.when(F.col("hits") > 0, F.col("rows"))).alias("hit_rows"))
-        whole = (F.coalesce(F.col("hit_rows"), F.lit(0)) > F.col("month_rows") * F.lit(whole_month_share))
-        partial_files = per_file.filter(F.col("hits") > 0).join(per_month.filter(~whole).select(part), part, "left_semi")
-        months = per_month.select(part, F.lit(None).cast("string").alias("file"), F.col("month_rows").alias("rows"),
-                                  F.when(whole, 1).otherwise(0).cast("bigint").alias("hits"))
-        rows = partial_files.select(part, "file", "rows", "hits").unionByName(months).collect()
-        files = [r.asDict() for r in rows if r["file"] is not None]
-        month_rows = {r[part]: int(r["rows"]) for r in rows if r["file"] is None}
-        whole_months = {r[part] for r in rows if r["file"] is None and r["hits"] == 1}
-        return files, month_rows, whole_months
-
-    def survivors(self, tgt: DataFrame, files: list[dict], whole_months: set[int], keys: DataFrame,
-                  key: tuple[str, ...]) -> DataFrame | None:
-        """Rows of the planned files and whole months that do not match ``keys``."""
-        k = list(key)
-        parts = []
-        if files:
-            parts.append(self.read_files([f["file"] for f in files]))
-        if whole_months:
-            parts.append(tgt.filter(F.col(self.partition).isin(sorted(whole_months))))
-        if not parts:
-            return None
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return rows.join(keys.select(*k), k, "left_anti").select(*[f.name for f in self.schema.fields])
+        k, part = list(key), self.partition
+        marked = tgt.select(*k, part).join(keys.select(*k).withColumn("_hit", F.lit(1)), k, "left")
+        rows = marked.groupBy(part).agg(F.count("*").alias("rows"), F.count("_hit").alias("hits")).collect()
+        return {r[part]: int(r["rows"]) for r in rows}, {r[part]: int(r["hits"]) for r in rows if r["hits"]}
+
+    def survivors(self, tgt: DataFrame, months: dict[int, int], keys: DataFrame, key: tuple[str, ...]) -> DataFrame:
+        """Rows of the given months that do not match ``keys``."""
+        rows = tgt.filter(F.col(self.partition).isin(sorted(months)))
+        return rows.join(keys.select(*key), list(key), "left_anti").select(*[f.name for f in self.schema.fields])
 
     def data_files(self, folder: str) -> list[str]:
         return [n for n in self.fs.children(folder) if not (n.startswith("_") or n.startswith("."))]
 
-    def file_moves(self, work: str, removed: list[str], staged: str,
-                   whole_months: set[int] = frozenset()) -> tuple[list[list[str]], list[int]]:
-        """Moves that publish a rewrite: replaced live files and whole months go to
-        the attempt's trash, staged whole months replace their folders, and other
-        staged files join their month folders.  A move is done once its target exists."""
-        trash = f"{work}/trash"
+    def month_moves(self, work: str, staged: str, replaced=()) -> tuple[list[list[str]], list[int]]:
+        """Moves that publish staged months: a replaced month's folder goes to the
+        attempt's trash and the staged folder takes its place; other staged files
+        join their month.  A move is done once its target exists."""
         prefix = f"{self.partition}="
-        moves, months = [], set()
-        for path in removed:
-            folder, name = path.rsplit("/", 1)
-            month = folder.rsplit("/", 1)[1]
-            moves.append([path, f"{trash}/{month}/{name}"])
-            months.add(int(month[len(prefix):]))
-        for m in sorted(whole_months):
-            moves.append([self.month_dir(self.data, m), self.month_dir(f"{trash}/months", m)])
-            months.add(m)
+        moves = [[self.month_dir(self.data, m), self.month_dir(f"{work}/trash", m)] for m in sorted(replaced)]
+        months = set(replaced)
         for month in self.fs.children(staged):
             if not month.startswith(prefix):
                 continue
             m = int(month[len(prefix):])
             months.add(m)
-            if m in whole_months:
+            if m in replaced:
                 moves.append([f"{staged}/{month}", self.month_dir(self.data, m)])
-                continue
-            for name in self.data_files(f"{staged}/{month}"):
-                moves.append([f"{staged}/{month}/{name}", f"{self.data}/{month}/{name}"])
+            else:
+                moves += [[f"{staged}/{month}/{n}", f"{self.data}/{month}/{n}"] for n in self.data_files(f"{staged}/{month}")]
         return moves, sorted(months)
 
     def begin_publish(self, run_id: str, kind: str, work: str, moves=(), months=(), marker: tuple[str, str] | None = None,
                       markers: list | None = None) -> dict:
         """Write the journal of a publish whose staged data is complete."""
+        if self._owner and self._lock_state().get("owner", self._owner) != self._owner:
+            raise TableBusy(f"another run has taken table {self.root} over")
         if self.fs.exists(self.journal):
             raise RuntimeError("another publish is pending; call recover() first")
         entry = {
@@ -304,14 +310,17 @@ class MonthStore:
         return entry["run_id"]
 
     def cleanup(self, work: str) -> None:
-        """Remove the staging folder this attempt created; after the publish it
-        holds no data files.  Replaced live files stay in the attempt's trash."""
+        """Remove the staged files and the staged snapshot that this attempt created
+        and no longer needs.  Replaced live data stays in the attempt's trash."""
         self.fs.delete(f"{work}/staged")
+        self.fs.delete(f"{work}/snapshot")
 
     # -- small state tables ----------------------------------------------
     def write_state(self, name: str, df: DataFrame, run_id: str) -> None:
         """Store a run's rows in a state table; a rerun of the same run keeps the first record."""
-        df.write.mode("ignore").parquet(f"{self.state_dir(name)}/run_id={run_id}")
+        whole = f"{self.run_dir(run_id)}/{uuid.uuid4().hex[:12]}/{name}"
+        df.write.parquet(whole)
+        self.fs.move(whole, f"{self.state_dir(name)}/run_id={run_id}")
 
     def write_state_row(self, name: str, row: dict, run_id: str) -> None:
         """Store one small record (metrics, decisions) as JSON; a rerun replaces it."""

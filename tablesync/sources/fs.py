@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 class Files:
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark._jsc.hadoopConfiguration()
         self._Path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(root).getFileSystem(self._conf)
@@ -74,9 +75,19 @@ class Files:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if self.exists(p):
-            self._fs.delete(self.path(p), False)
-        self.rename(tmp, p)
+        replace = getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename")
+        options = self._gateway.new_array(replace, 1)
+        options[0] = replace.OVERWRITE
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._conf)
+        context.rename(self._fs.makeQualified(self.path(tmp)), self._fs.makeQualified(self.path(p)), options)
+
+    def overwrite(self, p: str, text: str) -> None:
+        """Write over an existing small file in place; it never ceases to exist."""
+        out = self._fs.create(self.path(p), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
 
     def read_text(self, p: str) -> str | None:
         if not self.exists(p):

@@ -79,3 +79,10 @@ def test_refresh_rule(spark, run_at, force, state, mode, reason):
     df = spark.createDataFrame([(run_at, force, state)], "run_at timestamp_ntz, force boolean, state string")
     m, r, _ = refresh_decision(F.col("force"), F.col("run_at"), last_refresh(F.col("state")))
     assert tuple(df.select(m, r).collect()[0]) == (mode, reason)
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("2024-03-01", dt.datetime(2024, 3, 1)), ("2024-03-01T13:15+03:00", dt.datetime(2024, 3, 1, 13, 15)),
+    ("2024-03-01+03:00", None), ("2024-03-01T13:15:00\n", None)])
+def test_zone_needs_a_time_and_nothing_may_follow(spark, text, expected):
+    assert one_column(spark, [text]).select(parse_wall_clock(F.col("v"))).first()[0] == expected

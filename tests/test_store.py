@@ -1,14 +1,18 @@
 """Storage behaviour: touched months only, restartable publish, swap and restore, stream restarts."""
 
 import datetime as dt
+import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablesync.operators.enrich import conformed_snapshot
+from tablesync.plans import jobs
 from tablesync.plans import runs as R
 from tablesync.plans.store import MonthStore, TableBusy, workspace
 from tablesync.streaming.feed import ExtractApplier
+from tablesync.spec import SyncSpec
 from tests.helpers import accounts_df, line, lines_df, stored, target_df
 
 NOW = dt.datetime(2025, 12, 1, 5, 15, tzinfo=dt.timezone.utc)
@@ -175,9 +179,6 @@ def test_heavily_changed_month_is_swapped_whole_and_restart_is_safe(spark):
     assert sorted(r.cost_total for r in tgt.filter(F.col("sale_month") == 202401).collect()) == [20.0, 70.0, 70.0, 70.0]
 
     store = new_store(spark, rows, "whole-stopped")
-    plan_files, _, whole = store.file_plan(store.read(), spark.createDataFrame(
-        [("ACC-1", d, 1) for d in range(1, 4)], "account_id string, document_id long, line_id long"), ("account_id", "document_id", "line_id"))
-    assert whole == {202401} and plan_files == []
     run_id = R.run_id_for("upsert", NOW)
     snap = R.stage_snapshot(store, store.new_attempt(run_id), conformed_snapshot(src, accounts_df(spark)))
     finish = store.finish_publish
@@ -231,3 +232,96 @@ def test_all_column_upsert_records_changed_keys_per_column(spark):
     recorded = {r.document_id: sorted(r.changed_columns) for r in store.read_state("changed_columns").collect()}
     assert recorded == {1: ["item_title"], 3: ["cost_total"]}
     assert {r.document_id: r.item_title for r in store.read().collect()}[1] == "new"
+
+
+def leave_lock(store, seconds_ago, run_id="dead"):
+    """The lock file that a run leaves behind when its process dies."""
+    store.fs.create_new(store.lock_path, json.dumps(
+        {"run_id": run_id, "owner": "gone", "renewed": time.time() - seconds_ago}))
+
+
+def test_lock_of_a_dead_run_is_taken_over_and_its_publish_finished(spark):
+    src = lines_df(spark, [line(doc=1, cost_total=70, sold_at=JAN), line(doc=2, cost_total=70, sold_at=FEB)])
+    store = new_store(spark, [stored(doc=1, sold_at=JAN), stored(doc=2, sold_at=FEB)], "dead")
+    finish = store.finish_publish
+
+    def die(entry):
+        store.apply_moves(entry, 1)
+        raise KeyboardInterrupt
+
+    store.finish_publish = die
+    with pytest.raises(KeyboardInterrupt):
+        R.run_upsert(spark, src, accounts_df(spark), store, NOW)
+    store.finish_publish = finish
+    leave_lock(store, 3600)
+    later = lines_df(spark, [line(doc=3, sold_at=MAR)])
+    R.run_upsert(spark, later, accounts_df(spark), store, NOW + dt.timedelta(hours=2))
+    assert sorted((r.document_id, r.cost_total) for r in store.read().collect()) == [(1, 70.0), (2, 70.0), (3, 20.0)]
+    assert not store.fs.exists(store.lock_path)
+
+
+def test_second_run_during_a_publish_changes_nothing(spark):
+    store = new_store(spark, [stored(doc=1, sold_at=JAN)], "busy")
+    leave_lock(store, 0, "alive")
+    store.fs.write_text(store.journal, "{}")  # a publish in progress, which must not be touched
+    run = R.run_id_for("upsert", NOW)
+    for start in (lambda: R.run_upsert(spark, lines_df(spark, [line()]), accounts_df(spark), store, NOW),
+                  lambda: R.delete_keys(store, store.read().select("account_id", "document_id", "line_id"), run)):
+        with pytest.raises(TableBusy):
+            start()
+    assert store.fs.read_text(store.journal) == "{}"
+    assert store.months() == [202401]
+
+
+def test_a_living_run_renews_its_lock(spark):
+    store = new_store(spark, [stored(doc=1, sold_at=JAN)], "renew")
+    store.lock_seconds = 1
+    with store.lock("long"):
+        time.sleep(2.5)
+        with pytest.raises(TableBusy):
+            with store.lock("other"):
+                pass
+
+
+def test_stream_and_backfill_resume_behind_a_dead_lock(spark):
+    store = new_store(spark, [stored(doc=1, sold_at=JAN)], "resume")
+    leave_lock(store, 3600)
+    feed = lines_df(spark, [line(doc=2, sold_at=FEB)]).withColumn("extract_no", F.lit(1)).withColumn(
+        "extracted_at", F.lit("2025-12-01 05:15:00").cast("timestamp"))
+    ExtractApplier(store, accounts_df(spark))(feed, 0)
+    leave_lock(store, 3600)
+    jobs.run_backfill(spark, lines_df(spark, [line(doc=3, sold_at=MAR)]), accounts_df(spark), store, NOW)
+    assert sorted(r.document_id for r in store.read().collect()) == [1, 2, 3]
+
+
+def test_backfill_honours_exact_columns(spark):
+    store = new_store(spark, [stored(doc=1, sold_at=JAN, title="old")], "exact")
+    jobs.run_backfill(spark, lines_df(spark, [line(doc=1, sold_at=JAN, title="new")]), accounts_df(spark), store, NOW,
+                      SyncSpec(exact=("item_title",)))
+    assert [r.item_title for r in store.read().collect()] == ["new"]
+
+
+def test_scheduled_run_reads_the_state_that_a_full_refresh_saved(spark):
+    store = new_store(spark, [stored(doc=1, sold_at=JAN)], "scheduled")
+    src = lines_df(spark, [line(doc=2, sold_at=FEB)])
+    R.run_full_refresh(spark, src, accounts_df(spark), store, dt.datetime(2025, 11, 20), dataset="sales_main")
+    runs = spark.createDataFrame([(1, "sales_main", dt.datetime(2025, 12, 5, 5, 15), False, None)],
+                                 "run_id long, dataset string, run_at timestamp_ntz, force boolean, state_json string")
+    decision = R.run_scheduled(spark, runs, lines_df(spark, [line(doc=3, sold_at=MAR)]), accounts_df(spark), store)
+    assert (decision["mode"], decision["days_since"]) == ("incremental", 15)
+    assert sorted(r.document_id for r in store.read().collect()) == [2, 3]
+
+
+def test_staged_snapshot_goes_once_the_run_is_published(spark):
+    store = new_store(spark, [stored(doc=1, sold_at=JAN)], "staged")
+    R.run_upsert(spark, lines_df(spark, [line(doc=2, sold_at=FEB)]), accounts_df(spark), store, NOW)
+    run = store.run_dir(R.run_id_for("upsert", NOW))
+    assert all("snapshot" not in store.fs.children(f"{run}/{a}") for a in store.fs.children(run))
+
+
+def test_hot_stored_key_is_counted_before_its_shuffle(spark):
+    store = new_store(spark, [stored(doc=1, sold_at=JAN)], "hot")
+    plan = R.upsert_ledger(conformed_snapshot(lines_df(spark, [line()]), accounts_df(spark)), store.read())
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    scan = text.index("FileScan parquet")
+    assert "partial_count" in text[text.rindex("Exchange", 0, scan):scan]
