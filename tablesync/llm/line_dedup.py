@@ -5,17 +5,17 @@ shingles, one starting at every word.  Classes that agree in a band of MinHash
 values are candidates; their exact Jaccard similarity decides, and linked
 classes form one component, of which the first line stays.
 
-Within a band every class is compared with one leader, so a large group of alike
-lines costs one comparison each.  Bands that still hold several components get
-another leader, until a turn finds no new link.  A sketch of the MinHash
-values, one long per class, rules out most pairs before their texts are
-compared.  Everything runs as built-in Spark expressions.
+Within a band every class is first compared with one leader, so a large group
+of alike lines costs one comparison each.  Classes of a band that are still in
+different components are then compared with each other, so no link is lost.
+Pairs are compared inside the joins, which put out similar ones only; a
+sketch of the MinHash values, one long per class, rules out most others at
+once.  Everything runs as built-in Spark expressions.
 """
 
 from __future__ import annotations
 
 import random
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,13 +45,10 @@ def _shingles(shingle_chars: int) -> Column:
     return F.regexp_extract_all("line", F.lit(at_words), F.lit(1))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` of keys whose lines' shingle sets are similar enough."""
-    left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
-    shared = F.size(F.array_intersect("x", "y"))
-    alike = shared >= similarity * (F.size("x") + F.size("y") - shared)
-    return pairs.join(left, "a").join(right, "b").where(alike).select("a", "b")
+def _similar(x: str, y: str, similarity: float) -> Column:
+    """Whether the exact Jaccard similarity of two shingle sets is high enough."""
+    shared = F.size(F.array_intersect(x, y))
+    return shared >= similarity * (F.size(x) + F.size(y) - shared)
 
 
 def _alike_sketches(a: str, b: str) -> Column:
@@ -94,25 +91,26 @@ def similar_lines(docs: DataFrame, similarity: float = SIMILARITY, shingle_chars
     spread = lowest.select("key", sketch.alias("sketch"), F.explode(F.array(*bands)).alias("band")).repartition("band")
     several = spread.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     buckets = saved(spread.join(several, "band"), "buckets")
-    members = buckets.select("key").distinct()
-    sets = saved(_only_keys(_lines(docs).select("key", "line"), members).select(
-        "key", F.array_distinct(F.transform(_shingles(shingle_chars), lambda s: F.xxhash64(s))).alias("shingles")), "shingles")
-
-    placed, links = buckets.withColumn("root", F.col("key")), None
-    for turn in count():
-        ranked = placed.withColumn("rank", F.xxhash64("band", "key", F.lit(turn)))
-        lead = ranked.groupBy("band").agg(F.min("rank").alias("rank"), F.min("root").alias("low"), F.max("root").alias("high"))
-        leads = ranked.join(lead.where("low < high").select("band", "rank"), ["band", "rank"]).select(
-            "band", F.col("key").alias("lead"), F.col("sketch").alias("s"), F.col("root").alias("r"))
-        pairs = ranked.join(leads, "band").where((F.col("root") != F.col("r")) & _alike_sketches("sketch", "s")).select(
-            F.least("lead", "key").alias("a"), F.greatest("lead", "key").alias("b")).distinct()
-        found = saved(_verified(pairs, sets, similarity), "alike")
-        if found.isEmpty():
-            return links or found
-        links = found if links is None else links.unionByName(found)
-        linked = components(links)
-        placed = saved(buckets.join(linked, buckets["key"] == linked["node"], "left").select(
-            "band", "key", "sketch", F.coalesce("component", "key").alias("root")), "placed")
+    sets = _only_keys(_lines(docs).select("key", "line"), buckets.select("key").distinct()).select(
+        "key", F.array_distinct(F.transform(_shingles(shingle_chars), lambda s: F.hash(s))).alias("x"))
+    buckets = saved(buckets.join(sets, "key").withColumn("rank", F.xxhash64("band", "key")), "members")
+
+    # First every line of a band with the band's leader.  The join keeps similar pairs only.
+    lead = buckets.groupBy("band").agg(F.min("rank").alias("rank"))
+    leads = buckets.join(lead, ["band", "rank"]).select("band", F.col("key").alias("b"), F.col("sketch").alias("s"), F.col("x").alias("y"))
+    alike = _alike_sketches("sketch", "s") & _similar("x", "y", similarity)
+    led = saved(buckets.join(leads, (buckets["band"] == leads["band"]) & (F.col("key") != F.col("b")) & alike).select(
+        F.col("key").alias("a"), "b").distinct(), "led")
+
+    # Then all lines of a band that still lie in different components.
+    linked = components(led)
+    placed = buckets.join(linked, buckets["key"] == linked["node"], "left").select(
+        "band", "key", "sketch", "x", F.coalesce("component", "key").alias("root"))
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    apart = saved(placed.join(mixed.select("band"), "band"), "apart")
+    other = apart.select("band", F.col("key").alias("b"), F.col("sketch").alias("s"), F.col("x").alias("y"), F.col("root").alias("r"))
+    rest = apart.join(other, (apart["band"] == other["band"]) & (F.col("key") < F.col("b")) & (F.col("root") != F.col("r")) & alike)
+    return led.unionByName(saved(rest.select(F.col("key").alias("a"), "b").distinct(), "rest"))
 
 
 def line_components(docs: DataFrame, similarity: float = SIMILARITY, shingle_chars: int = SHINGLE_CHARS) -> DataFrame:
