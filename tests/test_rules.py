@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions import text as X
 from tablesync.functions.conform import conform_measure, conform_text, truncate_to_second
-from tablesync.functions.refresh import last_refresh, refresh_decision
+from tablesync.functions.refresh import last_refresh, parse_wall_clock, refresh_decision
 from tablesync.operators.audit import volume_level
 
 
