@@ -3,9 +3,9 @@
 Reading splits a table into ranges of a numeric column, one JDBC query per
 range, plus one query for rows whose column is NULL, so no row is lost or
 read twice.  Appending writes only rows whose keys the table lacks, with
-every copy of a key in the same write task; Spark commits each task's rows
-in one database transaction, so a retried append re-checks the stored keys
-and adds no duplicates.
+every copy of a key in the same write task, which Spark commits in one database
+transaction.  A new run re-checks the stored keys; a retried task does not, so
+a task that fails after its commit can add its rows twice.
 """
 
 from __future__ import annotations
