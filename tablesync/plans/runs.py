@@ -63,17 +63,24 @@ def manifest_set(manifest: DataFrame, name: str, key: tuple[str, ...] = KEY) ->
 ROWS_PER_WRITE_TASK = 2_000_000
 
 
+def write_slices(rows: int) -> int:
+    """Files to write for a month of ``rows`` rows."""
+    return max(1, -(-int(rows) // ROWS_PER_WRITE_TASK))
+
+
 def write_tasks(rows: int, months: int = 1, parallelism: int = 1) -> int:
     """Write tasks for ``rows`` rows over ``months`` months: enough for the row
     count, and spread over the cluster's parallelism when many months are touched."""
     return max(1, -(-int(rows) // ROWS_PER_WRITE_TASK), min(int(months), int(parallelism)))
 
 
-def upsert_ledger(src: DataFrame, tgt: DataFrame, spec: SyncSpec = SyncSpec()) -> DataFrame:
-    """One row per source key: source rows, stored rows (NULL when new) and the changed flag.
+def upsert_ledger(src: DataFrame, tgt: DataFrame, spec: SyncSpec = SyncSpec(), few_keys: bool = False) -> DataFrame:
+    """One row per source key: source rows, stored rows and their months (NULL when new), and the changed flag.
 
     Built from per-key aggregates only: the source is reduced to (key, count,
-    min/max of compared measures) before the stored side is joined to it.
+    min/max of compared measures) before the stored side is joined to it.  With
+    ``few_keys`` the source's keys are known to fit a broadcast, and only stored
+    rows of these keys are aggregated.
     """
     k = list(spec.key)
     measures = []
@@ -87,14 +94,17 @@ def upsert_ledger(src: DataFrame, tgt: DataFrame, spec: SyncSpec = SyncSpec()) -
     s_agg = src.groupBy(*k).agg(*s_aggs)
     t_cols = [F.col(c) for c in k] + [expr.alias(name) for name, expr in measures]
     # Equal stored rows are counted before the join, so a key with many copies stays small.
-    stored = tgt.select(*t_cols).groupBy(*k, *[name for name, _ in measures]).agg(F.count("*").alias("_n"))
+    matched = tgt.join(F.broadcast(src.select(*k).distinct()), k, "left_semi") if few_keys else tgt
+    stored = matched.select(*t_cols, F.col("sale_month").alias("_month")).groupBy(
+        *k, "_month", *[name for name, _ in measures]).agg(F.count("*").alias("_n"))
     paired = stored.join(s_agg.drop("s_rows"), k, "inner")
     bad = F.lit(False)
     for name, _ in measures:
         t = F.col(name)
         ok = is_close(F.col(f"{name}_min"), t, spec.atol, spec.rtol) & is_close(F.col(f"{name}_max"), t, spec.atol, spec.rtol)
         bad = bad | ~ok
-    t_side = paired.groupBy(*k).agg(F.sum("_n").alias("t_rows"), F.max(bad.cast("int")).alias("_bad"))
+    t_side = paired.groupBy(*k).agg(
+        F.sum("_n").alias("t_rows"), F.max(bad.cast("int")).alias("_bad"), F.collect_set("_month").alias("t_months"))
     ledger = s_agg.select(*k, "s_rows").join(t_side, k, "left")
     changed = F.coalesce(F.col("_bad") == 1, F.lit(False))
     if spec.exact:
@@ -105,7 +115,7 @@ def upsert_ledger(src: DataFrame, tgt: DataFrame, spec: SyncSpec = SyncSpec()) -
         ledger = ledger.join(flags.select(*k, any_diff.alias("_exact")), k, "left")
         changed = changed | F.coalesce(F.col("_exact"), F.lit(False))
     return ledger.select(*k, F.col("s_rows").cast("bigint").alias("s_rows"),
-                         F.col("t_rows").cast("bigint").alias("t_rows"), changed.alias("changed"))
+                         F.col("t_rows").cast("bigint").alias("t_rows"), "t_months", changed.alias("changed"))
 
 
 def save_ledger(ledger: DataFrame, path: str) -> DataFrame:
@@ -125,24 +135,28 @@ def ledger_sets(ledger: DataFrame, key: tuple[str, ...] = KEY) -> dict[str, Data
 
 def apply_upsert(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime, run_id: str,
                  spec: SyncSpec = SyncSpec(), marker: tuple[str, str] | None = None,
-                 record_columns: bool = False, work: str | None = None) -> dict:
+                 record_columns: bool = False, work: str | None = None,
+                 month_rows: dict[int, int] | None = None, few_keys: bool = False) -> dict:
     """Apply a conformed snapshot to the store as an upsert.
 
     Only the months holding rows of changed keys are rewritten (without those
     rows); rows inserted into other months are appended as new files.  Returns
     the run metrics, which are also stored in the ``upsert_metrics`` state table.
+    ``month_rows`` are the stored rows per month, if the caller knows them; they
+    are brought up to date, for its next load.
     """
     work = work or store.new_attempt(run_id)
     k = list(spec.key)
     tgt = store.read()
-    ledger = save_ledger(upsert_ledger(src, tgt, spec), f"{work}/keys")
+    ledger = save_ledger(upsert_ledger(src, tgt, spec, few_keys), f"{work}/keys")
     changed = ledger_sets(ledger, spec.key)["changed"]
     if record_columns:
         store.write_state("changed_columns", D.changed_keys_by_column(
             src.join(changed, k, "left_semi"), tgt.join(changed, k, "left_semi"), spec), run_id)
     insert_keys = ledger.filter(F.col("t_rows").isNull() | F.col("changed")).select(*k)
     inserted = stamp(src.join(insert_keys, k, "left_semi"), loaded_at)
-    month_rows, hits = store.month_plan(tgt, changed, spec.key)
+    month_rows = store.month_rows() if month_rows is None else month_rows
+    hits = [r[0] for r in ledger.where("changed").select(F.explode("t_months")).distinct().collect()]
     metrics = ledger_metrics(ledger, sum(month_rows.values()))
     store.write_state_row("upsert_metrics", metrics, run_id)
     if not hits and not metrics["inserted_rows"]:
@@ -150,16 +164,26 @@ def apply_upsert(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime, run
             store.fs.write_text(*marker)
         return metrics
     content = store.survivors(tgt, hits, changed, spec.key).unionByName(inserted) if hits else inserted
-    rows_out = metrics["inserted_rows"] + sum(month_rows[m] for m in hits)
+    stay = [month_rows[m] for m in hits]
     staged = f"{work}/staged"
-    store.write_months(content, staged, tasks=write_tasks(rows_out, len(month_rows), store.spark.sparkContext.defaultParallelism))
+    store.write_months(content, staged, slices=write_slices(max(stay, default=0) + metrics["inserted_rows"]), tasks=write_tasks(
+        metrics["inserted_rows"] + sum(stay), len(month_rows), store.spark.sparkContext.defaultParallelism))
     moves, months = store.month_moves(work, staged, hits)
     entry = store.begin_publish(run_id, "files", work, moves=moves, months=months, marker=marker)
     store.finish_publish(entry)
     store.cleanup(work)
+    _recount(store, month_rows, months)
     return metrics
 
 
+def _recount(store: MonthStore, month_rows: dict[int, int], months: list[int]) -> None:
+    """Bring the row counts of the given months up to date."""
+    now = store.month_rows(months)
+    for m in months:
+        month_rows.pop(m, None)
+    month_rows.update(now)
+
+
 def apply_sequential(store: MonthStore, batch: DataFrame, step: str, loaded_at: str, run_id: str,
                      mode: str = "upsert", spec: SyncSpec = SyncSpec(),
                      markers: dict[int, tuple[str, str]] | None = None) -> list[dict]:
@@ -196,7 +220,8 @@ def apply_sequential(store: MonthStore, batch: DataFrame, step: str, loaded_at:
     content = store.survivors(tgt, hits, removed, spec.key).unionByName(inserted) if hits else inserted
     rows_out = max(0, rows_in) + sum(month_rows[m] for m in hits)
     staged = f"{work}/staged"
-    store.write_months(content, staged, tasks=write_tasks(rows_out, len(month_rows), store.spark.sparkContext.defaultParallelism))
+    store.write_months(content, staged, slices=write_slices(max([month_rows[m] for m in hits], default=0) + max(0, rows_in)),
+                       tasks=write_tasks(rows_out, len(month_rows), store.spark.sparkContext.defaultParallelism))
     moves, months = store.month_moves(work, staged, hits)
     entry = store.begin_publish(run_id, "files", work, moves=moves, months=months, markers=list((markers or {}).values()))
     store.finish_publish(entry)
@@ -226,11 +251,14 @@ def ledger_metrics(ledger: DataFrame, target_rows_before: int) -> dict:
 
 
 def apply_insert_only(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime, run_id: str,
-                      key: tuple[str, ...] = KEY, marker: tuple[str, str] | None = None, work: str | None = None) -> dict:
-    """Append the rows of unseen keys into their month partitions; returns the run metrics."""
+                      key: tuple[str, ...] = KEY, marker: tuple[str, str] | None = None, work: str | None = None,
+                      month_rows: dict[int, int] | None = None) -> dict:
+    """Append the rows of unseen keys into their month partitions; returns the run metrics.
+
+    ``month_rows`` is as in :func:`apply_upsert`.
+    """
     work = work or store.new_attempt(run_id)
     k = list(key)
-    part = store.partition
     tgt = store.read()
     s_counts = D.key_counts(src, key, "s_rows")
     stored = tgt.select(*k).join(s_counts.select(*k), k, "left_semi").distinct().withColumn("t_rows", F.lit(1).cast("bigint"))
@@ -238,7 +266,8 @@ def apply_insert_only(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime
     ledger = save_ledger(ledger.select(*k, F.col("s_rows").cast("bigint").alias("s_rows"), "t_rows", "changed"), f"{work}/keys")
     new = ledger_sets(ledger, key)["new"]
     inserted = stamp(src.join(new, k, "left_semi"), loaded_at)
-    before = sum(r["n"] for r in tgt.groupBy(part).agg(F.count(F.lit(1)).alias("n")).collect())
+    month_rows = store.month_rows() if month_rows is None else month_rows
+    before = sum(month_rows.values())
     full = ledger_metrics(ledger, before)
     metrics = {c: full[c] for c in ("extracted_rows", "source_keys", "new_keys")}
     metrics.update(inserted_rows=full["new_rows"], target_rows_before=before,
@@ -249,11 +278,13 @@ def apply_insert_only(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime
             store.fs.write_text(*marker)
         return metrics
     staged = f"{work}/staged"
-    store.write_months(inserted, staged, tasks=write_tasks(metrics["inserted_rows"]))
+    rows_in = metrics["inserted_rows"]
+    store.write_months(inserted, staged, tasks=write_tasks(rows_in), slices=write_slices(rows_in))
     moves, months = store.month_moves(work, staged)
     entry = store.begin_publish(run_id, "files", work, moves=moves, months=months, marker=marker)
     store.finish_publish(entry)
     store.cleanup(work)
+    _recount(store, month_rows, months)
     return metrics
 
 
@@ -332,11 +363,11 @@ def run_full_refresh(spark: SparkSession, lines: DataFrame, accounts: DataFrame,
     with store.lock(run_id):
         if store.recover() == run_id:
             return
-        record_volume(store, lines, run_at, run_id)
+        rows = record_volume(store, lines, run_at, run_id)["total_count"]
         snap = stamp(conformed_snapshot(lines, accounts, how), run_at)
         work = store.new_attempt(run_id)
         staged = f"{work}/staged"
-        written = store.write_months(snap, staged)
+        written = store.write_months(snap, staged, slices=write_slices(rows))
         if not written and not allow_empty:
             raise RuntimeError("the snapshot is empty; pass allow_empty=True to publish an empty table")
         store.fs.mkdirs(staged)
@@ -401,7 +432,7 @@ def delete_keys(store: MonthStore, keys: DataFrame, run_id: str, key: tuple[str,
         work = store.new_attempt(run_id)
         staged = f"{work}/staged"
         rows_out = sum(month_rows[m] - n for m, n in hits.items())
-        store.write_months(store.survivors(tgt, hits, keys, key), staged,
+        store.write_months(store.survivors(tgt, hits, keys, key), staged, slices=write_slices(max(month_rows[m] for m in hits)),
                            tasks=write_tasks(rows_out, len(hits), store.spark.sparkContext.defaultParallelism))
         moves, months = store.month_moves(work, staged, hits)
         store.finish_publish(store.begin_publish(run_id, "files", work, moves=moves, months=months))
@@ -415,7 +446,7 @@ def recluster(store: MonthStore, run_id: str) -> None:
             return
         work = store.new_attempt(run_id)
         staged = f"{work}/staged"
-        store.write_months(store.read(), staged)
+        store.write_months(store.read(), staged, slices=write_slices(max(store.month_rows().values(), default=0)))
         store.fs.mkdirs(staged)
         entry = store.begin_publish(run_id, "swap", work)
         store.finish_publish(entry)

@@ -5,6 +5,7 @@ Layout under the table root::
     data/sale_month=YYYYMM/part-*.parquet   live rows, Hive-style partitions
     _table.json                             declared schema; marks the table as created
     _journal.json                           publish in progress (absent when idle)
+    _last_publish.json                      journal of the last completed publish
     _runs/<run_id>/<attempt>/...            an attempt's staged snapshot, key manifest,
                                             staged files, trash and archived journal
     _state/...                              run metrics, decisions, refresh state
@@ -121,28 +122,41 @@ class MonthStore:
         df = self.spark.read.schema(self.schema).option("basePath", self.data).parquet(self.data)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
 
+    def month_rows(self, months: list[int] | None = None) -> dict[int, int]:
+        """Stored rows per month, of all months or the given ones; reads file footers only."""
+        held = self.months()
+        folders = [self.month_dir(self.data, m) for m in held if months is None or m in months]
+        if not folders:
+            return {}
+        rows = self.spark.read.schema(self.schema).option("basePath", self.data).parquet(*folders)
+        return {r[0]: r[1] for r in rows.groupBy(self.partition).count().collect()}
+
     def months(self) -> list[int]:
         prefix = f"{self.partition}="
         return [int(n[len(prefix):]) for n in self.fs.children(self.data) if n.startswith(prefix)]
 
-    def clustered(self, df: DataFrame, tasks: int | None = None) -> DataFrame:
-        """Range-partition by month and sort order, then sort each task's rows.
+    def clustered(self, df: DataFrame, tasks: int | None = None, slices: int | None = None) -> DataFrame:
+        """Deal rows by month and sale hour, then sort each task's rows.
 
-        Range partitioning splits a large month over many tasks (no single task
-        holds a whole month) and every written file is sorted.  ``tasks`` sizes
-        the write from known row counts; by default the session's shuffle
-        partitions are used and adaptive execution coalesces small ones.
+        Hours are grouped into ``slices`` per month, so a large month spreads over
+        many tasks while a small one stays in one file.  Rows are dealt by hash,
+        because dealing them by range would compute them once more to sample
+        them.  Without ``tasks`` the session's shuffle partitions are used and
+        adaptive execution joins small ones.
         """
         order = [self.partition, *self.sort_columns]
-        ranged = df.repartitionByRange(tasks, *order) if tasks else df.repartitionByRange(*order)
-        return ranged.sortWithinPartitions(*order)
+        hour = F.date_trunc("hour", F.col(self.sort_columns[0]).cast("timestamp"))
+        deal = [F.col(self.partition), F.pmod(F.xxhash64(hour), F.lit(slices)) if slices else hour]
+        dealt = df.repartition(tasks, *deal) if tasks else df.repartition(*deal)
+        return dealt.sortWithinPartitions(*order)
 
-    def write_months(self, df: DataFrame, path: str, cluster: bool = True, tasks: int | None = None) -> list[int]:
+    def write_months(self, df: DataFrame, path: str, cluster: bool = True, tasks: int | None = None,
+                     slices: int | None = None) -> list[int]:
         """Write rows partitioned by month under ``path``, a new folder of the
         calling run; returns the months written."""
         rows = df.select(*[f.name for f in self.schema.fields])
         if cluster:
-            rows = self.clustered(rows, tasks)
+            rows = self.clustered(rows, tasks, slices)
         rows.write.mode("errorifexists").partitionBy(self.partition).parquet(path)
         prefix = f"{self.partition}="
         return [int(n[len(prefix):]) for n in self.fs.children(path) if n.startswith(prefix)]
@@ -280,6 +294,7 @@ class MonthStore:
                     self.fs.move(folder, self.month_dir(f"{entry['trash']}/emptied", m))
         for path, text in entry.get("markers", []):
             self.fs.write_text(path, text)
+        self.fs.overwrite(f"{self.root}/_last_publish.json", json.dumps(entry))
         self.fs.rename(self.journal, f"{entry['work']}/journal.json")  # the commit: no publish is pending
 
     def _swap(self, entry: dict) -> None:
@@ -297,6 +312,11 @@ class MonthStore:
                 self.fs.rename(trash, self.data)  # restore the old table
             raise
 
+    def last_publish(self) -> dict | None:
+        """The journal of the last completed publish."""
+        text = self.fs.read_text(f"{self.root}/_last_publish.json")
+        return json.loads(text) if text else None
+
     def pending(self) -> dict | None:
         text = self.fs.read_text(self.journal)
         return json.loads(text) if text else None

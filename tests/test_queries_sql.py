@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablesync.plans import diffs, jobs, reports, snapshot
+from tablesync.plans import corrections, diffs, jobs, reports, snapshot
 from tests.duckdb_check import compare, dataset_dir, duck
 
 CASES = [
@@ -52,6 +52,10 @@ CASES = [
     (jobs.upsert_all_columns, jobs.UPSERT_ALL_COLUMNS_SQL),
     (jobs.upsert_run_log, jobs.UPSERT_RUN_LOG_SQL),
     (reports.changed_columns_report, reports.CHANGED_COLUMNS_REPORT_SQL),
+    (corrections.stored_account_refresh, corrections.STORED_ACCOUNT_REFRESH_SQL),
+    (corrections.repeated_load_cleanup, corrections.REPEATED_LOAD_CLEANUP_SQL),
+    (corrections.undo_upsert_run, corrections.UNDO_UPSERT_SQL),
+    (corrections.margin_restatement, corrections.MARGIN_RESTATEMENT_SQL),
 ]
 
 # Queries that read sold_at of the source fail on lines without a sale time,

@@ -155,19 +155,51 @@ def test_text_extract_reader_requires_every_column(spark):
         read_text_extract(spark, path)
 
 
-def test_extracts_applied_in_groups_equal_one_pass(spark):
-    def feed_batch(rows):
-        cols = ["extract_no", "extracted_at"] + lines_df(spark, []).columns
-        schema = "extract_no int, extracted_at timestamp, " + lines_df(spark, []).schema.simpleString()[7:-1].replace(":", " ")
-        return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
-
-    rows = [dict(line(doc=d % 3, cost_total=10 + n), extract_no=n, extracted_at=NOW) for n in range(1, 8) for d in range(3)]
-    batch = feed_batch(rows)
-    one = new_store(spark, [stored(doc=0), stored(doc=1)], "one-pass")
-    ExtractApplier(one, accounts_df(spark))(batch, 0)
-    grouped = new_store(spark, [stored(doc=0), stored(doc=1)], "grouped")
-    ExtractApplier(grouped, accounts_df(spark), max_extracts_per_apply=3)(batch, 0)
-    assert multiset(one.read()) == multiset(grouped.read())
+def test_each_extract_has_its_own_commit_and_a_stopped_batch_resumes(spark):
+    schema = "extract_no int, extracted_at timestamp, " + lines_df(spark, []).schema.simpleString()[7:-1].replace(":", " ")
+    rows = [dict(line(doc=d % 3, cost_total=10 + n), extract_no=n, extracted_at=NOW) for n in range(1, 5) for d in range(3)]
+    cols = ["extract_no", "extracted_at"] + lines_df(spark, []).columns
+    batch = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
+    clean = new_store(spark, [stored(doc=0), stored(doc=1)], "feed-clean")
+    ExtractApplier(clean, accounts_df(spark))(batch, 0)
+    assert sorted(clean.fs.children(clean.run_dir(""))) == [f"extract-{n:06d}" for n in range(1, 5)]
+
+    store = new_store(spark, [stored(doc=0), stored(doc=1)], "feed-stopped")
+    finish = store.finish_publish
+
+    def stop_at_third(entry):
+        if entry["run_id"].endswith("3"):
+            store.apply_moves(entry, 1)
+            raise KeyboardInterrupt
+        finish(entry)
+
+    store.finish_publish = stop_at_third
+    with pytest.raises(KeyboardInterrupt):
+        ExtractApplier(store, accounts_df(spark))(batch, 0)
+    store.finish_publish = finish
+    dead = '{"run_id": "stream-batch-0", "owner": "dead", "renewed": 0}'  # a dead run's lock, made up for the test
+    assert store.fs.create_new(store.lock_path, dead)
+    ExtractApplier(store, accounts_df(spark))(batch, 0)
+    assert multiset(store.read()) == multiset(clean.read())
+
+
+def test_written_rows_are_computed_once_and_sorted_in_each_file(spark):
+    store = new_store(spark, [], "once")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(title):
+        seen.add(1)
+        return title
+
+    rows = target_df(spark, [stored(doc=d, sold_at=dt.datetime(2024, 1 + d % 3, 1 + d * 7 % 28)) for d in range(60)])
+    path = store.new_attempt("once") + "/staged"
+    store.write_months(rows.withColumn("item_title", F.udf(count, "string")("item_title")), path, tasks=2, slices=2)
+    assert seen.value == 60
+    back = spark.read.parquet(path).select("sold_at", F.input_file_name().alias("f"), F.monotonically_increasing_id().alias("i"))
+    files = {}
+    for r in sorted(back.collect(), key=lambda r: r.i):
+        files.setdefault(r.f, []).append(r.sold_at)
+    assert len(files) >= 3 and all(v == sorted(v) for v in files.values())
 
 
 def test_heavily_changed_month_is_swapped_whole_and_restart_is_safe(spark):
