@@ -183,6 +183,31 @@ def test_each_extract_has_its_own_commit_and_a_stopped_batch_resumes(spark):
     assert multiset(store.read()) == multiset(clean.read())
 
 
+def test_undo_restores_the_table_also_after_a_stop(spark):
+    from tablesync.plans.corrections import undo_last_load
+
+    rows = [stored(doc=1, sold_at=JAN), stored(doc=2, sold_at=JAN), stored(doc=3, sold_at=FEB)]
+    src = lines_df(spark, [line(doc=1, cost_total=70, sold_at=JAN), line(doc=8, sold_at=FEB), line(doc=9, sold_at=MAR)])
+    store = new_store(spark, rows, "undo")
+    before = sorted(map(tuple, store.read().collect()))
+    R.run_upsert(spark, src, accounts_df(spark), store, NOW)
+    assert store.months() == [202401, 202402, 202403]
+    finish = store.finish_publish
+
+    def stop(entry):
+        store.apply_moves(entry, 2)
+        raise KeyboardInterrupt
+
+    store.finish_publish = stop
+    with pytest.raises(KeyboardInterrupt):
+        undo_last_load(store, "undo-1")
+    store.finish_publish = finish
+    for run_id in ("undo-1", "undo-2"):  # the second one finds nothing left to undo
+        undo_last_load(store, run_id)
+        assert sorted(map(tuple, store.read().collect())) == before
+        assert sorted(store.months()) == [202401, 202402]
+
+
 def test_written_rows_are_computed_once_and_sorted_in_each_file(spark):
     store = new_store(spark, [], "once")
     seen = spark.sparkContext.accumulator(0)
