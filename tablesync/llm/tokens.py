@@ -9,13 +9,14 @@ of its words.  The result equals encoding the whole text.
 from __future__ import annotations
 
 import os
+import string
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words that one worker remembers; the older half is forgotten beyond it.
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -42,7 +43,6 @@ class WordEncoder:
         ids = self.full.get_vocab()
         self.last = np.zeros(max(ids.values()) + 1, bool)
         self.last[[i for word, i in ids.items() if word.endswith("</w>")]] = True
-        self.marks = {c: self._encode(c) for c in ".,"}
         self.new: dict[str, bytes] = {"": b""}
         self.old: dict[str, bytes] = {}
 
@@ -56,14 +56,18 @@ class WordEncoder:
             if w in old:
                 new[w] = old[w]
                 continue
-            stem = w[:-1] if w[-1:] in self.marks else w
+            stem = w.rstrip(string.punctuation)
             if stem.isalpha() and stem.islower() and _simple(stem):
                 if stem in old:
                     new[stem] = old[stem]
                 elif stem not in new:
                     stems.add(stem)
-                if stem is not w:
-                    rest.append(w)
+                if stem != w:
+                    # The vocabulary splits closing marks from letters and encodes them on their own.
+                    marks = w[len(stem):]
+                    if marks not in new:
+                        new[marks] = self._encode(marks)
+                    rest.append((w, stem, marks))
             else:
                 new[w] = self._encode(w)
         stems = list(stems)
@@ -75,8 +79,8 @@ class WordEncoder:
             for w, end in zip(part, ends, strict=True):
                 new[w] = data[start:end]
                 start = end
-        for w in rest:
-            new[w] = new[w[:-1]] + self.marks[w[-1]]
+        for w, stem, marks in rest:
+            new[w] = new[stem] + new[marks]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         out = []
