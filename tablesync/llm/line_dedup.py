@@ -41,7 +41,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _shingles(shingle_chars: int) -> Column:
-    at_words = rf"(?<!\S)(?=(\S.{{0,{shingle_chars - 1}}}))"
+    # Looks ahead from each word's start, then moves on past the word.
+    at_words = rf"(?=(\S.{{0,{shingle_chars - 1}}}))\S++\s*+"
     return F.regexp_extract_all("line", F.lit(at_words), F.lit(1))
 
 
