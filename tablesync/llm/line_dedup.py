@@ -1,7 +1,7 @@
 """Remove repeated and nearly repeated lines across a corpus, keeping one line of each kind.
 
 Equal lines form classes.  A class is described by its set of character
-shingles, one starting at every word.  Classes that agree in a band of MinHash
+shingles, one starting at every character.  Classes that agree in a band of MinHash
 values are candidates; their exact Jaccard similarity decides, and linked
 classes form one component, of which the first line stays.
 
@@ -41,9 +41,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _shingles(shingle_chars: int) -> Column:
-    # Looks ahead from each word's start, then moves on past the word.
-    at_words = rf"(?=(\S.{{0,{shingle_chars - 1}}}))\S++\s*+"
-    return F.regexp_extract_all("line", F.lit(at_words), F.lit(1))
+    """The shingles at all characters of a line; a line shorter than a shingle is one itself."""
+    at_characters = rf"(?s)(?=(^.{{1,{shingle_chars}}}|.{{{shingle_chars}}}))."
+    return F.regexp_extract_all("line", F.lit(at_characters), F.lit(1))
 
 
 def _similar(x: str, y: str, similarity: float) -> Column:

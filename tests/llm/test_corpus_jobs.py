@@ -113,6 +113,14 @@ def test_one_line_of_each_kind_stays(spark):
     assert line_dedup.without_repeated_lines(docs).columns == docs.columns
 
 
+def test_lines_are_compared_beyond_the_start_of_their_words(spark):
+    rng = random.Random(12)
+    signs = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(150))
+    texts = [signs, signs[:12] + signs[80:], "x" + signs, "https://example.org/one/page", "https://example.org/another/text"]
+    rows = line_dedup.without_repeated_lines(documents(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in rows} == {k: texts[k] for k in (0, 1, 3, 4)}
+
+
 def test_personal_data_by_format(spark):
     texts = [None, "mail a.b@c-d.example.org, x@y and 1.2.3.4.5 or 300.1.1.1", "é 4111 1111 1111 1111 no 4111111111111112 +49 (30) 123-4567.", "9" * 50_000]
     rows = personal_data.find(documents(spark, texts)).orderBy("doc_id").collect()
