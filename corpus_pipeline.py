@@ -5,6 +5,9 @@ low-quality documents go, repeated lines go, one document of each group of
 near-duplicates stays, documents that hold benchmark passages go, and the rest
 is tokenized and packed.  Every stage takes ``(spark, docs, dataset_dir)``; its
 result is written to the shared folder and read back as the next stage's input.
+
+Document ids may repeat or be missing, so the first stage numbers the rows, and
+the stages that remove lines or copies tell rows apart by that number.
 """
 
 from __future__ import annotations
@@ -17,6 +20,22 @@ from tablesync.llm.corpus import read, saved
 from tablesync.llm.tokens import vocabulary
 
 
+#: The column with a row's own number.
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row; it is fixed once they are written."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The documents with a ``doc_id`` that no two rows share: ordered by the given one, missing ones last."""
+    if ROW not in docs.columns:
+        docs = saved(_numbered(docs), "numbered")
+    return docs.withColumn("doc_id", F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW))
+
+
 def _columns(docs: DataFrame, source: str) -> list:
     return [F.col(f"{source}.`{c}`") for c in docs.columns]
 
@@ -25,19 +44,19 @@ def good_documents(spark: SparkSession, docs: DataFrame, dataset_dir: str) -> Da
     """Documents that the quality model does not reject; it never learns from the held-out labels."""
     forest = quality.fit(docs, read(spark, dataset_dir, "labels").where(~quality.held_out()))
     scored = quality.score(docs, forest, [F.struct(*docs.columns).alias("doc")])
-    return scored.where("score >= 0.5").select(*_columns(docs, "doc"))
+    return _numbered(scored.where("score >= 0.5").select(*_columns(docs, "doc")))
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, dataset_dir: str) -> DataFrame:
     """Documents without lines that stand earlier in the corpus."""
-    return line_dedup.without_repeated_lines(docs)
+    return line_dedup.without_repeated_lines(_by_row(docs)).withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, dataset_dir: str) -> DataFrame:
     """The first document of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    rows = _by_row(docs)
+    firsts = simhash.near_duplicates(rows).where("doc_id = component_id").select(F.col("doc_id").alias("_first"))
+    return rows.join(firsts, F.col("doc_id") == F.col("_first"), "left_semi").withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, dataset_dir: str) -> DataFrame:

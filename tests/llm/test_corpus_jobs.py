@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tablesync.llm import decontamination, line_dedup, packing, perplexity, personal_data, quality, simhash, token_files, url_filter
 from tablesync.llm.components import components
 from tablesync.llm.main_text import main_text
@@ -113,6 +114,16 @@ def test_one_line_of_each_kind_stays(spark):
     assert line_dedup.without_repeated_lines(docs).columns == docs.columns
 
 
+def test_rows_that_share_a_document_id_stay_apart(spark):
+    twice, line = prose(80, 40), prose(60, 41)
+    texts = [(1, twice), (1, twice), (2, line), (None, f"{prose(50, 42)}\n{line}"), (None, f"{prose(50, 43)}\n{prose(50, 44)}")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    order = lambda rows: sorted(((r.doc_id, r.text) for r in rows.collect()), key=str)
+    assert order(corpus_pipeline.distinct_lines(spark, docs, "")) == sorted(
+        [(1, twice), (2, line), (None, prose(50, 42)), texts[4]], key=str)
+    assert order(corpus_pipeline.distinct_documents(spark, docs, "")) == sorted(texts[1:], key=str)
+
+
 def test_lines_are_compared_beyond_the_start_of_their_words(spark):
     rng = random.Random(12)
     signs = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(150))
