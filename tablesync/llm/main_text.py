@@ -1,10 +1,11 @@
 """Extract the main text of web pages by line-block distribution.
 
-A page becomes a list of text blocks.  Text in menus, forms, adverts and other
-page furniture, and link text, counts as length zero.  Summed over a sliding
-window, the lengths surge where the article begins and dive where it ends; of
-these stretches the one with the most text is kept whole, so short paragraphs
-inside it stay.  Where a page marks its article, only that part is looked at.
+A page becomes a list of text blocks.  Menus, forms, adverts and other page
+furniture are left out, and link text counts as length zero.  Summed over a
+sliding window, the lengths surge where article text begins and dive where it
+ends.  Every stretch between a surge and a dive is kept whole, so short
+paragraphs inside it stay, unless it is slight beside the page's densest text.
+Where a page marks its article, only that part is looked at.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from tablesync.llm.corpus import map_texts, read, text_of
 
 #: Blocks in the sliding window; a stretch ends where as many blocks in a row have no text of their own.
 WINDOW = 3
+#: A stretch is article text if its densest window holds this share of the page's densest.
+SURGE = 0.1
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|title|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -52,7 +55,7 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def blocks(page: str) -> list[tuple[str, int, bool]]:
-    """The text blocks of a page: text, length that counts, and whether it lies in the marked article."""
+    """The text blocks of a page outside its furniture: text, length that counts, and whether it lies in the marked article."""
     out: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked = 0  # characters of link text in the current block
@@ -63,9 +66,8 @@ def blocks(page: str) -> list[tuple[str, int, bool]]:
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            own = 0 if skipped else max(len(text) - linked, 0)
-            out.append((text, own, article > 0))
+        if text and not skipped:
+            out.append((text, max(len(text) - linked, 0), article > 0))
         parts.clear()
         linked = 0
 
@@ -107,27 +109,28 @@ def blocks(page: str) -> list[tuple[str, int, bool]]:
     return out
 
 
-def main_text(page: str, window: int = WINDOW) -> str:
-    """The article of a page, its blocks joined by blanks; empty if there is none."""
-    found = blocks(page)
-    if any(own and inside for _, own, inside in found):
-        found = [(text, own if inside else 0, inside) for text, own, inside in found]
-    lengths = [own for _, own, _ in found]
-    marked = any(own and inside for _, own, inside in found)
-    best, start = (0, 0, 0), None
-    stretches = []
+def stretches(lengths: list[int], window: int = WINDOW) -> list[tuple[int, int, int]]:
+    """The stretches of text between surges and dives: densest window, first block, and end."""
+    out, start = [], None
     for k in range(len(lengths) + 1):
         if start is None:
             if k < len(lengths) and lengths[k]:  # surge: text enters the window
                 start = k
-        elif k == len(lengths) or not sum(lengths[k:k + window]):  # dive: no text in the whole window
-            stretches.append((sum(lengths[start:k]), start, k))
+        elif not sum(lengths[k:k + window]):  # dive: no text in the whole window
+            out.append((max(sum(lengths[i:min(i + window, k)]) for i in range(start, k)), start, k))
             start = None
-    if not stretches:
-        return ""
-    best = max(stretches, key=lambda s: (s[0], -s[1]))
-    kept = [(s[1], s[2]) for s in stretches] if marked else [best[1:]]
-    return " ".join(text for a, b in kept for text, own, _ in found[a:b] if own)
+    return out
+
+
+def main_text(page: str, window: int = WINDOW) -> str:
+    """The article of a page, its blocks joined by blanks; empty if there is none."""
+    found = blocks(page)
+    marked = [block for block in found if block[2]]
+    if any(own for _, own, _ in marked):
+        return " ".join(text for text, own, _ in marked if own)
+    parts = stretches([own for _, own, _ in found], window)
+    least = SURGE * max((densest for densest, _, _ in parts), default=0)
+    return " ".join(text for densest, a, b in parts if densest >= least for text, own, _ in found[a:b] if own)
 
 
 def extract(pages: DataFrame, keep: list[str]) -> DataFrame:

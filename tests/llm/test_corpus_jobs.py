@@ -163,6 +163,14 @@ def test_main_text_leaves_page_furniture_out():
     assert main_text("") == "" and main_text("<nav>only a menu</nav>") == ""
 
 
+def test_main_text_goes_on_after_links_and_adverts():
+    first, second, third = prose(60, 50), prose(40, 51), prose(50, 52)
+    links = "<ul>" + "<li><a href='/'>Another story</a></li>" * 4 + "</ul>"
+    page = f"""<div><p>{first}</p><div class="ad"><p>Buy</p><p>this</p><p>now</p></div><p>{second}</p>{links}<p>{third}</p></div>
+      {links}<div>All rights reserved</div>"""
+    assert main_text(page) == f"{first} {second} {third}"
+
+
 def test_quality_model_separates_held_out_rows(spark):
     texts = [prose(80, k) if k % 2 else prose(80, k).upper() + " !!" for k in range(240)] + [None, ""]
     docs = documents(spark, texts)
