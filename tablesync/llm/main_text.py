@@ -5,13 +5,16 @@ furniture are left out, and link text counts as length zero.  Summed over a
 sliding window, the lengths surge where article text begins and dive where it
 ends.  Every stretch between a surge and a dive is kept whole, so short
 paragraphs inside it stay, unless it is slight beside the page's densest text.
-Where a page marks its article, only that part is looked at.
+An element that a page marks as its article is kept whole if its text is dense
+by the same measure; then nothing outside such elements counts.  Marked teasers
+beside an unmarked story are thus passed over.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,20 +57,22 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return not _FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
 
 
-def blocks(page: str) -> list[tuple[str, int, bool]]:
-    """The text blocks of a page outside its furniture: text, length that counts, and whether it lies in the marked article."""
-    out: list[tuple[str, int, bool]] = []
+def blocks(page: str) -> list[tuple[str, int, int]]:
+    """The text blocks of a page outside its furniture: text, length that counts, and the number of the
+    outermost marked article it lies in, or 0."""
+    out: list[tuple[str, int, int]] = []
     parts: list[str] = []
     linked = 0  # characters of link text in the current block
     skipped, depth = "", 0  # the furniture element that is open, and how many of its name
     article, link = 0, False
+    marks = 0  # marked articles so far, without those inside others
     at = 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text and not skipped:
-            out.append((text, max(len(text) - linked, 0), article > 0))
+            out.append((text, max(len(text) - linked, 0), marks if article else 0))
         parts.clear()
         linked = 0
 
@@ -103,12 +108,17 @@ def blocks(page: str) -> list[tuple[str, int, bool]]:
         if not ending and _is_furniture(tag, m[4], article > 0):
             skipped, depth = tag, 1
         elif tag in ("article", "main"):
+            marks += not ending and not article
             article = max(article + (-1 if ending else 1), 0)
     parts.append(page[at:])
     close()
     return out
 
 
+def _densest(lengths: list[int], window: int) -> int:
+    return max(sum(lengths[k:k + window]) for k in range(len(lengths)))
+
+
 def stretches(lengths: list[int], window: int = WINDOW) -> list[tuple[int, int, int]]:
     """The stretches of text between surges and dives: densest window, first block, and end."""
     out, start = [], None
@@ -117,7 +127,7 @@ def stretches(lengths: list[int], window: int = WINDOW) -> list[tuple[int, int,
             if k < len(lengths) and lengths[k]:  # surge: text enters the window
                 start = k
         elif not sum(lengths[k:k + window]):  # dive: no text in the whole window
-            out.append((max(sum(lengths[i:min(i + window, k)]) for i in range(start, k)), start, k))
+            out.append((_densest(lengths[start:k], window), start, k))
             start = None
     return out
 
@@ -125,12 +135,13 @@ def stretches(lengths: list[int], window: int = WINDOW) -> list[tuple[int, int,
 def main_text(page: str, window: int = WINDOW) -> str:
     """The article of a page, its blocks joined by blanks; empty if there is none."""
     found = blocks(page)
-    marked = [block for block in found if block[2]]
-    if any(own for _, own, _ in marked):
-        return " ".join(text for text, own, _ in marked if own)
-    parts = stretches([own for _, own, _ in found], window)
-    least = SURGE * max((densest for densest, _, _ in parts), default=0)
-    return " ".join(text for densest, a, b in parts if densest >= least for text, own, _ in found[a:b] if own)
+    groups = {mark: list(group) for mark, group in groupby(sorted(found, key=lambda b: b[2]), lambda b: b[2])}
+    plain = groups.pop(0, [])
+    articles = [(_densest([own for _, own, _ in group], window), group) for group in groups.values()]
+    others = [(densest, plain[a:b]) for densest, a, b in stretches([own for _, own, _ in plain], window)]
+    least = SURGE * max((densest for densest, _ in articles + others), default=0)
+    dense = [group for densest, group in articles if densest >= least] or [group for densest, group in others if densest >= least]
+    return " ".join(text for group in dense for text, own, _ in group if own)
 
 
 def extract(pages: DataFrame, keep: list[str]) -> DataFrame:

@@ -171,6 +171,15 @@ def test_main_text_goes_on_after_links_and_adverts():
     assert main_text(page) == f"{first} {second} {third}"
 
 
+def test_main_text_weighs_marked_articles():
+    story, more = prose(300, 53), prose(200, 54)
+    teasers = "<article><p>Read this too</p></article>" * 2
+    assert main_text(f"<div><p>{story}</p><p>{more}</p></div>{teasers}") == f"{story} {more}"
+    links = "<ul>" + "<li><a href='/'>Source</a></li>" * 4 + "</ul>"
+    page = f"{teasers}{links}<article><p>{story}</p>{links}<p>The end.</p></article>{links}<div>{more}</div>"
+    assert main_text(page) == f"{story} The end."
+
+
 def test_quality_model_separates_held_out_rows(spark):
     texts = [prose(80, k) if k % 2 else prose(80, k).upper() + " !!" for k in range(240)] + [None, ""]
     docs = documents(spark, texts)
