@@ -5,7 +5,8 @@ their formats.  They are the seeds of a bootstrap: the words around them are
 lexical patterns, a pattern is trusted by the share of known identifiers among
 all the values it surrounds, and a value is trusted by its patterns.  After a
 few rounds, other values in trusted contexts are reported too, such as a
-card number with a typing error after "card no".  Everything runs as built-in
+card number with a typing error after "card no", or a known telephone number
+that stands without its plus sign.  Everything runs as built-in
 Spark expressions.
 """
 
@@ -24,8 +25,9 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 
-#: A value with a digit that the fixed formats may have missed.
-VALUE = r"(?<![A-Za-z0-9])(?=[A-Za-z._-]*+[0-9])[A-Za-z0-9]++(?:[._@-]?[A-Za-z0-9]++)*+"
+#: A value with a digit that the fixed formats may have missed; a number written in groups is one value.
+VALUE = (r"(?<![A-Za-z0-9])(?:[0-9]++(?:(?:[\x20-]|\x20?\([0-9]++\)\x20?)[0-9]++(?![._@]?[A-Za-z0-9]|-[A-Za-z]))++"
+         r"|(?=[A-Za-z._-]*+[0-9])[A-Za-z0-9]++(?:[._@-]?[A-Za-z0-9]++)*+)")
 ROUNDS = 3
 #: A pattern must surround so many different known values before it is trusted at all.
 MIN_SUPPORT = 3
@@ -72,49 +74,69 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _found(kind: str) -> Column:
-    """The valid matches of a kind, as spans with the kind's number in the order of ``KINDS``."""
-    number = list(KINDS).index(kind)
-    valid = F.filter(matches(F.col("text"), KINDS[kind]), lambda m: _valid(kind, m["value"]))
-    return F.transform(valid, lambda m: F.struct(F.lit(number).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
-
-
 def _context(text: Column, pattern: str) -> Column:
     return F.lower(F.regexp_extract(text, pattern, 1))
 
 
+def _occurrence(kind: Column, m: Column) -> Column:
+    """A match with its kind, its value without the marks that group a number's digits, and the words around it."""
+    grouped = m["value"].rlike(r"^[0-9\x20()+-]+$") | kind.isin(list(KINDS).index("card"), list(KINDS).index("phone"))
+    return F.struct(
+        kind.alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
+        F.when(grouped, _digits(m["value"])).otherwise(F.lower(m["value"])).alias("value"),
+        _context(m["before"], r"(\S++\s++\S++)\s*+$").alias("left"), _context(m["after"], r"^\s*+(\S++\s++\S++)").alias("right"),
+        F.concat_ws(" _ ", _context(m["before"], r"(\S++)\s*+$"), _context(m["after"], r"^\s*+(\S++)")).alias("around"))
+
+
+def _found(kind: str) -> Column:
+    """The valid matches of a kind, which is given by its number in the order of ``KINDS``."""
+    valid = F.filter(matches(F.col("text"), KINDS[kind]), lambda m: _valid(kind, m["value"]))
+    return F.transform(valid, lambda m: _occurrence(F.lit(list(KINDS).index(kind)), m))
+
+
 def mark(docs: DataFrame) -> DataFrame:
-    """One row per document: ``row``, ``doc_id``, ``base`` spans and the ``values`` that might be identifiers."""
+    """One row per document: ``row``, ``doc_id``, the ``known`` identifiers and the ``values`` that might be some."""
     text = docs.select("doc_id", text_of().alias("text")).withColumn("row", F.monotonically_increasing_id())
-    none = "cast(array() as array<struct<kind:int,start:int,end:int>>)"
-    base = F.when(F.col("text").rlike("[0-9@]"), F.concat(*[_found(k) for k in KINDS])).otherwise(F.expr(none))
-    values = F.transform(matches(F.col("text"), VALUE), lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), F.lower(m["value"]).alias("value"),
-        _context(m["before"], r"(\S++\s++\S++)\s*+$").alias("left"), _context(m["after"], r"^\s*+(\S++\s++\S++)").alias("right"),
-        F.concat_ws(" _ ", _context(m["before"], r"(\S++)\s*+$"), _context(m["after"], r"^\s*+(\S++)")).alias("around")))
-    return text.select("row", "doc_id", base.alias("base"),
-                       F.when(F.col("text").rlike("[0-9]"), values).alias("values"))
+    none = F.expr("cast(array() as array<struct<kind:int,start:int,end:int,value:string,left:string,right:string,around:string>>)")
+    values = F.transform(matches(F.col("text"), VALUE), lambda m: _occurrence(F.lit(None).cast("int"), m))
+    return text.select("row", "doc_id", F.when(F.col("text").rlike("[0-9@]"), F.concat(*[_found(k) for k in KINDS])).otherwise(none).alias("known"),
+                       F.when(F.col("text").rlike("[0-9]"), values).otherwise(none).alias("values"))
 
 
-def trusted_values(occurrences: DataFrame) -> DataFrame:
-    """``(value, kind)`` of values that no format matched but whose contexts are those of known identifiers.
+def _patterns(occurrences: DataFrame, *keep: str) -> DataFrame:
+    """A row for each context of each occurrence."""
+    contexts = F.array(*[F.when(F.length(c) > 2, F.concat(F.lit(f"{c}:"), F.col(c))) for c in ("left", "right", "around")])
+    return occurrences.select(*keep, F.explode(contexts).alias("pattern")).where("pattern is not null")
+
+
+def _any_holds() -> Column:
+    """The chance that at least one of a group's patterns is right."""
+    return 1 - F.exp(F.sum(F.log(1 - F.col("p"))))
+
+
+def trusted(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(value, kind)`` of learned values, and the trust ``p`` in each ``(pattern, kind)``.
 
     ``occurrences`` has ``value``, ``kind`` (null if unknown) and the contexts
     ``left``, ``right`` and ``around``.
     """
-    contexts = F.array(*[F.when(F.length(c) > 2, F.concat(F.lit(f"{c}:"), F.col(c))) for c in ("left", "right", "around")])
-    edges = saved(occurrences.select("value", F.explode(contexts).alias("pattern")).where("pattern is not null").distinct(), "edges")
+    edges = saved(_patterns(occurrences, "value").distinct(), "edges")
     seeds = occurrences.where("kind is not null").select("value", "kind").distinct().withColumn("trust", F.lit(1.0))
     width = edges.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_SUPPORT)
     trust = seeds
     for _ in range(ROUNDS):
-        patterns = edges.join(trust, "value").groupBy("pattern", "kind").agg(F.sum("trust").alias("known")).where(
-            F.col("known") >= MIN_SUPPORT).join(width, "pattern").select("pattern", "kind", (F.col("known") / (F.col("n") + 1)).alias("p"))
-        learned = edges.join(patterns, "pattern").groupBy("value", "kind").agg(
-            (1 - F.exp(F.sum(F.log(1 - F.col("p"))))).alias("trust"))
+        patterns = saved(edges.join(trust, "value").groupBy("pattern", "kind").agg(F.sum("trust").alias("known")).where(
+            F.col("known") >= MIN_SUPPORT).join(width, "pattern").select(
+            "pattern", "kind", (F.col("known") / (F.col("n") + 1)).alias("p")), "patterns")
+        learned = edges.join(patterns, "pattern").groupBy("value", "kind").agg(_any_holds().alias("trust"))
         trust = saved(seeds.unionByName(learned.join(seeds, "value", "left_anti")), "trust")
     best = trust.where(F.col("trust") >= MIN_TRUST).groupBy("value").agg(F.max_by("kind", "trust").alias("kind"))
-    return best.join(seeds, "value", "left_anti")
+    return best.join(seeds, "value", "left_anti"), patterns
+
+
+def trusted_values(occurrences: DataFrame) -> DataFrame:
+    """``(value, kind)`` of values that no format matched but whose contexts are those of known identifiers."""
+    return trusted(occurrences)[0]
 
 
 def find(docs: DataFrame) -> DataFrame:
@@ -122,16 +144,23 @@ def find(docs: DataFrame) -> DataFrame:
 
     Spans are structs of kind (its place in ``KINDS``), start and end in code
     points.  They are ordered by kind and start.  A null text has none; a
-    learned span never overlaps one found by format.
+    learned span never overlaps one found by format.  Where a known value
+    stands in another form, it is reported if that place's context is trusted.
     """
     marked = saved(mark(docs), "marked")
-    overlap = lambda v: F.filter("base", lambda b: (b["start"] < v["end"]) & (b["end"] > v["start"]))
-    seen = F.transform("values", lambda v: F.struct(v.alias("v"), F.get(overlap(v), F.lit(0))["kind"].alias("kind")))
-    occurrences = saved(marked.select("row", F.explode(seen).alias("x")).select("row", "x.v.*", "x.kind"), "occurrences")
-    known = trusted_values(occurrences)
-    added = occurrences.where("kind is null").drop("kind").join(known, "value").groupBy("row").agg(
+    free = F.filter("values", lambda v: ~F.exists("known", lambda b: (b["start"] < v["end"]) & (b["end"] > v["start"])))
+    occurrences = saved(marked.select("row", F.explode(F.concat("known", free)).alias("x")).select("row", "x.*"), "occurrences")
+    learned, patterns = trusted(occurrences)
+    unknown = occurrences.where("kind is null").drop("kind")
+    seeds = occurrences.where("kind is not null").select("value", "kind").distinct()
+    again = _patterns(unknown.join(seeds, "value"), "row", "start", "end", "kind").join(patterns, ["pattern", "kind"]).groupBy(
+        "row", "start", "end", "kind").agg(_any_holds().alias("trust")).where(F.col("trust") >= MIN_TRUST).groupBy(
+        "row", "start", "end").agg(F.max_by("kind", "trust").alias("kind"))
+    spans = ["row", "kind", "start", "end"]
+    added = unknown.join(learned, "value").select(*spans).unionByName(again.select(*spans)).groupBy("row").agg(
         F.collect_set(F.struct("kind", "start", "end")).alias("added"))
-    return marked.join(added, "row", "left").select("doc_id", F.array_sort("base").alias("base"), F.array_sort(
+    base = F.transform("known", lambda b: F.struct(b["kind"].alias("kind"), b["start"].alias("start"), b["end"].alias("end")))
+    return marked.withColumn("base", base).join(added, "row", "left").select("doc_id", F.array_sort("base").alias("base"), F.array_sort(
         F.when(F.col("added").isNull(), F.col("base")).otherwise(F.concat("base", "added"))).alias("spans"))
 
 

@@ -145,6 +145,19 @@ def test_values_in_trusted_contexts_are_learned(spark):
     assert [tuple(r) for r in found.collect()] == [("typo", 2)]
 
 
+def test_known_and_mistyped_numbers_are_found_in_trusted_contexts(spark):
+    # All numbers are made up for the test.
+    phones = [f"please call me at +49151123456{k} after work today" for k in range(10, 40)]
+    cards = [f"paid with card number {n} as agreed before" for n in (
+        "4111 1111 1111 1111", "5500 0000 0000 0004", "4012 8888 8888 1881", "4222 2222 2222 2220", "6011 0000 0000 0004",
+        "5105 1051 0510 5100", "5555 5555 5555 4444", "6011 1111 1111 1117", "3530 1113 3330 0000", "3566 0020 2036 0505")]
+    texts = [*phones, *cards, "please call me at 4915112345610 after work today", "paid with card number 4111 1111 1111 1112 as agreed before",
+             "part 4915112345611 is out of stock"]
+    rows = personal_data.find(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[tuple(s) for s in r.spans] for r in rows[-3:]] == [[(3, 18, 31)], [(2, 22, 41)], []]
+    assert not any(r.base for r in rows[-3:])
+
+
 def test_address_rules_and_learned_templates(spark):
     urls = [None, "no address", "HTTP://A.Org/x?y", "http://example.org/es/1", "http://sub.example.org/en/12#t", "http://x.com/de/1", "http://x.net/a"]
     rows = url_filter.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), ["page_id"]).orderBy("page_id").collect()
