@@ -6,7 +6,8 @@ lexical patterns, a pattern is trusted by the share of known identifiers among
 all the values it surrounds, and a value is trusted by its patterns.  After a
 few rounds, other values in trusted contexts are reported too, such as a
 card number with a typing error after "card no", or a known telephone number
-that stands without its plus sign.  Everything runs as built-in
+that stands without its plus sign.  Words without digits, such as user names, are
+looked at only where known identifiers stand in the same contexts.  Everything runs as built-in
 Spark expressions.
 """
 
@@ -28,6 +29,8 @@ KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 #: A value with a digit that the fixed formats may have missed; a number written in groups is one value.
 VALUE = (r"(?<![A-Za-z0-9])(?:[0-9]++(?:(?:[\x20-]|\x20?\([0-9]++\)\x20?)[0-9]++(?![._@]?[A-Za-z0-9]|-[A-Za-z]))++"
          r"|(?=[A-Za-z._-]*+[0-9])[A-Za-z0-9]++(?:[._@-]?[A-Za-z0-9]++)*+)")
+#: A word without digits, with the white space and marks before it and the marks after it.
+WORD = r"^(\s*+[^\p{L}\s]*+)(\p{L}++(?:[._@+-]\p{L}++)*+)(\S*+)$"
 ROUNDS = 3
 #: A pattern must surround so many different known values before it is trusted at all.
 MIN_SUPPORT = 3
@@ -75,7 +78,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _context(text: Column, pattern: str) -> Column:
-    return F.lower(F.regexp_extract(text, pattern, 1))
+    return F.regexp_replace(F.lower(F.regexp_extract(text, pattern, 1)), r"\s+", " ")
 
 
 def _occurrence(kind: Column, m: Column) -> Column:
@@ -95,11 +98,11 @@ def _found(kind: str) -> Column:
 
 
 def mark(docs: DataFrame) -> DataFrame:
-    """One row per document: ``row``, ``doc_id``, the ``known`` identifiers and the ``values`` that might be some."""
+    """One row per document: ``row``, ``doc_id``, ``text``, the ``known`` identifiers and the ``values`` that might be some."""
     text = docs.select("doc_id", text_of().alias("text")).withColumn("row", F.monotonically_increasing_id())
     none = F.expr("cast(array() as array<struct<kind:int,start:int,end:int,value:string,left:string,right:string,around:string>>)")
     values = F.transform(matches(F.col("text"), VALUE), lambda m: _occurrence(F.lit(None).cast("int"), m))
-    return text.select("row", "doc_id", F.when(F.col("text").rlike("[0-9@]"), F.concat(*[_found(k) for k in KINDS])).otherwise(none).alias("known"),
+    return text.select("row", "doc_id", "text", F.when(F.col("text").rlike("[0-9@]"), F.concat(*[_found(k) for k in KINDS])).otherwise(none).alias("known"),
                        F.when(F.col("text").rlike("[0-9]"), values).otherwise(none).alias("values"))
 
 
@@ -120,8 +123,13 @@ def trusted(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``occurrences`` has ``value``, ``kind`` (null if unknown) and the contexts
     ``left``, ``right`` and ``around``.
     """
-    edges = saved(_patterns(occurrences, "value").distinct(), "edges")
-    seeds = occurrences.where("kind is not null").select("value", "kind").distinct().withColumn("trust", F.lit(1.0))
+    return _bootstrap(_patterns(occurrences, "value"), occurrences.where("kind is not null").select("value", "kind"))
+
+
+def _bootstrap(edges: DataFrame, seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What ``trusted`` returns, from ``(value, pattern)`` and the known ``(value, kind)``."""
+    edges = saved(edges.distinct(), "edges")
+    seeds = seeds.distinct().withColumn("trust", F.lit(1.0))
     width = edges.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_SUPPORT)
     trust = seeds
     for _ in range(ROUNDS):
@@ -139,6 +147,57 @@ def trusted_values(occurrences: DataFrame) -> DataFrame:
     return trusted(occurrences)[0]
 
 
+def _bits(pattern: Column) -> tuple[Column, Column]:
+    """The place of a pattern in a bitmap of 65,536 rows of 64 bits."""
+    h = F.xxhash64(pattern)
+    return h.bitwiseAND(F.lit(0xFFFF)), F.call_function(
+        "shiftleft", F.lit(1).cast("long"), F.shiftright(h, 16).bitwiseAND(F.lit(63)).cast("int"))
+
+
+def trusted_words(marked: DataFrame, known: DataFrame) -> DataFrame:
+    """``(row, kind, start, end)`` of words without digits whose contexts are those of ``known`` identifiers.
+
+    A common word is judged by each place it stands in, not by all of them.
+    """
+    seen = saved(_patterns(known, "value", "kind").distinct(), "seen")
+    induced = saved(seen.select("value", "pattern").distinct().groupBy("pattern").agg(F.count("*").alias("n")).where(
+        F.col("n") >= MIN_SUPPORT).select("pattern"), "induced")
+
+    near = lambda i, by: F.btrim(F.get("tokens", i + by), F.lit(" \t\r\n"))
+    words = marked.select("row", F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0)).alias("tokens")).select(
+        "row", F.inline(F.transform("tokens", lambda w, i: F.struct(
+            i.alias("at"), w.alias("word"), near(i, -2).alias("l2"), near(i, -1).alias("l1"), near(i, 1).alias("r1"), near(i, 2).alias("r2")))))
+    before, after = F.btrim(F.regexp_extract("word", WORD, 1), F.lit(" \t\r\n")), F.regexp_extract("word", WORD, 3)
+    words = words.where(~F.col("word").rlike("[0-9]")).select(
+        "row", "at", F.lower(F.regexp_extract("word", WORD, 2)).alias("value"),
+        *[F.lower(c).alias(name) for name, c in {
+            "left": F.when(before == "", F.concat("l2", F.lit(" "), "l1")).otherwise(F.concat("l1", F.lit(" "), before)),
+            "right": F.when(after == "", F.concat("r1", F.lit(" "), "r2")).otherwise(F.concat(after, F.lit(" "), "r1")),
+            "around": F.concat(F.coalesce(F.when(before == "", F.col("l1")).otherwise(before), F.lit("")), F.lit(" _ "),
+                               F.coalesce(F.when(after == "", F.col("r1")).otherwise(after), F.lit("")))}.items()]).where("value != ''")
+    # Most words are dropped before the shuffle, by a bitmap of the contexts' hashes.
+    place, bit = _bits(F.col("pattern"))
+    bitmap = induced.select(place.alias("place"), bit.alias("bit")).groupBy("place").agg(F.bit_or("bit").alias("bits"))
+    words = _patterns(words, "row", "at", "value").withColumn("place", place).join(F.broadcast(bitmap), "place").where(
+        F.col("bits").bitwiseAND(bit) != 0).select("row", "at", "value", "pattern")
+    words = saved(words.join(induced, "pattern"), "words")
+
+    edges = words.select("value", "pattern").unionByName(seen.join(induced, "pattern").select("value", "pattern"))
+    _, patterns = _bootstrap(edges, seen.select("value", "kind"))
+    places = words.join(patterns, "pattern").groupBy("row", "at", "kind").agg(_any_holds().alias("trust")).where(
+        F.col("trust") >= MIN_TRUST).groupBy("row", "at").agg(F.max_by("kind", "trust").alias("kind"))
+    places = places.groupBy("row").agg(F.collect_list(F.struct("at", "kind")).alias("places"))
+    tokens = marked.select("row", "known", "text").join(places, "row").select(
+        "row", "known", "places", F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0)).alias("tokens"))
+    found = tokens.select("row", "known", F.explode("places").alias("p"), "tokens").select(
+        "row", "known", "p.kind", F.get("tokens", F.col("p.at")).alias("word"),
+        F.length(F.array_join(F.slice("tokens", F.lit(1), F.col("p.at")), "")).alias("start"))
+    found = found.withColumn("start", F.col("start") + F.length(F.regexp_extract("word", WORD, 1))).withColumn(
+        "end", F.col("start") + F.length(F.regexp_extract("word", WORD, 2)))
+    return found.where(~F.exists("known", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))).select(
+        "row", "kind", "start", "end")
+
+
 def find(docs: DataFrame) -> DataFrame:
     """``(doc_id, base, spans)``: spans by format, and all spans with those learned from contexts.
 
@@ -157,7 +216,8 @@ def find(docs: DataFrame) -> DataFrame:
         "row", "start", "end", "kind").agg(_any_holds().alias("trust")).where(F.col("trust") >= MIN_TRUST).groupBy(
         "row", "start", "end").agg(F.max_by("kind", "trust").alias("kind"))
     spans = ["row", "kind", "start", "end"]
-    added = unknown.join(learned, "value").select(*spans).unionByName(again.select(*spans)).groupBy("row").agg(
+    added = unknown.join(learned, "value").select(*spans).unionByName(again.select(*spans)).unionByName(
+        trusted_words(marked, occurrences.where("kind is not null"))).groupBy("row").agg(
         F.collect_set(F.struct("kind", "start", "end")).alias("added"))
     base = F.transform("known", lambda b: F.struct(b["kind"].alias("kind"), b["start"].alias("start"), b["end"].alias("end")))
     return marked.withColumn("base", base).join(added, "row", "left").select("doc_id", F.array_sort("base").alias("base"), F.array_sort(

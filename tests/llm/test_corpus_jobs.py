@@ -158,6 +158,16 @@ def test_known_and_mistyped_numbers_are_found_in_trusted_contexts(spark):
     assert not any(r.base for r in rows[-3:])
 
 
+def test_names_without_digits_are_found_where_addresses_stand(spark):
+    # All addresses are made up for the test.
+    names = [f"{a}.{b}" for a in ("ann", "bob", "cy", "dee", "eve") for b in ("oak", "elm", "fir", "ash")]
+    texts = [*[f"so send mail to {n}@example.org for more help" for n in names],
+             "so  send mail to jane.doe@localhost for more help", "so send mail to janedoe for more help", "we send a letter to janedoe"]
+    rows = personal_data.find(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[tuple(s) for s in r.spans] for r in rows[-3:]] == [[(0, 17, 35)], [(0, 16, 23)], []]
+    assert all(r.spans == r.base for r in rows[:-3])
+
+
 def test_address_rules_and_learned_templates(spark):
     urls = [None, "no address", "HTTP://A.Org/x?y", "http://example.org/es/1", "http://sub.example.org/en/12#t", "http://x.com/de/1", "http://x.net/a"]
     rows = url_filter.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), ["page_id"]).orderBy("page_id").collect()
