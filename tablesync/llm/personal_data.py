@@ -167,14 +167,17 @@ def trusted_words(marked: DataFrame, known: DataFrame) -> DataFrame:
     words = marked.select("row", F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0)).alias("tokens")).select(
         "row", F.inline(F.transform("tokens", lambda w, i: F.struct(
             i.alias("at"), w.alias("word"), near(i, -2).alias("l2"), near(i, -1).alias("l1"), near(i, 1).alias("r1"), near(i, 2).alias("r2")))))
-    before, after = F.btrim(F.regexp_extract("word", WORD, 1), F.lit(" \t\r\n")), F.regexp_extract("word", WORD, 3)
     words = words.where(~F.col("word").rlike("[0-9]")).select(
-        "row", "at", F.lower(F.regexp_extract("word", WORD, 2)).alias("value"),
-        *[F.lower(c).alias(name) for name, c in {
-            "left": F.when(before == "", F.concat("l2", F.lit(" "), "l1")).otherwise(F.concat("l1", F.lit(" "), before)),
-            "right": F.when(after == "", F.concat("r1", F.lit(" "), "r2")).otherwise(F.concat(after, F.lit(" "), "r1")),
-            "around": F.concat(F.coalesce(F.when(before == "", F.col("l1")).otherwise(before), F.lit("")), F.lit(" _ "),
-                               F.coalesce(F.when(after == "", F.col("r1")).otherwise(after), F.lit("")))}.items()]).where("value != ''")
+        "*", F.btrim(F.regexp_extract("word", WORD, 1), F.lit(" \t\r\n")).alias("before"),
+        F.lower(F.regexp_extract("word", WORD, 2)).alias("value"), F.regexp_extract("word", WORD, 3).alias("after"))
+    blank = F.lit(" ")
+    words = words.select(
+        "row", "at", "value",
+        F.lower(F.when(F.col("before") == "", F.concat("l2", blank, "l1")).otherwise(F.concat("l1", blank, "before"))).alias("left"),
+        F.lower(F.when(F.col("after") == "", F.concat("r1", blank, "r2")).otherwise(F.concat("after", blank, "r1"))).alias("right"),
+        F.lower(F.concat(F.coalesce(F.when(F.col("before") == "", F.col("l1")).otherwise(F.col("before")), F.lit("")), F.lit(" _ "),
+                         F.coalesce(F.when(F.col("after") == "", F.col("r1")).otherwise(F.col("after")), F.lit("")))).alias("around"),
+    ).where("value != ''")
     # Most words are dropped before the shuffle, by a bitmap of the contexts' hashes.
     place, bit = _bits(F.col("pattern"))
     bitmap = induced.select(place.alias("place"), bit.alias("bit")).groupBy("place").agg(F.bit_or("bit").alias("bits"))
