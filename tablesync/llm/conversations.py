@@ -246,11 +246,11 @@ def repair_reports(turns: DataFrame) -> DataFrame:
         rows, digest, gap = [], None, b""
         for report, role, text in _passed(batches):
             if role is None:
-                if len(rows) > 1000:
-                    yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
-                    rows = []
                 if digest:
                     rows[-1]["repaired_sha256"] = digest.hexdigest()
+                if len(rows) >= 1000:
+                    yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
+                    rows = []
                 digest, gap = hashlib.sha256(), b""
                 rows.append(dict(report))
                 continue
