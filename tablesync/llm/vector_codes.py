@@ -27,13 +27,13 @@ PARTS = 4
 ENTRIES = 256
 ROUNDS = 4
 SCALE = 1024
-_SPLITS = 8
+_SPLITS = 16
 _SLACK = 1e-12
 
 
 def _squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Squared distances between all rows of two integer matrices."""
-    return ((x[:, None, :] - y[None, :, :]) ** 2).sum(2)
+    return (x * x).sum(1)[:, None] + (y * y).sum(1) - 2 * (x @ y.T)
 
 
 class Gnat:
