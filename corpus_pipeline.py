@@ -21,7 +21,7 @@ from tablesync.llm.tokens import vocabulary
 
 
 #: The column with a row's own number.
-ROW = "_row"
+ROW = "_pipeline_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -36,15 +36,20 @@ def _by_row(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW))
 
 
-def _columns(docs: DataFrame, source: str) -> list:
-    return [F.col(f"{source}.`{c}`") for c in docs.columns]
+def _whole(docs: DataFrame) -> list:
+    """All columns as one struct, so that their names cannot clash with those of a step."""
+    return [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")]
+
+
+def _columns(docs: DataFrame) -> list:
+    return [F.col(f"doc.`{c}`") for c in docs.columns]
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, dataset_dir: str) -> DataFrame:
     """Documents that the quality model does not reject; it never learns from the held-out labels."""
     forest = quality.fit(docs, read(spark, dataset_dir, "labels").where(~quality.held_out()))
-    scored = quality.score(docs, forest, [F.struct(*docs.columns).alias("doc")])
-    return _numbered(scored.where("score >= 0.5").select(*_columns(docs, "doc")))
+    scored = quality.score(docs, forest, _whole(docs))
+    return _numbered(scored.where("score >= 0.5").select(*_columns(docs)))
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, dataset_dir: str) -> DataFrame:
@@ -56,13 +61,13 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, dataset_dir: str) -
     """The first document of each group of near-duplicates."""
     rows = _by_row(docs)
     firsts = simhash.near_duplicates(rows).where("doc_id = component_id").select(F.col("doc_id").alias("_first"))
-    return rows.join(firsts, F.col("doc_id") == F.col("_first"), "left_semi").withColumn("doc_id", F.col("doc_id.doc_id"))
+    return rows.join(firsts, rows["doc_id"] == firsts["_first"], "left_semi").withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, dataset_dir: str) -> DataFrame:
     """Documents that hold no more than a trace of the benchmark."""
-    hits = decontamination.benchmark_hits(docs, read(spark, dataset_dir, "benchmark"), [F.struct(*docs.columns).alias("doc")])
-    return hits.where(~decontamination.is_contaminated()).select(*_columns(docs, "doc"))
+    hits = decontamination.benchmark_hits(docs, read(spark, dataset_dir, "benchmark"), _whole(docs))
+    return hits.where(~decontamination.is_contaminated()).select(*_columns(docs))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, dataset_dir: str) -> DataFrame:

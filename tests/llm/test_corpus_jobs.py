@@ -223,3 +223,35 @@ def test_rule_counts_and_bands(spark):
     assert all(r.kept for r in rows[len(ODD):-1]) and not rows[-1].kept and not rows[-1].base_failed
     p = np.exp(perplexity.log_probabilities(np.array([5, 70, 200]), np.array([4, 1, 2]))).reshape(-1, perplexity.SYMBOLS).sum(1)
     assert np.allclose(p, 1, atol=1e-3)
+
+
+def test_similar_lines_match_all_pairs(spark):
+    """Near copies with one to many edits, one line of unspaced letters, and a line longer than a hashing block."""
+    rng = random.Random(77)
+    bases = [prose(rng.choice([15, 40, 90]), 500 + k) for k in range(90)] + ["".join(rng.choice("的一是不了人我在有他这为之大来以个中") for _ in range(300))]
+    lines = []
+    for base in bases:
+        for _ in range(4):
+            letters = list(base)
+            for _ in range(rng.choice([0, 1, 1, 2, 4])):
+                letters[rng.randrange(len(letters))] = rng.choice("qxz")
+            lines.append("".join(letters))
+    long = prose(12_000, 600)
+    lines += [long, long[:40_000] + "edited" + long[40_000:]]
+    sets = [{x[i:i + 12] for i in range(max(1, len(x) - 11))} for x in lines]
+    root, close = list(range(len(lines))), 0
+    for a in range(len(lines)):
+        for b in range(max(0, a - 4), a):
+            shared = len(sets[a] & sets[b])
+            if shared >= 0.8 * (len(sets[a]) + len(sets[b]) - shared):
+                close += 1
+                root = [root[b] if r == root[a] else r for r in root] if root[b] < root[a] else [
+                    root[a] if r == root[b] else r for r in root]
+    docs = spark.createDataFrame([(k, x, 1, 2) for k, x in enumerate(lines)], "doc_id long, text string, gone int, `a.b` int")
+    found = {r.doc_id: r.first_doc for r in line_dedup.line_components(docs).collect()}
+    assert close > 200
+    assert all(root[a] == root[b] for a, b in found.items())
+    assert sum(found[k] == root[k] for k in found) >= 0.98 * len(lines)
+    kept = line_dedup.without_repeated_lines(docs)
+    assert kept.columns == docs.columns and kept.count() == len(set(found.values()))
+    assert line_dedup.line_components(docs.limit(0)).count() == 0
