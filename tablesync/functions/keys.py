@@ -37,3 +37,13 @@ def is_close(s: Column, t: Column, atol: float = COST_ATOL, rtol: float = COST_R
     ``t`` is the stored value; the test is asymmetric like NumPy's ``isclose``.
     """
     return (s == t) | (is_finite(t) & (F.abs(s - t) <= F.lit(atol) + F.lit(rtol) * F.abs(t)))
+
+
+def ranges_close(name: str, atol: float, rtol: float) -> Column:
+    """Whether every source value of a key is close to every stored one, from the smallest and largest of each side.
+
+    Reads the columns ``<name>_min``, ``<name>_max`` (source) and ``<name>_low``, ``<name>_high`` (stored).
+    The ends suffice: between them a stored value moves towards the source value by much more than its limit shrinks.
+    """
+    ends = [is_close(F.col(f"{name}_{s}"), F.col(f"{name}_{t}"), atol, rtol) for s in ("min", "max") for t in ("low", "high")]
+    return ends[0] & ends[1] & ends[2] & ends[3]

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.keys import cost_sum, is_close, key_string
+from tablesync.functions.keys import cost_sum, is_close, key_string, ranges_close
 from tablesync.spec import COMPARED_COLUMNS, KEY, SyncSpec
 
 _SIDE = "_side"
@@ -73,14 +73,10 @@ def _target_measures(tgt: DataFrame, spec: SyncSpec) -> DataFrame:
 def tolerance_changed_keys(src: DataFrame, tgt: DataFrame, spec: SyncSpec = SyncSpec()) -> DataFrame:
     """Keys on both sides where some measure pair is not close, with one flag per measure."""
     ranges, measures = _measure_ranges(src, spec)
-    paired = _target_measures(tgt, spec).distinct().join(ranges, list(spec.key), "inner")
-    flags = []
-    for name, _ in measures:
-        t = F.col(name)
-        bad = ~(is_close(F.col(f"{name}_min"), t, spec.atol, spec.rtol) & is_close(F.col(f"{name}_max"), t, spec.atol, spec.rtol))
-        flags.append(F.max(bad.cast("int")).alias(f"{name}_bad"))
-    per_key = paired.groupBy(*spec.key).agg(*flags)
-    return per_key
+    stored = _target_measures(tgt, spec).groupBy(*spec.key).agg(
+        *[f(name).alias(f"{name}_{end}") for name, _ in measures for f, end in ((F.min, "low"), (F.max, "high"))])
+    flags = [(~ranges_close(name, spec.atol, spec.rtol)).cast("int").alias(f"{name}_bad") for name, _ in measures]
+    return stored.join(ranges, list(spec.key)).select(*spec.key, *flags)
 
 
 def exact_diff_flags(src: DataFrame, tgt: DataFrame, columns: tuple[str, ...], key: tuple[str, ...] = KEY) -> DataFrame:

@@ -131,8 +131,10 @@ def undo_last_load(store: MonthStore, run_id: str) -> str | None:
     """Put the table back as it was before its last load; returns the load's run id.
 
     The months that the load replaced come back from its trash, and the files it
-    added go to the undo's own trash.  The undo is then the table's last
-    publish, so undoing again changes nothing.
+    added go to the undo's own trash.  So does the load's "applied" marker, if it
+    was an extract of a stream, which may then be applied again.  The undo is the
+    table's last publish afterwards, so undoing again changes nothing.  A load
+    that changed no row counts as the last one too.
     """
     with store.lock(run_id):
         if store.recover() == run_id:
@@ -147,6 +149,7 @@ def undo_last_load(store: MonthStore, run_id: str) -> str | None:
         for source, target in reversed(last["moves"]):
             live = target.startswith(f"{store.data}/")
             moves.append([target, f"{work}/trash{target[len(store.data):]}" if live else source])
+        moves += [[path, f"{work}/trash/_markers/{k}"] for k, (path, _) in enumerate(last["markers"])]
         marker = (f"{store.state_dir('undone')}/{last['run_id']}.done", run_id)
         store.finish_publish(store.begin_publish(run_id, "undo", work, moves=moves, months=last["months"], marker=marker))
         return last["run_id"]

@@ -185,6 +185,20 @@ def scheduled_sync_run(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return store.read()
 
 
+#: A week of daily runs, and the last full refresh before it.
+SERIES = [_dt.datetime(2025, 12, day, 13, 15, tzinfo=_dt.timezone.utc) for day in range(2, 9)]
+LAST_REFRESH = _dt.datetime(2025, 11, 4, 13, 15, tzinfo=_dt.timezone.utc)
+
+
+def scheduled_series_run(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Stored table after a week of scheduled syncs, while extracts keep arriving at the source."""
+    store = store_from_target(spark, dataset_dir, "series")
+    store.fs.write_text(R.refresh_state_path(store, "sales_main"), R.refresh_state_text(LAST_REFRESH))
+    R.run_series(spark, SERIES, tables.read_lines(spark, dataset_dir), tables.read_feed(spark, dataset_dir),
+                 tables.read_accounts(spark, dataset_dir), store)
+    return store.read()
+
+
 def delete_changed_keys(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Stored table after removing every row of a changed key (touched months rewritten)."""
     store = store_from_target(spark, dataset_dir, "delete")

@@ -11,19 +11,20 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.conform import stamp
-from tablesync.functions.keys import cost_sum, is_close
+from tablesync.functions.keys import cost_sum, ranges_close
 from tablesync.functions.refresh import last_refresh, refresh_decision
 from tablesync.operators import diff as D
 from tablesync.operators.audit import volume_check
 from tablesync.operators.enrich import conformed_snapshot
 from tablesync.plans.store import MonthStore
 from tablesync.sources.snapshot import stage_parquet
-from tablesync.spec import KEY, KEY_SCHEMA, SyncSpec
+from tablesync.spec import KEY, KEY_SCHEMA, RUNS_SCHEMA, SyncSpec
 
 def run_id_for(kind: str, at: _dt.datetime) -> str:
     return f"{kind}-{at.strftime('%Y%m%dT%H%M%S')}"
@@ -77,10 +78,9 @@ def write_tasks(rows: int, months: int = 1, parallelism: int = 1) -> int:
 def upsert_ledger(src: DataFrame, tgt: DataFrame, spec: SyncSpec = SyncSpec(), few_keys: bool = False) -> DataFrame:
     """One row per source key: source rows, stored rows and their months (NULL when new), and the changed flag.
 
-    Built from per-key aggregates only: the source is reduced to (key, count,
-    min/max of compared measures) before the stored side is joined to it.  With
-    ``few_keys`` the source's keys are known to fit a broadcast, and only stored
-    rows of these keys are aggregated.
+    Built from per-key aggregates only: each side is reduced to (key, count, smallest and largest compared
+    measures) and shuffled once, by key.  With ``few_keys`` the source's keys are known to fit a broadcast,
+    and only stored rows of these keys are aggregated.
     """
     k = list(spec.key)
     measures = []
@@ -92,21 +92,15 @@ def upsert_ledger(src: DataFrame, tgt: DataFrame, spec: SyncSpec = SyncSpec(), f
     for name, expr in measures:
         s_aggs += [F.min(expr).alias(f"{name}_min"), F.max(expr).alias(f"{name}_max")]
     s_agg = src.groupBy(*k).agg(*s_aggs)
-    t_cols = [F.col(c) for c in k] + [expr.alias(name) for name, expr in measures]
-    # Equal stored rows are counted before the join, so a key with many copies stays small.
+    # Both sides are reduced to one row per key before they are shuffled, so a key with many copies stays small.
     matched = tgt.join(F.broadcast(src.select(*k).distinct()), k, "left_semi") if few_keys else tgt
-    stored = matched.select(*t_cols, F.col("sale_month").alias("_month")).groupBy(
-        *k, "_month", *[name for name, _ in measures]).agg(F.count("*").alias("_n"))
-    paired = stored.join(s_agg.drop("s_rows"), k, "inner")
-    bad = F.lit(False)
-    for name, _ in measures:
-        t = F.col(name)
-        ok = is_close(F.col(f"{name}_min"), t, spec.atol, spec.rtol) & is_close(F.col(f"{name}_max"), t, spec.atol, spec.rtol)
-        bad = bad | ~ok
-    t_side = paired.groupBy(*k).agg(
-        F.sum("_n").alias("t_rows"), F.max(bad.cast("int")).alias("_bad"), F.collect_set("_month").alias("t_months"))
-    ledger = s_agg.select(*k, "s_rows").join(t_side, k, "left")
-    changed = F.coalesce(F.col("_bad") == 1, F.lit(False))
+    t_aggs = [F.count(F.lit(1)).alias("t_rows"), F.collect_set("sale_month").alias("t_months")]
+    for name, expr in measures:
+        t_aggs += [F.min(expr).alias(f"{name}_low"), F.max(expr).alias(f"{name}_high")]
+    ledger = src.groupBy(*k).agg(*s_aggs).join(matched.groupBy(*k).agg(*t_aggs), k, "left")
+    bad = reduce(lambda a, b: a | b, [~ranges_close(name, spec.atol, spec.rtol) for name, _ in measures], F.lit(False))
+    ledger = ledger.select(*k, "s_rows", "t_rows", "t_months", bad.alias("_bad"))
+    changed = F.col("t_rows").isNotNull() & F.coalesce("_bad", F.lit(False))
     if spec.exact:
         flags = D.exact_diff_flags(src, tgt, spec.exact, spec.key)
         any_diff = F.lit(False)
@@ -146,6 +140,8 @@ def apply_upsert(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime, run
     are brought up to date, for its next load.
     """
     work = work or store.new_attempt(run_id)
+    if not store.exists():
+        store.create()
     k = list(spec.key)
     tgt = store.read()
     ledger = save_ledger(upsert_ledger(src, tgt, spec, few_keys), f"{work}/keys")
@@ -160,8 +156,7 @@ def apply_upsert(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime, run
     metrics = ledger_metrics(ledger, sum(month_rows.values()))
     store.write_state_row("upsert_metrics", metrics, run_id)
     if not hits and not metrics["inserted_rows"]:
-        if marker:
-            store.fs.write_text(*marker)
+        _publish_nothing(store, run_id, work, marker)
         return metrics
     content = store.survivors(tgt, hits, changed, spec.key).unionByName(inserted) if hits else inserted
     stay = [month_rows[m] for m in hits]
@@ -176,6 +171,12 @@ def apply_upsert(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime, run
     return metrics
 
 
+def _publish_nothing(store: MonthStore, run_id: str, work: str, marker: tuple[str, str] | None) -> None:
+    """Record a load that changes no row as the table's last one, so that an undo finds it and not the one before."""
+    store.finish_publish(store.begin_publish(run_id, "files", work, marker=marker))
+    store.cleanup(work)
+
+
 def _recount(store: MonthStore, month_rows: dict[int, int], months: list[int]) -> None:
     """Bring the row counts of the given months up to date."""
     now = store.month_rows(months)
@@ -258,6 +259,8 @@ def apply_insert_only(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime
     ``month_rows`` is as in :func:`apply_upsert`.
     """
     work = work or store.new_attempt(run_id)
+    if not store.exists():
+        store.create()
     k = list(key)
     tgt = store.read()
     s_counts = D.key_counts(src, key, "s_rows")
@@ -274,8 +277,7 @@ def apply_insert_only(store: MonthStore, src: DataFrame, loaded_at: _dt.datetime
                    target_rows_after=before + full["new_rows"], has_new=full["new_keys"] > 0)
     store.write_state_row("insert_only_metrics", metrics, run_id)
     if not metrics["inserted_rows"]:
-        if marker:
-            store.fs.write_text(*marker)
+        _publish_nothing(store, run_id, work, marker)
         return metrics
     staged = f"{work}/staged"
     rows_in = metrics["inserted_rows"]
@@ -312,8 +314,6 @@ def run_upsert(spark: SparkSession, lines: DataFrame, accounts: DataFrame, store
     with store.lock(run_id):
         if store.recover() == run_id:
             return  # the same run had stopped while publishing; it is now complete
-        if not store.exists():
-            store.create()
         record_volume(store, lines, loaded_at, run_id)
         work = store.new_attempt(run_id)
         snap = conformed_snapshot(lines, accounts, spec.how, max_broadcast_rows=spec.max_broadcast_rows)
@@ -329,8 +329,6 @@ def run_insert_only(spark: SparkSession, lines: DataFrame, accounts: DataFrame,
     with store.lock(run_id):
         if store.recover() == run_id:
             return
-        if not store.exists():
-            store.create()
         record_volume(store, lines, loaded_at, run_id)
         work = store.new_attempt(run_id)
         src = stage_snapshot(store, work, conformed_snapshot(lines, accounts, how))
@@ -420,6 +418,34 @@ def run_scheduled(spark: SparkSession, runs: DataFrame, lines: DataFrame, accoun
     return decision
 
 
+def source_at(lines: DataFrame, feed: DataFrame, at: _dt.datetime, key: tuple[str, ...] = KEY) -> DataFrame:
+    """The source as known at a given time: for every key all rows of its latest delivery.
+
+    The first delivery are the ``lines``; each extract of the ``feed`` that had arrived by then is a later one.
+    Keys are compared as delivered, and missing parts are equal.  Only keys of the feed are grouped; all
+    other lines pass unchanged.
+    """
+    arrived = feed.where(F.col("extracted_at") <= F.lit(utc(at)))
+    latest = arrived.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(F.max("extract_no").alias("_latest"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key])
+    newest = arrived.join(latest, same & (F.col("extract_no") == F.col("_latest")), "left_semi")
+    return lines.join(latest, same, "left_anti").unionByName(newest.select(*lines.columns))
+
+
+def run_series(spark: SparkSession, times: list[_dt.datetime], lines: DataFrame, feed: DataFrame, accounts: DataFrame,
+               store: MonthStore, dataset: str = "sales_main") -> list[dict]:
+    """The scheduled syncs of a table at the given times, in order, each over the source as it was then.
+
+    Each run reads the saved refresh state anew, decides between full refresh and incremental insert, and records
+    its mode and reason.  Returns the decisions.
+    """
+    decisions = []
+    for n, at in enumerate(times, 1):
+        run = spark.createDataFrame([(n, dataset, at.replace(tzinfo=None), None, None)], RUNS_SCHEMA)
+        decisions.append(run_scheduled(spark, run, source_at(lines, feed, at), accounts, store, dataset))
+    return decisions
+
+
 def delete_keys(store: MonthStore, keys: DataFrame, run_id: str, key: tuple[str, ...] = KEY) -> None:
     """Remove every stored row whose key is listed, rewriting only the months that hold them."""
     with store.lock(run_id):
