@@ -27,8 +27,8 @@ WINDOW = 3
 SURGE = 0.1
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|title|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S | re.I)
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|title|textarea|iframe)\b[^<>]*+>.*?(?:</\1\s*>|$)"
+    r"""|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?][^<>]*+>""", re.S | re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 # Elements that hold page furniture, and words that name it in class, id or role.
 _FURNITURE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "fieldset"}
@@ -38,6 +38,8 @@ _FURNITURE_WORDS = {
     "navigation", "newsletter", "notice", "notices", "overlay", "popup", "promo", "promotion", "related", "replies", "search",
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+# A class name that starts or ends so says what is beside the text or what kind of article it is, as in "has-sidebar".
+_BESIDE, _ARTICLE = {"has", "no", "with", "without"}, "article"
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s",
     "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -53,13 +55,16 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if "=" not in attributes or in_article and tag == "header":
         return False
-    names = " ".join(m.strip("\"'") for m in _NAMED.findall(attributes))
-    return not _FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+    for name in " ".join(m.strip("\"'") for m in _NAMED.findall(attributes)).split():
+        words = re.findall("[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+        if words and words[0] not in _BESIDE and words[-1] != _ARTICLE and not _FURNITURE_WORDS.isdisjoint(words):
+            return True
+    return False
 
 
-def blocks(page: str) -> list[tuple[str, int, int]]:
+def blocks(page: str, in_form: bool = False) -> list[tuple[str, int, int]]:
     """The text blocks of a page outside its furniture: text, length that counts, and the number of the
-    outermost marked article it lies in, or 0."""
+    outermost marked article it lies in, or 0.  With ``in_form`` the text of forms counts, but not their fields."""
     out: list[tuple[str, int, int]] = []
     parts: list[str] = []
     linked = 0  # characters of link text in the current block
@@ -85,6 +90,8 @@ def blocks(page: str) -> list[tuple[str, int, int]]:
         if not m[3]:
             continue
         ending, tag = bool(m[2]), m[3].lower()
+        if in_form and tag == "form":
+            continue
         if tag in _INLINE and not (not ending and tag != "a" and _is_furniture(tag, m[4], article > 0)) and tag != skipped:
             link = not ending if tag == "a" else link
             continue
@@ -133,8 +140,11 @@ def stretches(lengths: list[int], window: int = WINDOW) -> list[tuple[int, int,
 
 
 def main_text(page: str, window: int = WINDOW) -> str:
-    """The article of a page, its blocks joined by blanks; empty if there is none."""
-    found = blocks(page)
+    """The article of a page, its blocks joined by blanks; empty if there is none.
+
+    Some pages stand in one form from top to bottom; its text counts if there is no other.
+    """
+    found = blocks(page) or blocks(page, in_form=True)
     groups = {mark: list(group) for mark, group in groupby(sorted(found, key=lambda b: b[2]), lambda b: b[2])}
     plain = groups.pop(0, [])
     articles = [(_densest([own for _, own, _ in group], window), group) for group in groups.values()]

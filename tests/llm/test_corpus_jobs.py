@@ -1,6 +1,7 @@
 """Corpus jobs on small made-up texts, against plain Python versions of the same rules."""
 
 import random
+import time
 import zlib
 
 import numpy as np
@@ -255,3 +256,15 @@ def test_similar_lines_match_all_pairs(spark):
     kept = line_dedup.without_repeated_lines(docs)
     assert kept.columns == docs.columns and kept.count() == len(set(found.values()))
     assert line_dedup.line_components(docs.limit(0)).count() == 0
+
+
+def test_article_survives_its_wrappers_and_broken_markup():
+    story = "<p>" + "A long paragraph that belongs to the made-up story. " * 5 + "</p>"
+    for wrapper in ('<div class="has-sidebar">%s</div>', '<div class="no-comments">%s</div>',
+                    '<section class="job-search-article">%s</section>', '<form action="x"><div>%s<button>Send</button></div></form>'):
+        text = main_text(f"<html><body>{wrapper % (story * 3)}</body></html>")
+        assert text.count("belongs") == 15 and "Send" not in text
+    start = time.monotonic()
+    for broken in ("<a", '<a "', "<script", "<!", '<a b="'):
+        main_text(broken * (100_000 // len(broken)))
+    assert time.monotonic() - start < 5
