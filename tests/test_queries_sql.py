@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablesync.plans import corrections, diffs, jobs, reports, snapshot
+from tablesync.plans import corrections, difference, diffs, history, jobs, reports, snapshot
 from tests.duckdb_check import compare, dataset_dir, duck
 
 CASES = [
@@ -56,6 +56,8 @@ CASES = [
     (corrections.repeated_load_cleanup, corrections.REPEATED_LOAD_CLEANUP_SQL),
     (corrections.undo_upsert_run, corrections.UNDO_UPSERT_SQL),
     (corrections.margin_restatement, corrections.MARGIN_RESTATEMENT_SQL),
+    (difference.differential_refresh_run, difference.DIFFERENTIAL_REFRESH_SQL),
+    (history.line_history_build, history.LINE_HISTORY_SQL),
 ]
 
 # Queries that read sold_at of the source fail on lines without a sale time,

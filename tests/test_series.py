@@ -1,11 +1,11 @@
-"""A week of scheduled syncs, loads that change nothing, and undo of the right load."""
+"""A week of scheduled syncs, refresh by difference, line history, loads that change nothing, and undo of the right load."""
 
 import datetime as dt
 import json
 
 import pandas as pd
 
-from tablesync.plans import corrections, jobs, text_extract
+from tablesync.plans import corrections, difference, history, jobs, text_extract
 from tablesync.plans import runs as R
 from tablesync.plans.store import MonthStore, workspace
 from tablesync.spec import FEED_SCHEMA, TEXT_EXTRACT_SCHEMA
@@ -94,3 +94,31 @@ def test_an_undone_extract_can_be_applied_again(spark):
     assert held(store) == before and not apply.applied(1)
     apply(batch, 0)
     assert held(store) == loaded and len(loaded) == 2
+
+
+def test_refresh_by_difference_keeps_the_oldest_equal_rows_and_settles(spark):
+    early, late = NOW - dt.timedelta(days=300), NOW - dt.timedelta(days=200)
+    old = dt.datetime(2024, 1, 5)
+    rows = [stored(doc=1, created_at=late), stored(doc=1, created_at=early), stored(doc=2, created_at=early), stored(doc=3, sold_at=old)]
+    store = new_store(spark, rows, "difference")
+    lines = lines_df(spark, [line(doc=1), line(doc=2), line(doc=2), line(doc=4)])
+    untouched = None
+    for day in range(2):
+        difference.refresh_by_difference(spark, lines, accounts_df(spark), store, NOW + dt.timedelta(days=day))
+        now = sorted((r.document_id, r.created_at.astimezone(dt.timezone.utc)) for r in store.read().collect())
+        assert now == [(1, early), (2, early), (2, NOW), (4, NOW)]
+        files = store.data_files(store.month_dir(store.data, 202503))
+        assert untouched in (None, files)  # the second refresh finds nothing to write
+        untouched = files
+    assert store.months() == [202503]
+    assert "2025-12-02T05:15:00" in store.fs.read_text(R.refresh_state_path(store, "sales_main"))
+
+
+def test_line_history_starts_a_version_only_when_the_rows_change(spark):
+    lines = lines_df(spark, [line(doc=1), line(doc=1), line(doc=None)])
+    sent = [(1, line(doc=1)), (2, line(doc=1, title="new")), (2, line(doc=1)), (3, line(doc=1)), (3, line(doc=None, title=None)), (4, line(doc=1))]
+    at = [NOW + dt.timedelta(hours=n) for n in range(5)]
+    arriving = spark.createDataFrame([(n, at[n], *[r[f.name] for f in FEED_SCHEMA.fields[2:]]) for n, r in sent], FEED_SCHEMA)
+    found = history.line_history(lines, arriving, at[0]).select("document_id", "item_title", "from_delivery", "to_delivery").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        (1, "item", 0, 2), (1, "item", 2, 3), (1, "new", 2, 3), (1, "item", 3, None), (None, "item", 0, 3), (None, None, 3, None)], key=str)
