@@ -143,7 +143,7 @@ def undo_last_load(store: MonthStore, run_id: str) -> str | None:
         if last is None or last["kind"] == "undo":
             return None
         if last["kind"] != "files":
-            raise ValueError(f"run {last['run_id']} replaced the whole table and cannot be undone by month")
+            raise ValueError(f"run {last['run_id']} was not published month by month and cannot be undone so")
         work = store.new_attempt(run_id)
         moves = []
         for source, target in reversed(last["moves"]):

@@ -8,6 +8,7 @@ import pandas as pd
 from tablesync.plans import corrections, difference, history, jobs, text_extract
 from tablesync.plans import runs as R
 from tablesync.plans.store import MonthStore, workspace
+from tablesync.plans.versions import VersionedStore
 from tablesync.spec import FEED_SCHEMA, TEXT_EXTRACT_SCHEMA
 from tablesync.streaming import feed
 from tests import brute_force as ref
@@ -122,3 +123,24 @@ def test_line_history_starts_a_version_only_when_the_rows_change(spark):
     found = history.line_history(lines, arriving, at[0]).select("document_id", "item_title", "from_delivery", "to_delivery").collect()
     assert sorted(map(tuple, found), key=str) == sorted([
         (1, "item", 0, 2), (1, "item", 2, 3), (1, "new", 2, 3), (1, "item", 3, None), (None, "item", 0, 3), (None, None, 3, None)], key=str)
+
+
+def test_versioned_table_equals_the_plain_one_after_each_kind_of_load(spark):
+    rows = [stored(doc=1), stored(doc=2, sold_at=dt.datetime(2024, 1, 5)), stored(doc=3, sold_at=dt.datetime(2024, 2, 5))]
+    plain = new_store(spark, rows, "plain")
+    table = VersionedStore(spark, workspace(spark, "versions") + "/t")
+    table.adopt(target_df(spark, rows))
+    first, content = table.read(), held(table)
+    lines = lines_df(spark, [line(doc=1, cost_total=70), line(doc=2, cost_total=70), line(doc=4), line(doc=5, sold_at=dt.datetime(2023, 1, 5))])
+    more, accounts = lines_df(spark, [line(doc=6)]), accounts_df(spark)
+    for store in (plain, table):
+        R.run_upsert(spark, lines, accounts, store, NOW)
+    second, after = table.read(), held(table)
+    assert after == held(plain) and table.months() == [202301, 202402, 202503]
+    for store in (plain, table):
+        R.run_insert_only(spark, more, accounts, store, NOW)
+    assert held(table) == held(plain) and table.month_rows() == plain.month_rows()
+    for store in (plain, table):
+        R.run_full_refresh(spark, lines, accounts, store, NOW)
+    assert held(table) == held(plain)
+    assert sorted(map(tuple, first.collect())) == content and sorted(map(tuple, second.collect())) == after
