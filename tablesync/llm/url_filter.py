@@ -4,12 +4,17 @@ Each host's paths form a tree.  Path segments that vary, such as numbers or
 rare names, become wildcards.  Addresses that a rule decides are the labelled
 examples: a template's blocked share is smoothed with its parent's, and a branch
 that does not differ significantly from its parent is merged into it.  An
-address is blocked if its template is almost purely blocked.  Everything
-runs as built-in Spark expressions.
+address is blocked if its template is almost purely blocked.
+
+The tree grows level by level.  A template grows on while it holds several
+paths and any labelled address, since otherwise nothing below it could be told
+apart.  Everything runs as built-in Spark expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +23,7 @@ from tablesync.llm.corpus import read, saved
 #: (host, path, verdict): a rule fits its host, all subdomains, and all paths that start with its path.
 RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
          ("com", "/fr/", "allow"), ("com", "/de/", "block"))
-#: Levels of the tree; deeper segments share one wildcard.
-DEPTH = 4
-#: A segment is kept as it is if it holds this share of its siblings' addresses, and at least a few.
+#: A segment is kept as it is if it holds this share of its siblings' addresses, and at least a few; so many a template needs to grow.
 MIN_SHARE = 0.02
 MIN_ADDRESSES = 5
 #: How many labelled addresses the parent's share counts for.
@@ -46,43 +49,41 @@ def rule_for(rules=RULES) -> tuple[Column, Column]:
     return name, verdict
 
 
-def templates(paths: DataFrame) -> DataFrame:
-    """Add ``t0`` to ``t{DEPTH}``, the templates of each path from its host down.
-
-    ``paths`` has one row per ``host`` and ``path`` with ``n`` addresses.
-    """
-    segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    rows = paths.withColumn("segments", segments).withColumn("t0", F.col("host"))
-    for d in range(1, DEPTH + 1):
-        last = F.lit("/**") if d == DEPTH else None
-        here = F.get("segments", F.lit(d - 1))
-        rows = rows.withColumn("s", F.when(here.rlike("[0-9]"), "*").otherwise(here))
-        branches = rows.where("s is not null").groupBy(f"t{d - 1}", "s").agg(F.sum("n").alias("here"))
-        level = branches.groupBy(f"t{d - 1}").agg(F.sum("here").alias("all"))
-        rare = branches.join(level, f"t{d - 1}").where(
-            (F.col("here") < MIN_ADDRESSES) | (F.col("here") < MIN_SHARE * F.col("all"))).select(f"t{d - 1}", "s", F.lit(True).alias("rare"))
-        step = last if last is not None else F.concat(F.lit("/"), F.when(F.col("rare"), "*").otherwise(F.col("s")))
-        rows = rows.join(rare, [f"t{d - 1}", "s"], "left").withColumn(
-            f"t{d}", F.when(F.col("s").isNull(), F.col(f"t{d - 1}")).otherwise(F.concat(f"t{d - 1}", step))).drop("rare", "s")
-    return rows.drop("segments")
+def _grown(rows: DataFrame) -> DataFrame:
+    """Append the next segment to each path's ``template``; numbered and rare ones become wildcards."""
+    first = F.col("rest")[0]
+    rows = rows.withColumns({"s": F.when(first.rlike("[0-9]"), "*").otherwise(first), "rest": F.slice("rest", 2, F.size("rest"))})
+    branches = rows.groupBy("template", "s").agg(F.sum("n").alias("here"))
+    level = branches.groupBy("template").agg(F.sum("here").alias("all"))
+    rare = branches.join(level, "template").where((F.col("here") < MIN_ADDRESSES) | (F.col("here") < MIN_SHARE * F.col("all"))).select(
+        "template", "s", F.lit(True).alias("rare"))
+    step = F.when(F.col("rare"), "*").otherwise(F.col("s"))
+    return rows.join(rare, ["template", "s"], "left").withColumn("template", F.concat("template", F.lit("/"), step)).drop("s", "rare")
 
 
 def blocked_share(paths: DataFrame) -> DataFrame:
-    """``(host, path, purity)``: the smoothed blocked share of each path's template.
+    """``(host, path, template, purity)``: each path's template and the smoothed blocked share of it.
 
-    ``paths`` has ``n``, ``labelled`` and ``blocked`` addresses per path.
+    ``paths`` has one row per ``host`` and ``path`` with its ``n``, ``labelled`` and ``blocked`` addresses.
     """
-    rows = saved(templates(paths), "templates")
-    total = rows.agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l")).first()
-    rows = rows.withColumn("purity", F.lit((total.b or 0) / max(total.l or 0, 1)))
-    for d in range(DEPTH + 1):
-        known = rows.groupBy(f"t{d}").agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l")).where("l > 0")
-        above = F.col("purity")
-        chance = 2 * F.sqrt(F.col("l") * above * (1 - above))
-        own = (F.col("b") + SMOOTHING * above) / (F.col("l") + SMOOTHING)
-        differs = F.abs(F.col("b") - F.col("l") * above) > chance
-        rows = rows.join(known, f"t{d}", "left").withColumn("purity", F.when(differs, own).otherwise(above)).drop("b", "l")
-    return rows.select("host", "path", "purity")
+    total = paths.agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l")).first()
+    rows = paths.withColumns({"rest": F.filter(F.split("path", "/"), lambda s: s != ""), "template": F.col("host"),
+                              "purity": F.lit((total.b or 0) / max(total.l or 0, 1))})
+    above = F.col("purity")
+    differs = F.abs(F.col("b") - F.col("l") * above) > 2 * F.sqrt(F.col("l") * above * (1 - above))
+    own = (F.col("b") + SMOOTHING * above) / (F.col("l") + SMOOTHING)
+    levels = []
+    while True:
+        nodes = rows.groupBy("template").agg(
+            F.sum("blocked").alias("b"), F.sum("labelled").alias("l"), F.sum("n").alias("addresses"), F.count("*").alias("paths"))
+        grows = (F.size("rest") > 0) & (F.col("l") > 0) & (F.col("paths") > 1) & (F.col("addresses") >= MIN_ADDRESSES)
+        level = saved(rows.join(nodes, "template").withColumns({"purity": F.when(differs, own).otherwise(above), "grows": grows}).drop(
+            "b", "l", "addresses", "paths"), "level")
+        levels.append(level.where("not grows").select("host", "path", "template", "purity"))
+        rows = level.where("grows").drop("grows")
+        if rows.isEmpty():
+            return reduce(DataFrame.unionByName, levels)
+        rows = _grown(rows)
 
 
 def judge(pages: DataFrame, keep: list[str], rules=RULES) -> DataFrame:
@@ -96,7 +97,7 @@ def judge(pages: DataFrame, keep: list[str], rules=RULES) -> DataFrame:
         "*", name.alias("rule"), verdict.alias("ruled"))
     paths = rows.groupBy("host", "path").agg(
         F.count("*").alias("n"), F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("blocked"))
-    share = blocked_share(paths)
+    share = blocked_share(saved(paths, "paths")).drop("template")
     learned = F.when(F.col("purity") >= MIN_PURITY, "block").otherwise("allow")
     return rows.join(share, ["host", "path"], "left").select(
         "page.*", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"), "purity")

@@ -268,3 +268,56 @@ def test_article_survives_its_wrappers_and_broken_markup():
     for broken in ("<a", '<a "', "<script", "<!", '<a b="'):
         main_text(broken * (100_000 // len(broken)))
     assert time.monotonic() - start < 5
+
+
+def plain_purities(paths, rules):
+    """Blocked share of each (host, path) by the template tree, grown node by node in plain Python."""
+    def says(host, path):
+        fits = [(len(h + p), v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        return max(fits)[1] if fits else None
+
+    found = {}
+
+    def grow(node, above, depth):
+        labels = [says(h, p) for (h, p), n in node.items() for _ in range(n)]
+        known, blocked = sum(x is not None for x in labels), labels.count("block")
+        if known and abs(blocked - known * above) > 2 * (known * above * (1 - above)) ** 0.5:
+            above = (blocked + 4 * above) / (known + 4)
+        ends = {k: n for k, n in node.items() if len(k[1].split("/")) - 1 <= depth}
+        rest = {k: n for k, n in node.items() if k not in ends}
+        if not known or len(node) < 2 or len(labels) < 5:
+            ends, rest = node, {}
+        found.update(dict.fromkeys(ends, above))
+        branches = {}
+        for (h, p), n in rest.items():
+            segment = p.split("/")[depth + 1]
+            branches.setdefault("*" if any(c.isdigit() for c in segment) else segment, {})[h, p] = n
+        held = {s: sum(b.values()) for s, b in branches.items()}
+        children = {}
+        for s, b in branches.items():
+            children.setdefault("*" if held[s] < 5 or held[s] < 0.02 * sum(held.values()) else s, {}).update(b)
+        for b in children.values():
+            grow(b, above, depth + 1)
+
+    labels = [says(h, p) for (h, p), n in paths.items() for _ in range(n)]
+    start = labels.count("block") / max(1, sum(x is not None for x in labels))
+    for host in {h for h, _ in paths}:
+        grow({k: n for k, n in paths.items() if k[0] == host}, start, 0)
+    return found
+
+
+def test_learned_verdicts_equal_a_plain_tree_also_at_level_five(spark):
+    rng = random.Random(12)
+    rules = [("a.com", "/x/y/z/w/spam/1", "block"), ("a.com", "/x/y/z/w/good/1", "allow"), ("b.com", "/news", "allow")]
+    urls = [f"http://a.com/x/y/z/w/{kind}/{k}{rng.randrange(10)}" for kind in ("spam", "good") for k in (1, 1, 1, 2) for _ in range(8)]
+    urls += [f"http://b.com/{rng.choice(['news', 'shop', 'rare%d' % k])}/{'/'.join(rng.choices('pqr', k=rng.randrange(1, 7)))}" for k in range(60)]
+    pages = spark.createDataFrame([(k, u, "x") for k, u in enumerate(urls)], "page_id long, url string, purity string")
+    rows = url_filter.judge(pages, ["page_id"], rules).collect()
+    paths = {}
+    for r in rows:
+        paths[r.host, r.path] = paths.get((r.host, r.path), 0) + 1
+    want = plain_purities(paths, rules)
+    assert all(abs(r.purity - want[r.host, r.path]) < 1e-9 for r in rows)
+    learned = {r.path.split("/")[5]: r.verdict for r in rows if r.host == "a.com" and r.rule is None}
+    assert learned == {"spam": "block", "good": "allow"}
+    assert url_filter.judge(pages.limit(0), ["page_id"], rules).count() == 0
