@@ -13,6 +13,8 @@ Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,27 +34,63 @@ VALUE = (r"(?<![A-Za-z0-9])(?:[0-9]++(?:(?:[\x20-]|\x20?\([0-9]++\)\x20?)[0-9]++
 #: A word without digits, with the white space and marks before it and the marks after it.
 WORD = r"^(\s*+[^\p{L}\s]*+)(\p{L}++(?:[._@+-]\p{L}++)*+)(\S*+)$"
 ROUNDS = 3
+#: Arrays are worked through in blocks of this many elements.
+BLOCK = 256
 #: A pattern must surround so many different known values before it is trusted at all.
 MIN_SUPPORT = 3
 MIN_TRUST = 0.8
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` elements; an empty array gives one empty block."""
+    last = F.call_function("div", F.greatest(F.size(items) - 1, F.lit(0)), F.lit(BLOCK))
+    return F.transform(F.sequence(F.lit(0).cast("long"), last), lambda k: F.slice(items, (k * BLOCK + 1).cast("int"), F.lit(BLOCK)))
+
+
+def sums_before(lengths: Column) -> Column:
+    """For each element, the sum of those before it.
+
+    Appending copies an array, so sums are gathered block by block, which keeps texts with very many matches fast.
+    """
+    def add(acc: Column, x: Column) -> Column:
+        return F.struct((acc["at"] + x).alias("at"), F.array_append(acc["out"], acc["at"]).alias("out"))
+
+    def add_block(acc: Column, block: Column) -> Column:
+        start = F.struct(acc["at"].alias("at"), F.expr("cast(array() as array<int>)").alias("out"))
+        return _let(F.aggregate(block, start, add), lambda done: F.struct(
+            done["at"].alias("at"), F.array_append(acc["out"], done["out"]).alias("out")))
+
+    none = F.expr("struct(0 as at, cast(array() as array<array<int>>) as out)")
+    return _let(lengths, lambda all_: F.aggregate(_blocks(all_), none, add_block, lambda acc: F.flatten(acc["out"])))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All matches as an array of structs: start, end (code points, exclusive), value, and the text before and after."""
-    gaps = F.split(text, pattern, -1)
-    parts = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"), gaps.alias("before"),
-                         F.slice(gaps, F.lit(2), F.greatest(F.size(gaps) - 1, F.lit(0))).alias("after"))
-    empty = F.expr("struct(0 as at, cast(array() as array<struct<start:int,end:int,value:string,before:string,after:string>>) as out)")
+    found = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"), F.split(text, pattern, -1).alias("gaps"))
+
+    def placed(f: Column) -> Column:
+        lengths = F.transform(f["values"], lambda v, k: F.length(F.get(f["gaps"], k)) + F.length(v))
+        return _let(sums_before(lengths), lambda sums: F.transform(f["values"], lambda v, k: _let(
+            F.get(sums, k) + F.length(F.get(f["gaps"], k)), lambda start: F.struct(
+                start.alias("start"), (start + F.length(v)).alias("end"), v.alias("value"),
+                F.get(f["gaps"], k).alias("before"), F.get(f["gaps"], k + 1).alias("after")))))
+
+    return _let(found, placed)
 
-    def add(acc: Column, part: Column) -> Column:
-        start = acc["at"] + F.length(part["before"])
-        end = start + F.length(part["value"])
-        return F.struct(end.alias("at"), F.array_append(acc["out"], F.struct(
-            start.alias("start"), end.alias("end"), part["value"].alias("value"), part["before"].alias("before"),
-            part["after"].alias("after"))).alias("out"))
 
-    whole = F.filter(parts, lambda p: p["value"].isNotNull())
-    return F.aggregate(whole, empty, add, lambda acc: acc["out"])
+def _apart(values: Column, known: Column) -> Column:
+    """The values that overlap no known span.  Whole blocks of known spans are passed over by their ends."""
+    def clear(blocks: Column) -> Column:
+        return F.filter(values, lambda v: ~F.coalesce(F.exists(blocks, lambda b: (b["first"] < v["end"]) & (b["last"] > v["start"]) & F.exists(
+            b["spans"], lambda s: (s["start"] < v["end"]) & (s["end"] > v["start"]))), F.lit(False)))
+
+    return _let(F.transform(_blocks(known), lambda part: F.struct(
+        F.array_min(part["start"]).alias("first"), F.array_max(part["end"]).alias("last"), part.alias("spans"))), clear)
 
 
 def _digits(value: Column) -> Column:
@@ -81,14 +119,20 @@ def _context(text: Column, pattern: str) -> Column:
     return F.regexp_replace(F.lower(F.regexp_extract(text, pattern, 1)), r"\s+", " ")
 
 
+def _patterns_of(left: Column, right: Column, around: Column) -> Column:
+    """Hashes of the contexts on the left, on the right and on both sides; null where there is none."""
+    return F.array(*[F.when(F.length(c) > 2, F.xxhash64(F.lit(side), c)) for side, c in enumerate((left, right, around))])
+
+
 def _occurrence(kind: Column, m: Column) -> Column:
-    """A match with its kind, its value without the marks that group a number's digits, and the words around it."""
+    """A match with its kind, its value without the marks that group a number's digits, and the patterns around it."""
     grouped = m["value"].rlike(r"^[0-9\x20()+-]+$") | kind.isin(list(KINDS).index("card"), list(KINDS).index("phone"))
     return F.struct(
         kind.alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
         F.when(grouped, _digits(m["value"])).otherwise(F.lower(m["value"])).alias("value"),
-        _context(m["before"], r"(\S++\s++\S++)\s*+$").alias("left"), _context(m["after"], r"^\s*+(\S++\s++\S++)").alias("right"),
-        F.concat_ws(" _ ", _context(m["before"], r"(\S++)\s*+$"), _context(m["after"], r"^\s*+(\S++)")).alias("around"))
+        _patterns_of(
+            _context(m["before"], r"(\S++\s++\S++)\s*+$"), _context(m["after"], r"^\s*+(\S++\s++\S++)"),
+            F.concat_ws(" _ ", _context(m["before"], r"(\S++)\s*+$"), _context(m["after"], r"^\s*+(\S++)"))).alias("patterns"))
 
 
 def _found(kind: str) -> Column:
@@ -97,19 +141,27 @@ def _found(kind: str) -> Column:
     return F.transform(valid, lambda m: _occurrence(F.lit(list(KINDS).index(kind)), m))
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``row``, which names the text.  Equal texts share a name, as they hold the same spans."""
+    return docs.select("doc_id", text_of().alias("text")).withColumn(
+        "row", F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")))
+
+
 def mark(docs: DataFrame) -> DataFrame:
-    """One row per document: ``row``, ``doc_id``, ``text``, the ``known`` identifiers and the ``values`` that might be some."""
-    text = docs.select("doc_id", text_of().alias("text")).withColumn("row", F.monotonically_increasing_id())
-    none = F.expr("cast(array() as array<struct<kind:int,start:int,end:int,value:string,left:string,right:string,around:string>>)")
-    values = F.transform(matches(F.col("text"), VALUE), lambda m: _occurrence(F.lit(None).cast("int"), m))
-    return text.select("row", "doc_id", "text", F.when(F.col("text").rlike("[0-9@]"), F.concat(*[_found(k) for k in KINDS])).otherwise(none).alias("known"),
-                       F.when(F.col("text").rlike("[0-9]"), values).otherwise(none).alias("values"))
+    """One row per document: ``row``, ``doc_id``, the ``known`` identifiers and the ``values`` apart from them that might be some."""
+    none = F.expr("cast(array() as array<struct<kind:int,start:int,end:int,value:string,patterns:array<bigint>>>)")
+    known = F.when(F.col("text").rlike("[0-9@]"), F.concat(*[_found(k) for k in KINDS])).otherwise(none)
+
+    def with_values(k: Column) -> Column:
+        values = F.transform(_apart(matches(F.col("text"), VALUE), k), lambda m: _occurrence(F.lit(None).cast("int"), m))
+        return F.struct(k.alias("known"), F.when(F.col("text").rlike("[0-9]"), values).otherwise(none).alias("values"))
+
+    return _rows(docs).select("row", "doc_id", _let(known, with_values).alias("m")).select("row", "doc_id", "m.known", "m.values")
 
 
 def _patterns(occurrences: DataFrame, *keep: str) -> DataFrame:
-    """A row for each context of each occurrence."""
-    contexts = F.array(*[F.when(F.length(c) > 2, F.concat(F.lit(f"{c}:"), F.col(c))) for c in ("left", "right", "around")])
-    return occurrences.select(*keep, F.explode(contexts).alias("pattern")).where("pattern is not null")
+    """A row for each pattern around each occurrence."""
+    return occurrences.select(*keep, F.explode("patterns").alias("pattern")).where("pattern is not null")
 
 
 def _any_holds() -> Column:
@@ -120,8 +172,7 @@ def _any_holds() -> Column:
 def trusted(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(value, kind)`` of learned values, and the trust ``p`` in each ``(pattern, kind)``.
 
-    ``occurrences`` has ``value``, ``kind`` (null if unknown) and the contexts
-    ``left``, ``right`` and ``around``.
+    ``occurrences`` has ``value``, ``kind`` (null if unknown) and the ``patterns`` around it.
     """
     return _bootstrap(_patterns(occurrences, "value"), occurrences.where("kind is not null").select("value", "kind"))
 
@@ -143,62 +194,65 @@ def _bootstrap(edges: DataFrame, seeds: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def trusted_values(occurrences: DataFrame) -> DataFrame:
-    """``(value, kind)`` of values that no format matched but whose contexts are those of known identifiers."""
-    return trusted(occurrences)[0]
+    """``(value, kind)`` of values that no format matched but whose contexts are those of known identifiers.
+
+    ``occurrences`` has ``value``, ``kind`` (null if unknown) and the contexts ``left``, ``right`` and ``around`` as text.
+    """
+    contexts = [F.col(c) for c in ("left", "right", "around")]
+    return trusted(occurrences.select("value", "kind", _patterns_of(*contexts).alias("patterns")))[0]
 
 
 def _bits(pattern: Column) -> tuple[Column, Column]:
     """The place of a pattern in a bitmap of 65,536 rows of 64 bits."""
-    h = F.xxhash64(pattern)
-    return h.bitwiseAND(F.lit(0xFFFF)), F.call_function(
-        "shiftleft", F.lit(1).cast("long"), F.shiftright(h, 16).bitwiseAND(F.lit(63)).cast("int"))
+    return pattern.bitwiseAND(F.lit(0xFFFF)), F.call_function(
+        "shiftleft", F.lit(1).cast("long"), F.shiftright(pattern, 16).bitwiseAND(F.lit(63)).cast("int"))
 
 
-def trusted_words(marked: DataFrame, known: DataFrame) -> DataFrame:
+def trusted_words(texts: DataFrame, known: DataFrame) -> DataFrame:
     """``(row, kind, start, end)`` of words without digits whose contexts are those of ``known`` identifiers.
 
     A common word is judged by each place it stands in, not by all of them.
+    ``texts`` has ``row`` and ``text``; it is read once, and never shuffled.
     """
     seen = saved(_patterns(known, "value", "kind").distinct(), "seen")
     induced = saved(seen.select("value", "pattern").distinct().groupBy("pattern").agg(F.count("*").alias("n")).where(
         F.col("n") >= MIN_SUPPORT).select("pattern"), "induced")
 
-    near = lambda i, by: F.btrim(F.get("tokens", i + by), F.lit(" \t\r\n"))
-    words = marked.select("row", F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0)).alias("tokens")).select(
-        "row", F.inline(F.transform("tokens", lambda w, i: F.struct(
-            i.alias("at"), w.alias("word"), near(i, -2).alias("l2"), near(i, -1).alias("l1"), near(i, 1).alias("r1"), near(i, 2).alias("r2")))))
+    def placed(tokens: Column) -> Column:
+        near = lambda i, by: F.btrim(F.get(tokens, i + by), F.lit(" \t\r\n"))
+        return _let(sums_before(F.transform(tokens, F.length)), lambda starts: F.transform(tokens, lambda w, i: F.struct(
+            F.get(starts, i).alias("at"), w.alias("word"), near(i, -2).alias("l2"), near(i, -1).alias("l1"),
+            near(i, 1).alias("r1"), near(i, 2).alias("r2"))))
+
+    words = texts.select("row", F.inline(_let(F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0)), placed)))
     words = words.where(~F.col("word").rlike("[0-9]")).select(
-        "*", F.btrim(F.regexp_extract("word", WORD, 1), F.lit(" \t\r\n")).alias("before"),
-        F.lower(F.regexp_extract("word", WORD, 2)).alias("value"), F.regexp_extract("word", WORD, 3).alias("after"))
+        "*", F.regexp_extract("word", WORD, 1).alias("lead"), F.regexp_extract("word", WORD, 2).alias("value"),
+        F.regexp_extract("word", WORD, 3).alias("after")).where("value != ''")
+    words = words.withColumn("before", F.btrim("lead", F.lit(" \t\r\n")))
     blank = F.lit(" ")
     words = words.select(
-        "row", "at", "value",
-        F.lower(F.when(F.col("before") == "", F.concat("l2", blank, "l1")).otherwise(F.concat("l1", blank, "before"))).alias("left"),
-        F.lower(F.when(F.col("after") == "", F.concat("r1", blank, "r2")).otherwise(F.concat("after", blank, "r1"))).alias("right"),
-        F.lower(F.concat(F.coalesce(F.when(F.col("before") == "", F.col("l1")).otherwise(F.col("before")), F.lit("")), F.lit(" _ "),
-                         F.coalesce(F.when(F.col("after") == "", F.col("r1")).otherwise(F.col("after")), F.lit("")))).alias("around"),
-    ).where("value != ''")
-    # Most words are dropped before the shuffle, by a bitmap of the contexts' hashes.
+        "row", (F.col("at") + F.length("lead")).alias("start"), "value", _patterns_of(
+            F.lower(F.when(F.col("before") == "", F.concat("l2", blank, "l1")).otherwise(F.concat("l1", blank, "before"))),
+            F.lower(F.when(F.col("after") == "", F.concat("r1", blank, "r2")).otherwise(F.concat("after", blank, "r1"))),
+            F.lower(F.concat(F.coalesce(F.when(F.col("before") == "", F.col("l1")).otherwise(F.col("before")), F.lit("")), F.lit(" _ "),
+                             F.coalesce(F.when(F.col("after") == "", F.col("r1")).otherwise(F.col("after")), F.lit(""))))).alias("patterns"))
+    # Most words are dropped before the shuffle, by a bitmap of the patterns.
     place, bit = _bits(F.col("pattern"))
     bitmap = induced.select(place.alias("place"), bit.alias("bit")).groupBy("place").agg(F.bit_or("bit").alias("bits"))
-    words = _patterns(words, "row", "at", "value").withColumn("place", place).join(F.broadcast(bitmap), "place").where(
-        F.col("bits").bitwiseAND(bit) != 0).select("row", "at", "value", "pattern")
-    words = saved(words.join(induced, "pattern"), "words")
+    words = _patterns(words, "row", "start", "value").withColumn("place", place).join(F.broadcast(bitmap), "place").where(
+        F.col("bits").bitwiseAND(bit) != 0).select(
+        "row", "start", (F.col("start") + F.length("value")).alias("end"), F.lower("value").alias("value"), "pattern")
+    words = saved(words.join(induced, "pattern").distinct(), "words")  # equal texts count once
 
     edges = words.select("value", "pattern").unionByName(seen.join(induced, "pattern").select("value", "pattern"))
     _, patterns = _bootstrap(edges, seen.select("value", "kind"))
-    places = words.join(patterns, "pattern").groupBy("row", "at", "kind").agg(_any_holds().alias("trust")).where(
-        F.col("trust") >= MIN_TRUST).groupBy("row", "at").agg(F.max_by("kind", "trust").alias("kind"))
-    places = places.groupBy("row").agg(F.collect_list(F.struct("at", "kind")).alias("places"))
-    tokens = marked.select("row", "known", "text").join(places, "row").select(
-        "row", "known", "places", F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0)).alias("tokens"))
-    found = tokens.select("row", "known", F.explode("places").alias("p"), "tokens").select(
-        "row", "known", "p.kind", F.get("tokens", F.col("p.at")).alias("word"),
-        F.length(F.array_join(F.slice("tokens", F.lit(1), F.col("p.at")), "")).alias("start"))
-    found = found.withColumn("start", F.col("start") + F.length(F.regexp_extract("word", WORD, 1))).withColumn(
-        "end", F.col("start") + F.length(F.regexp_extract("word", WORD, 2)))
-    return found.where(~F.exists("known", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))).select(
-        "row", "kind", "start", "end")
+    return _trusted_places(words, patterns)
+
+
+def _trusted_places(places: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``(row, kind, start, end)`` of the places whose patterns are trusted, with the likeliest kind."""
+    return places.join(patterns, "pattern").groupBy("row", "start", "end", "kind").agg(_any_holds().alias("trust")).where(
+        F.col("trust") >= MIN_TRUST).groupBy("row", "start", "end").agg(F.max_by("kind", "trust").alias("kind"))
 
 
 def find(docs: DataFrame) -> DataFrame:
@@ -208,23 +262,25 @@ def find(docs: DataFrame) -> DataFrame:
     points.  They are ordered by kind and start.  A null text has none; a
     learned span never overlaps one found by format.  Where a known value
     stands in another form, it is reported if that place's context is trusted.
+    Equal texts get equal spans and count once; an empty table gives an empty
+    result.  Only spans, values and hashes of contexts are stored, never texts.
     """
     marked = saved(mark(docs), "marked")
-    free = F.filter("values", lambda v: ~F.exists("known", lambda b: (b["start"] < v["end"]) & (b["end"] > v["start"])))
-    occurrences = saved(marked.select("row", F.explode(F.concat("known", free)).alias("x")).select("row", "x.*"), "occurrences")
-    learned, patterns = trusted(occurrences)
-    unknown = occurrences.where("kind is null").drop("kind")
-    seeds = occurrences.where("kind is not null").select("value", "kind").distinct()
-    again = _patterns(unknown.join(seeds, "value"), "row", "start", "end", "kind").join(patterns, ["pattern", "kind"]).groupBy(
+    known = marked.select("row", F.explode("known").alias("x")).select("row", "x.*")
+    unknown = marked.select("row", F.explode("values").alias("x")).select("row", "x.*")
+    learned, patterns = trusted(known.unionByName(unknown))
+    seeds = known.select("value", "kind").distinct()
+    again = _patterns(unknown.drop("kind").join(seeds, "value"), "row", "start", "end", "kind").distinct().join(patterns, ["pattern", "kind"]).groupBy(
         "row", "start", "end", "kind").agg(_any_holds().alias("trust")).where(F.col("trust") >= MIN_TRUST).groupBy(
         "row", "start", "end").agg(F.max_by("kind", "trust").alias("kind"))
-    spans = ["row", "kind", "start", "end"]
-    added = unknown.join(learned, "value").select(*spans).unionByName(again.select(*spans)).unionByName(
-        trusted_words(marked, occurrences.where("kind is not null"))).groupBy("row").agg(
-        F.collect_set(F.struct("kind", "start", "end")).alias("added"))
+    span = F.struct("kind", "start", "end")
+    added = unknown.drop("kind").join(learned, "value").select("row", span.alias("s")).unionByName(
+        again.select("row", span.alias("s"))).unionByName(
+        trusted_words(_rows(docs), known).select("row", span.alias("s"))).groupBy("row").agg(F.collect_set("s").alias("added"))
     base = F.transform("known", lambda b: F.struct(b["kind"].alias("kind"), b["start"].alias("start"), b["end"].alias("end")))
-    return marked.withColumn("base", base).join(added, "row", "left").select("doc_id", F.array_sort("base").alias("base"), F.array_sort(
-        F.when(F.col("added").isNull(), F.col("base")).otherwise(F.concat("base", "added"))).alias("spans"))
+    return marked.select("row", "doc_id", base.alias("base")).join(added, "row", "left").select(
+        "doc_id", F.array_sort("base").alias("base"), F.array_sort(
+            F.when(F.col("added").isNull(), F.col("base")).otherwise(F.concat("base", _apart(F.col("added"), F.col("base"))))).alias("spans"))
 
 
 def _joined(spans: str) -> Column:

@@ -321,3 +321,27 @@ def test_learned_verdicts_equal_a_plain_tree_also_at_level_five(spark):
     learned = {r.path.split("/")[5]: r.verdict for r in rows if r.host == "a.com" and r.rule is None}
     assert learned == {"spam": "block", "good": "allow"}
     assert url_filter.judge(pages.limit(0), ["page_id"], rules).count() == 0
+
+
+def test_texts_with_very_many_values_take_linear_time(spark):
+    # The addresses are made up for the test.
+    n = 100_000
+    text = " ".join(f"u{k}@a.org" if k % 2 else f"no {k}x" for k in range(n))
+    docs = documents(spark, [text, text, "", None])
+    begun = time.time()
+    rows = personal_data.mark(docs).selectExpr("doc_id", "known.start as starts", "size(values) as n").orderBy("doc_id").collect()
+    assert time.time() - begun < 200  # appending match by match takes over 1000
+    places, at = [], 0
+    for k in range(n):
+        places += [at] if k % 2 else []
+        at += len(f"u{k}@a.org" if k % 2 else f"no {k}x") + 1
+    assert rows[0].starts == rows[1].starts == places
+    assert [r.n for r in rows] == [n // 2, n // 2, 0, 0]
+
+
+def test_personal_data_of_equal_texts_and_empty_tables(spark):
+    texts = ["write to a@b.org now", "write to a@b.org now", None]  # made up for the test
+    docs = documents(spark, texts)
+    rows = personal_data.find(docs.unionAll(docs)).collect()
+    assert sorted((r.doc_id, len(r.base), len(r.spans)) for r in rows) == [(0, 1, 1)] * 2 + [(1, 1, 1)] * 2 + [(2, 0, 0)] * 2
+    assert personal_data.find(docs.limit(0)).count() == 0
