@@ -202,57 +202,59 @@ def trusted_values(occurrences: DataFrame) -> DataFrame:
     return trusted(occurrences.select("value", "kind", _patterns_of(*contexts).alias("patterns")))[0]
 
 
-def _bits(pattern: Column) -> tuple[Column, Column]:
-    """The place of a pattern in a bitmap of 65,536 rows of 64 bits."""
-    return pattern.bitwiseAND(F.lit(0xFFFF)), F.call_function(
-        "shiftleft", F.lit(1).cast("long"), F.shiftright(pattern, 16).bitwiseAND(F.lit(63)).cast("int"))
+def _perhaps_in(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Drop most rows whose ``key``, a hash, is not among ``keys``, by a bitmap of 65,536 rows of 64 bits."""
+    def bits(h: Column) -> tuple[Column, Column]:
+        return h.bitwiseAND(F.lit(0xFFFF)), F.call_function(
+            "shiftleft", F.lit(1).cast("long"), F.shiftright(h, 16).bitwiseAND(F.lit(63)).cast("int"))
+
+    place, bit = bits(F.col(keys.columns[0]))
+    bitmap = keys.select(place.alias("place"), bit.alias("bit")).groupBy("place").agg(F.bit_or("bit").alias("bits"))
+    place, bit = bits(F.col(key))
+    return rows.withColumn("place", place).join(F.broadcast(bitmap), "place").where(F.col("bits").bitwiseAND(bit) != 0).drop("place", "bits")
 
 
 def trusted_words(texts: DataFrame, known: DataFrame) -> DataFrame:
     """``(row, kind, start, end)`` of words without digits whose contexts are those of ``known`` identifiers.
 
     A common word is judged by each place it stands in, not by all of them.
-    ``texts`` has ``row`` and ``text``; it is read once, and never shuffled.
+    ``texts`` has ``row`` and ``text``.
     """
     seen = saved(_patterns(known, "value", "kind").distinct(), "seen")
     induced = saved(seen.select("value", "pattern").distinct().groupBy("pattern").agg(F.count("*").alias("n")).where(
         F.col("n") >= MIN_SUPPORT).select("pattern"), "induced")
 
-    def placed(tokens: Column) -> Column:
-        near = lambda i, by: F.btrim(F.get(tokens, i + by), F.lit(" \t\r\n"))
-        return _let(sums_before(F.transform(tokens, F.length)), lambda starts: F.transform(tokens, lambda w, i: F.struct(
-            F.get(starts, i).alias("at"), w.alias("word"), near(i, -2).alias("l2"), near(i, -1).alias("l1"),
-            near(i, 1).alias("r1"), near(i, 2).alias("r2"))))
-
-    words = texts.select("row", F.inline(_let(F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0)), placed)))
+    near = lambda i, by: F.btrim(F.get("tokens", i + by), F.lit(" \t\r\n"))
+    tokens = texts.select("row", F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0)).alias("tokens"))
+    words = tokens.select("row", F.inline(F.transform("tokens", lambda w, i: F.struct(
+        i.alias("at"), w.alias("word"), near(i, -2).alias("l2"), near(i, -1).alias("l1"), near(i, 1).alias("r1"), near(i, 2).alias("r2")))))
     words = words.where(~F.col("word").rlike("[0-9]")).select(
-        "*", F.regexp_extract("word", WORD, 1).alias("lead"), F.regexp_extract("word", WORD, 2).alias("value"),
-        F.regexp_extract("word", WORD, 3).alias("after")).where("value != ''")
-    words = words.withColumn("before", F.btrim("lead", F.lit(" \t\r\n")))
+        "*", F.btrim(F.regexp_extract("word", WORD, 1), F.lit(" \t\r\n")).alias("before"),
+        F.lower(F.regexp_extract("word", WORD, 2)).alias("value"), F.regexp_extract("word", WORD, 3).alias("after")).where("value != ''")
     blank = F.lit(" ")
-    words = words.select(
-        "row", (F.col("at") + F.length("lead")).alias("start"), "value", _patterns_of(
-            F.lower(F.when(F.col("before") == "", F.concat("l2", blank, "l1")).otherwise(F.concat("l1", blank, "before"))),
-            F.lower(F.when(F.col("after") == "", F.concat("r1", blank, "r2")).otherwise(F.concat("after", blank, "r1"))),
-            F.lower(F.concat(F.coalesce(F.when(F.col("before") == "", F.col("l1")).otherwise(F.col("before")), F.lit("")), F.lit(" _ "),
-                             F.coalesce(F.when(F.col("after") == "", F.col("r1")).otherwise(F.col("after")), F.lit(""))))).alias("patterns"))
-    # Most words are dropped before the shuffle, by a bitmap of the patterns.
-    place, bit = _bits(F.col("pattern"))
-    bitmap = induced.select(place.alias("place"), bit.alias("bit")).groupBy("place").agg(F.bit_or("bit").alias("bits"))
-    words = _patterns(words, "row", "start", "value").withColumn("place", place).join(F.broadcast(bitmap), "place").where(
-        F.col("bits").bitwiseAND(bit) != 0).select(
-        "row", "start", (F.col("start") + F.length("value")).alias("end"), F.lower("value").alias("value"), "pattern")
+    words = words.select("row", "at", "value", F.explode(_patterns_of(
+        F.lower(F.when(F.col("before") == "", F.concat("l2", blank, "l1")).otherwise(F.concat("l1", blank, "before"))),
+        F.lower(F.when(F.col("after") == "", F.concat("r1", blank, "r2")).otherwise(F.concat("after", blank, "r1"))),
+        F.lower(F.concat(F.coalesce(F.when(F.col("before") == "", F.col("l1")).otherwise(F.col("before")), F.lit("")), F.lit(" _ "),
+                         F.coalesce(F.when(F.col("after") == "", F.col("r1")).otherwise(F.col("after")), F.lit("")))))).alias("pattern"))
+    words = _perhaps_in(words.where("pattern is not null"), "pattern", induced)  # drops most words before the shuffle
     words = saved(words.join(induced, "pattern").distinct(), "words")  # equal texts count once
 
     edges = words.select("value", "pattern").unionByName(seen.join(induced, "pattern").select("value", "pattern"))
     _, patterns = _bootstrap(edges, seen.select("value", "kind"))
-    return _trusted_places(words, patterns)
-
-
-def _trusted_places(places: DataFrame, patterns: DataFrame) -> DataFrame:
-    """``(row, kind, start, end)`` of the places whose patterns are trusted, with the likeliest kind."""
-    return places.join(patterns, "pattern").groupBy("row", "start", "end", "kind").agg(_any_holds().alias("trust")).where(
-        F.col("trust") >= MIN_TRUST).groupBy("row", "start", "end").agg(F.max_by("kind", "trust").alias("kind"))
+    places = words.join(patterns, "pattern").groupBy("row", "at", "kind").agg(_any_holds().alias("trust")).where(
+        F.col("trust") >= MIN_TRUST).groupBy("row", "at").agg(F.max_by("kind", "trust").alias("kind"))
+    places = saved(places.groupBy("row").agg(F.collect_list(F.struct("at", "kind")).alias("places")), "places")
+
+    def span(p: Column) -> Column:
+        word = F.get("tokens", p["at"])
+        return _let(F.get("starts", p["at"]) + F.length(F.regexp_extract(word, WORD, 1)), lambda start: F.struct(
+            p["kind"].alias("kind"), start.alias("start"), (start + F.length(F.regexp_extract(word, WORD, 2))).alias("end")))
+
+    # Only texts that hold such words are shuffled and measured.
+    held = _perhaps_in(texts.select("row", "text", F.col("row.a").alias("hash")), "hash", places.select("row.a")).join(places, "row").select(
+        "row", "places", F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0)).alias("tokens"))
+    return held.withColumn("starts", sums_before(F.transform("tokens", F.length))).select("row", F.inline(F.transform("places", span)))
 
 
 def find(docs: DataFrame) -> DataFrame:
