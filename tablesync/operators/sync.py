@@ -15,13 +15,15 @@ jobs in ``tablesync.plans`` apply them to storage month by month.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.conform import stamp
-from tablesync.operators.diff import changed_keys, distinct_keys
+from tablesync.operators.diff import distinct_keys, upsert_ledger
+from tablesync.operators.lookup import rows_with, rows_without
 from tablesync.spec import TARGET_COLUMNS, SyncSpec
 
 
@@ -39,13 +41,17 @@ class UpsertPlan:
         return self.kept.select(*TARGET_COLUMNS).unionByName(self.inserted.select(*TARGET_COLUMNS))
 
 
-def plan_upsert(src: DataFrame, tgt: DataFrame, loaded_at: _dt.datetime | None, spec: SyncSpec = SyncSpec()) -> UpsertPlan:
+def plan_upsert(src: DataFrame, tgt: DataFrame, loaded_at: _dt.datetime | None, spec: SyncSpec = SyncSpec(),
+                save: Callable[[DataFrame], DataFrame] = lambda keys: keys) -> UpsertPlan:
+    """The upsert of ``src`` into ``tgt``.  ``save`` may write the keys with their status and return them
+    read back, so that they are worked out once and not for each piece."""
     k = list(spec.key)
-    changed = changed_keys(src, tgt, spec)
+    keys = save(upsert_ledger(src, tgt, spec))
+    changed = keys.where("changed").select(*k)
     kept_keys = distinct_keys(tgt, spec.key).join(changed, k, "left_anti")
-    deleted = tgt.join(changed, k, "left_semi").select(*tgt.columns)
-    kept = tgt.join(changed, k, "left_anti").select(*tgt.columns)
-    inserted = stamp(src.join(kept_keys, k, "left_anti"), loaded_at)
+    deleted = rows_with(tgt, changed, spec.key)
+    kept = rows_without(tgt, changed, spec.key)
+    inserted = stamp(rows_with(src, keys.where("changed or t_rows is null"), spec.key), loaded_at)
     return UpsertPlan(changed, kept_keys, deleted, kept, inserted)
 
 
