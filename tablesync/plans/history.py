@@ -17,6 +17,8 @@ from tablesync.sources import tables
 from tablesync.spec import KEY, LINE_SCHEMA
 
 SNAPSHOT_TIME = _dt.datetime(2025, 12, 1, tzinfo=_dt.timezone.utc)
+#: Rows that one task sorts; more rows are spread over more tasks.
+ROWS_PER_TASK = 250_000
 VALUES = [f.name for f in LINE_SCHEMA.fields if f.name != "updated_at"]
 
 _V, _K = ", ".join(VALUES), ", ".join(KEY)
@@ -44,17 +46,22 @@ def line_history(lines: DataFrame, feed: DataFrame, snapshot_at: _dt.datetime) -
         feed.select(*VALUES, F.col("extract_no").cast("int").alias("delivery")))
     rows = rows.withColumns({"line": row_hash(rows, list(KEY)), "row": row_hash(rows, VALUES)})
 
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
+
+    # Dealt by line, the hashes need no further shuffle for the steps up to the versions.
+    hashes = rows.select("line", "delivery", "row").repartition(tasks, "line")
     state = F.struct(F.count("*"), F.expr("bit_xor(xxhash64(row))"), F.expr("bit_xor(xxhash64(1, row))"))
-    states = rows.select("line", "delivery", "row").distinct().groupBy("line", "delivery").agg(state.alias("state"))
+    states = hashes.distinct().groupBy("line", "delivery").agg(state.alias("state"))
     in_order = Window.partitionBy("line").orderBy("delivery")
     starts = states.withColumn("earlier", F.lag("state").over(in_order)).where("earlier is null or state != earlier")
     versions = starts.select("line", "delivery", F.lead("delivery").over(in_order).alias("to_delivery"))
 
     times = feed.groupBy(F.col("extract_no").cast("int").alias("no")).agg(F.min("extracted_at").alias("at")).unionByName(
         feed.sparkSession.createDataFrame([(0, snapshot_at)], "no int, at timestamp"))
-    versions = versions.join(times.select(F.col("no").alias("delivery"), F.col("at").alias("valid_from")), "delivery").join(
-        times.select(F.col("no").alias("to_delivery"), F.col("at").alias("valid_to")), "to_delivery", "left")
-    return rows.join(versions, ["line", "delivery"]).dropDuplicates(["line", "delivery", "row"]).select(
+    # One row per delivery.  Most versions come from the first, so they are never shuffled by delivery.
+    versions = versions.join(F.broadcast(times.select(F.col("no").alias("delivery"), F.col("at").alias("valid_from"))), "delivery").join(
+        F.broadcast(times.select(F.col("no").alias("to_delivery"), F.col("at").alias("valid_to"))), "to_delivery", "left")
+    return rows.repartition(tasks, "line", "delivery").join(versions, ["line", "delivery"]).dropDuplicates(["line", "delivery", "row"]).select(
         *VALUES, F.col("delivery").alias("from_delivery"), "to_delivery", "valid_from", "valid_to")
 
 
