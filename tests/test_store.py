@@ -340,6 +340,29 @@ def test_a_living_run_renews_its_lock(spark):
                 pass
 
 
+def test_a_run_can_read_its_lock_while_renewing_it(spark):
+    store = new_store(spark, [stored(doc=1, sold_at=JAN)], "renew-read")
+    store.lock_seconds = 0.01
+    with store.lock("long"):
+        end = time.time() + 4
+        while time.time() < end:
+            assert store._lock_state()["owner"] == store._owner
+
+
+def test_a_half_written_lock_is_busy_at_first_and_taken_over_later(spark):
+    store = new_store(spark, [stored(doc=1, sold_at=JAN)], "torn")
+    leave_lock(store, 0)
+    with open(store.lock_path.removeprefix("file:"), "r+") as f:
+        f.write("[")  # its check sum no longer fits
+    with pytest.raises(TableBusy):
+        with store.lock("early"):
+            pass
+    store.lock_seconds = 0.5
+    time.sleep(1)
+    with store.lock("late"):
+        assert store._lock_state()["run_id"] == "late"
+
+
 def test_stream_and_backfill_resume_behind_a_dead_lock(spark):
     store = new_store(spark, [stored(doc=1, sold_at=JAN)], "resume")
     leave_lock(store, 3600)
