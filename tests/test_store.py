@@ -227,6 +227,25 @@ def test_written_rows_are_computed_once_and_sorted_in_each_file(spark):
     assert len(files) >= 3 and all(v == sorted(v) for v in files.values())
 
 
+def test_rows_that_stay_in_a_rewritten_month_are_not_shuffled(spark):
+    store = new_store(spark, [stored(doc=d, sold_at=JAN + dt.timedelta(days=d * 7 % 20)) for d in range(40)], "stay")
+    dealt = []
+    clustered = store.clustered
+
+    def watch(df, *args):
+        dealt.append(df.count())
+        return clustered(df, *args)
+
+    store.clustered = watch
+    R.run_upsert(spark, lines_df(spark, [line(doc=1, cost_total=70, sold_at=JAN)]), accounts_df(spark), store, NOW)
+    assert dealt == [1]
+    rows = store.read().withColumn("file", F.input_file_name()).collect()
+    assert sorted((r.document_id, r.cost_total) for r in rows) == [(d, 70.0 if d == 1 else 20.0) for d in range(40)]
+    for file in {r.file for r in rows}:
+        times = [r.sold_at for r in rows if r.file == file]
+        assert times == sorted(times)
+
+
 def test_heavily_changed_month_is_swapped_whole_and_restart_is_safe(spark):
     rows = [stored(doc=d, sold_at=JAN) for d in range(1, 5)] + [stored(doc=9, sold_at=FEB)]
     src = lines_df(spark, [line(doc=d, cost_total=70, sold_at=JAN) for d in range(1, 4)])
