@@ -33,6 +33,8 @@ VALUE = (r"(?<![A-Za-z0-9])(?:[0-9]++(?:(?:[\x20-]|\x20?\([0-9]++\)\x20?)[0-9]++
          r"|(?=[A-Za-z._-]*+[0-9])[A-Za-z0-9]++(?:[._@-]?[A-Za-z0-9]++)*+)")
 #: A word without digits, with the white space and marks before it and the marks after it.
 WORD = r"^(\s*+[^\p{L}\s]*+)(\p{L}++(?:[._@+-]\p{L}++)*+)(\S*+)$"
+#: The middle part of such a word, where no digit stands anywhere in it.
+PLAIN_WORD = r"^\s*+[^\p{L}\s0-9]*+(\p{L}++(?:[._@+-]\p{L}++)*+)[^\s0-9]*+$"
 ROUNDS = 3
 #: Arrays are worked through in blocks of this many elements.
 BLOCK = 256
@@ -214,6 +216,20 @@ def _perhaps_in(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     return rows.withColumn("place", place).join(F.broadcast(bitmap), "place").where(F.col("bits").bitwiseAND(bit) != 0).drop("place", "bits")
 
 
+def _best_kinds(words: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``(row, at, kind, trust)``: each place's most trusted kind by the patterns around it.
+
+    A common pattern has some trust for every kind.  The kinds are columns, so a place is one row and not one for each kind.
+    """
+    kinds = [f"kind{k}" for k in range(len(KINDS))]
+    wrong = patterns.groupBy("pattern").agg(*[
+        F.sum(F.when(F.col("kind") == k, F.log(1 - F.col("p")))).alias(name) for k, name in enumerate(kinds)])
+    sums = words.join(wrong, "pattern").groupBy("row", "at").agg(*[F.sum(name).alias(name) for name in kinds])
+    best = F.array_max(F.array(*[F.struct((1 - F.exp(F.coalesce(name, F.lit(0.0)))).alias("trust"), F.lit(k).alias("kind"))
+                                 for k, name in enumerate(kinds)]))
+    return sums.select("row", "at", best.alias("best")).select("row", "at", "best.kind", "best.trust")
+
+
 def trusted_words(texts: DataFrame, known: DataFrame) -> DataFrame:
     """``(row, kind, start, end)`` of words without digits whose contexts are those of ``known`` identifiers.
 
@@ -224,13 +240,18 @@ def trusted_words(texts: DataFrame, known: DataFrame) -> DataFrame:
     induced = saved(seen.select("value", "pattern").distinct().groupBy("pattern").agg(F.count("*").alias("n")).where(
         F.col("n") >= MIN_SUPPORT).select("pattern"), "induced")
 
-    near = lambda i, by: F.btrim(F.get("tokens", i + by), F.lit(" \t\r\n"))
-    tokens = texts.select("row", F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0)).alias("tokens"))
+    white = F.lit(" \t\r\n")
+    tokens = texts.select("row", F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0)).alias("tokens")).select(
+        "row", F.transform("tokens", lambda w: F.btrim(w, white)).alias("tokens"))
+    near = lambda i, by: F.get("tokens", i + by)
+    # The one costly expression stands inside the generator: after it, the filter would compute it a second time.
     words = tokens.select("row", F.inline(F.transform("tokens", lambda w, i: F.struct(
-        i.alias("at"), w.alias("word"), near(i, -2).alias("l2"), near(i, -1).alias("l1"), near(i, 1).alias("r1"), near(i, 2).alias("r2")))))
-    words = words.where(~F.col("word").rlike("[0-9]")).select(
-        "*", F.btrim(F.regexp_extract("word", WORD, 1), F.lit(" \t\r\n")).alias("before"),
-        F.lower(F.regexp_extract("word", WORD, 2)).alias("value"), F.regexp_extract("word", WORD, 3).alias("after")).where("value != ''")
+        i.alias("at"), w.alias("word"), F.regexp_extract(w, PLAIN_WORD, 1).alias("core"),
+        near(i, -2).alias("l2"), near(i, -1).alias("l1"), near(i, 1).alias("r1"), near(i, 2).alias("r2"))))).where("core != ''")
+    # No letter stands before the word proper, so its first occurrence is the word itself.
+    words = words.withColumn("front", F.expr("left(word, instr(word, core) - 1)")).select(
+        "*", F.btrim("front", white).alias("before"), F.lower("core").alias("value"),
+        F.expr("substring(word, length(front) + length(core) + 1)").alias("after"))
     blank = F.lit(" ")
     words = words.select("row", "at", "value", F.explode(_patterns_of(
         F.lower(F.when(F.col("before") == "", F.concat("l2", blank, "l1")).otherwise(F.concat("l1", blank, "before"))),
@@ -238,12 +259,12 @@ def trusted_words(texts: DataFrame, known: DataFrame) -> DataFrame:
         F.lower(F.concat(F.coalesce(F.when(F.col("before") == "", F.col("l1")).otherwise(F.col("before")), F.lit("")), F.lit(" _ "),
                          F.coalesce(F.when(F.col("after") == "", F.col("r1")).otherwise(F.col("after")), F.lit("")))))).alias("pattern"))
     words = _perhaps_in(words.where("pattern is not null"), "pattern", induced)  # drops most words before the shuffle
-    words = saved(words.join(induced, "pattern").distinct(), "words")  # equal texts count once
+    # Equal texts count once.  The words of a text are kept together, so that most of a place's patterns meet before the next shuffle.
+    words = saved(words.join(induced, "pattern").repartition("row").distinct(), "words")
 
     edges = words.select("value", "pattern").unionByName(seen.join(induced, "pattern").select("value", "pattern"))
     _, patterns = _bootstrap(edges, seen.select("value", "kind"))
-    places = words.join(patterns, "pattern").groupBy("row", "at", "kind").agg(_any_holds().alias("trust")).where(
-        F.col("trust") >= MIN_TRUST).groupBy("row", "at").agg(F.max_by("kind", "trust").alias("kind"))
+    places = _best_kinds(words, patterns).where(F.col("trust") >= MIN_TRUST)
     places = saved(places.groupBy("row").agg(F.collect_list(F.struct("at", "kind")).alias("places")), "places")
 
     def span(p: Column) -> Column:

@@ -226,6 +226,17 @@ def test_rule_counts_and_bands(spark):
     assert np.allclose(p, 1, atol=1e-3)
 
 
+def test_a_place_is_shuffled_once_and_not_for_each_kind(spark):
+    words = spark.createDataFrame([(1, 0, 10), (1, 0, 11), (1, 7, 10), (2, 0, 12)], "row long, at int, pattern long")
+    trust = {(10, 0): 0.5, (10, 1): 0.6, (10, 2): 0.1, (10, 3): 0.1, (11, 0): 0.7, (11, 1): 0.2}
+    patterns = spark.createDataFrame([(p, k, t) for (p, k), t in trust.items()], "pattern long, kind int, p double")
+    best = personal_data._best_kinds(words, patterns)
+    found = {(r.row, r.at): (r.kind, round(r.trust, 6)) for r in best.collect()}
+    assert found == {(1, 0): (0, 0.85), (1, 7): (1, 0.6)}
+    joined = words.join(patterns.groupBy("pattern").count(), "pattern")
+    assert best.count() <= joined.count() < words.join(patterns, "pattern").count()
+
+
 def test_similar_lines_match_all_pairs(spark):
     """Near copies with one to many edits, one line of unspaced letters, and a line longer than a hashing block."""
     rng = random.Random(77)
