@@ -424,3 +424,25 @@ def test_hot_stored_key_is_counted_before_its_shuffle(spark):
     text = plan._jdf.queryExecution().executedPlan().toString()
     scan = text.index("FileScan parquet")
     assert "partial_count" in text[text.rindex("Exchange", 0, scan):scan]
+
+
+def test_more_stored_rows_are_sorted_by_more_tasks(spark, monkeypatch):
+    rows = [stored(doc=d, sold_at=dt.datetime(2022 + m // 12, 1 + m % 12, 5)) for m in range(48) for d in (2 * m, 2 * m + 1)]
+    store = new_store(spark, rows, "tasks")
+    monkeypatch.setattr("tablesync.plans.store.ROWS_PER_WRITE_TASK", 2, raising=False)
+    changed = lines_df(spark, [line(doc=2 * m, cost_total=70, sold_at=dt.datetime(2022 + m // 12, 1 + m % 12, 5)) for m in range(48)])
+    R.run_upsert(spark, changed, accounts_df(spark), store, NOW)
+    kept = store.read().where("cost_total = 20").select("document_id", F.input_file_name().alias("file")).collect()
+    assert sorted(r.document_id for r in kept) == list(range(1, 96, 2))
+    assert len({r.file.rsplit("/", 1)[1].split("-")[1] for r in kept}) == 48  # files are numbered by task
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_months_written_side_by_side_keep_all_rows(spark):
+    store = MonthStore(spark, workspace(spark, "adopt") + "/sales")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    rows = [stored(doc=d, sold_at=dt.datetime(2024, 1 + d % 12, 5)) for d in range(30)]
+    store.adopt(target_df(spark, rows).coalesce(1), cluster=False)
+    assert multiset(store.read()) == multiset(target_df(spark, rows))
+    assert len(store.months()) == 12
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
