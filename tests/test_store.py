@@ -446,3 +446,19 @@ def test_months_written_side_by_side_keep_all_rows(spark):
     assert multiset(store.read()) == multiset(target_df(spark, rows))
     assert len(store.months()) == 12
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
+def test_keys_of_more_rows_are_compared_by_more_tasks(spark, monkeypatch):
+    store = new_store(spark, [stored(doc=d, sold_at=JAN) for d in range(300)], "key-tasks")
+    monkeypatch.setattr("tablesync.plans.store.ROWS_PER_WRITE_TASK", 1, raising=False)
+    seen, save = [], R.save_ledger
+
+    def watch(ledger, path):
+        seen.append(spark.conf.get("spark.sql.files.minPartitionNum", None))
+        return save(ledger, path)
+
+    monkeypatch.setattr(R, "save_ledger", watch)
+    R.run_upsert(spark, lines_df(spark, [line(doc=1, cost_total=70, sold_at=JAN)]), accounts_df(spark), store, NOW)
+    R.run_insert_only(spark, lines_df(spark, [line(doc=400, sold_at=JAN)]), accounts_df(spark), store, NOW)
+    assert seen == ["300", "300"]
+    assert store.read().count() == 301
